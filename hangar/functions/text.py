@@ -33,7 +33,7 @@ def parse_int(c) -> Column:
 def parse_date(c) -> Column:
     t = F.trim(_c(c))
     # try_to_date gives null for impossible calendar dates such as 2024-02-30.
-    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def parse_decimal(c, precision: int = 18, scale: int = 2) -> Column:

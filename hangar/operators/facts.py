@@ -32,11 +32,12 @@ class FactSpec:
     required: tuple[str, ...]        # measures that must be present
     carried: tuple[str, ...]         # columns copied to the fact as stored
     missing_reason: str = "missing_value"
+    degenerate: str = "booking_id"   # business id kept on the fact without a dimension
 
     @property
     def columns(self) -> list[str]:
         keys = [k for _, k in self.date_keys] + [sk for _, sk, _ in self.lookups]
-        return [self.id_col, self.order_by[0], *keys, *self.carried]
+        return [self.id_col, self.degenerate, *keys, *self.carried]
 
 
 def resolve(feed: DataFrame, lookups: Sequence[DataFrame], spec: FactSpec) -> DataFrame:
@@ -64,15 +65,15 @@ def resolve(feed: DataFrame, lookups: Sequence[DataFrame], spec: FactSpec) -> Da
 
 
 def load_fact(feed: DataFrame, lookups: Sequence[DataFrame], spec: FactSpec, start: int = 1,
-              extra: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+              extra: Sequence[str] = (), order_prefix: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """(fact rows, refused rows) from one resolution pass.
 
-    Accepted rows are numbered ``start, start + 1, ...`` in ``spec.order_by``
-    order; refused rows sort after them in the same keyed pass, so the joins
+    Accepted rows are numbered ``start, start + 1, ...`` in ``order_prefix`` then
+    ``spec.order_by`` order; refused rows sort after them in the same keyed pass, so the joins
     run once and one checkpoint cuts the lineage for both outputs.
     """
     resolved = resolve(feed, lookups, spec)
-    order = [F.col("reason").isNotNull(), *[F.col(c) for c in spec.order_by]]
+    order = [F.col("reason").isNotNull(), *[F.col(c) for c in (*order_prefix, *spec.order_by)]]
     keyed = assign_keys(resolved, order, spec.id_col, start=start, dtype="long")
     fact = keyed.where(F.col("reason").isNull()).select(*spec.columns, *extra)
     refused = keyed.where(F.col("reason").isNotNull()).select(*spec.order_by, "reason", *extra)

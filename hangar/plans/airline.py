@@ -126,3 +126,25 @@ TICKET_SALES_AS_OF = FactSpec(
     required=FACT_MEASURES,
     carried=("fare_amount", "tax_amount", "miles_earned", "fare_class", "booking_status"),
 )
+
+# The first monthly passenger extract, applied on its own feed date to the seed.
+FIRST_EXTRACT = dt.date(2024, 2, 1)
+# The date the passenger state is reconstructed for.
+STATE_AS_OF = dt.date(2024, 7, 15)
+
+# Text columns of the agency CSV feed: (column, declared type, max length of text).
+BOOKING_TEXT_FIELDS = (
+    ("booking_id", "bigint", None),
+    ("passenger_id", "bigint", None),
+    ("flight_id", "bigint", None),
+    ("booking_date", "date", None),
+    ("travel_date", "date", None),
+    ("fare_class", "string", 50),
+    ("fare_amount", "decimal(18,2)", None),
+    ("tax_amount", "decimal(18,2)", None),
+    ("booking_status", "string", 50),
+    ("miles_earned", "int", None),
+)
+
+# A booking arriving more than this many days after its booking date is late for the stream totals.
+STREAM_LATE_DAYS = 7

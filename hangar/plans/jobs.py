@@ -83,3 +83,477 @@ def null_key_audit(spark: SparkSession, root: str) -> DataFrame:
     """Null counts of the fact's four dimension keys."""
     return checks.null_key_audit(_wh(spark, root).fact_sales(),
                                  ["booking_date_key", "travel_date_key", "passenger_sk", "flight_sk"])
+
+
+# ---- landed tables and sinks -------------------------------------------
+def bronze_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The landed bookings with their declared schema; a missing or retyped column fails."""
+    return _wh(spark, root).bookings()
+
+
+def append_table(spark: SparkSession, root: str) -> DataFrame:
+    """Daily booking batches appended to a fresh typed table; a batch with one bad row is refused whole."""
+    from hangar.operators.contracts import broken_rules
+    from hangar.plans.loads import append_batches
+    from hangar.sources.store import TableStore
+    from hangar.runtime import work_location
+
+    store = TableStore(spark, work_location(spark, "append"))
+    bookings = _wh(spark, root).bookings()
+    bad = F.size(broken_rules(A.BOOKINGS_CONTRACT, allowed=False)) > 0
+    return append_batches(store, "bronze_bookings", bookings, "batch_date", bad)
+
+
+def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys for passengers (load 1), then for new ids of the change feed (load 2), continuing the sequence."""
+    from hangar.operators.keys import assign_keys
+    wh = _wh(spark, root)
+    first = wh.landed("passengers").select("passenger_id").where(F.col("passenger_id").isNotNull()).distinct()
+    keyed1 = assign_keys(first, ["passenger_id"], "sk").withColumn("load", F.lit(1))
+    n = keyed1.agg(F.max("sk")).first()[0] or 0
+    second = (wh.landed("passenger_updates").select("passenger_id").where(F.col("passenger_id").isNotNull())
+              .distinct().join(first, "passenger_id", "left_anti"))
+    keyed2 = assign_keys(second, ["passenger_id"], "sk", start=n + 1).withColumn("load", F.lit(2))
+    return keyed1.unionByName(keyed2).select("passenger_id", F.col("sk").cast("int"), F.col("load").cast("int"))
+
+
+# ---- snowflake geography -------------------------------------------------
+def dim_country(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct country and region pairs, keyed by country name."""
+    return _wh(spark, root).dim_country()
+
+
+def dim_city(spark: SparkSession, root: str) -> DataFrame:
+    """One row per city within its country."""
+    return _wh(spark, root).dim_city()
+
+
+def dim_airport_snowflake(spark: SparkSession, root: str) -> DataFrame:
+    """Airports pointing at their city."""
+    return _wh(spark, root).dim_airport_snowflake()
+
+
+def resolve_geography(spark: SparkSession, root: str) -> DataFrame:
+    """Snowflaked airports resolved back to flat rows."""
+    from hangar.operators.hierarchy import resolve_geography as resolve
+    wh = _wh(spark, root)
+    return resolve(wh.dim_airport_snowflake(), wh.dim_city(), wh.dim_country())
+
+
+def snowflake_geography_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build the three geography levels, check their references, resolve every airport."""
+    from hangar.operators.hierarchy import resolve_geography as resolve
+    wh = _wh(spark, root)
+    country, city, airport = wh.dim_country(), wh.dim_city(), wh.dim_airport_snowflake()
+    for child, col, parent, what in ((city, "country_sk", country, "dim_city.country_sk"),
+                                     (airport, "city_sk", city, "dim_airport_snowflake.city_sk")):
+        bad = checks.check_foreign_keys(child, col, parent, col, what).limit(1).collect()
+        if bad:
+            raise checks.ConstraintViolation(f"{what} has no parent: {bad[0].asDict()}")
+    return resolve(airport, city, country)
+
+
+# ---- Type 2 passenger history -------------------------------------------
+def scd2_initial(spark: SparkSession, root: str) -> DataFrame:
+    """Every passenger current from 2024-01-01."""
+    return _wh(spark, root).scd2_initial()
+
+
+def scd2_expire(spark: SparkSession, root: str) -> DataFrame:
+    """Current versions the first extract closes, with their end date."""
+    return _wh(spark, root).first_extract_changes().expired
+
+
+def scd2_new_members(spark: SparkSession, root: str) -> DataFrame:
+    """Passengers of the first extract without a current version, inserted."""
+    return _wh(spark, root).first_extract_changes().new_members
+
+
+def scd2_new_versions(spark: SparkSession, root: str) -> DataFrame:
+    """New current versions for the versions the first extract closed."""
+    return _wh(spark, root).first_extract_changes().new_versions
+
+
+def scd2_apply(spark: SparkSession, root: str) -> DataFrame:
+    """The whole Type 2 dimension after the first extract."""
+    return _wh(spark, root).scd2_after_first()
+
+
+def scd2_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each passenger named in the first extract, in history order."""
+    from hangar.operators.scd import scd2_history as history
+    wh = _wh(spark, root)
+    return history(wh.scd2_after_first(), wh.first_extract(), A.PASSENGER_SCD)
+
+
+def passenger_history_build(spark: SparkSession, root: str) -> DataFrame:
+    """The Type 2 passenger history after every monthly extract."""
+    return _wh(spark, root).passenger_history()
+
+
+def scd2_change_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per extract: new members, changes, no-ops and quarantined rows."""
+    from hangar.plans.history import change_summary
+    wh = _wh(spark, root)
+    wh.passenger_history()
+    return change_summary(wh.store, "dim_passenger_scd")
+
+
+def check_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Broken version rules of the passenger history (none when correct)."""
+    return checks.check_scd2(_wh(spark, root).passenger_history(), "passenger_id", "passenger_sk")
+
+
+def passenger_state_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every passenger's version valid on 2024-07-15."""
+    from hangar.operators.scd import state_as_of
+    return state_as_of(_wh(spark, root).passenger_history(), A.PASSENGER_SCD, A.STATE_AS_OF).select(
+        "passenger_id", "passenger_sk", "passenger_name", "home_airport_code", "frequent_flyer_tier")
+
+
+def tier_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Tier transitions between consecutive versions, counted per change date."""
+    from hangar.operators.scd import version_transitions
+    t = version_transitions(_wh(spark, root).passenger_history(), A.PASSENGER_SCD, "frequent_flyer_tier")
+    return (t.groupBy("change_date", F.col("from_frequent_flyer_tier").alias("from_tier"),
+                      F.col("to_frequent_flyer_tier").alias("to_tier"))
+            .agg(F.count(F.lit(1)).alias("passengers")))
+
+
+def passenger_feed_restart(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the last extract, then every extract, on a built history: nothing changes."""
+    from hangar.plans.history import apply_extract, extract_dates
+    from hangar.plans.warehouse import Warehouse
+    from hangar.runtime import work_location
+    wh = Warehouse(spark, root, work_location(spark, "restart"))
+    wh.passenger_history()
+    updates = wh.landed("passenger_updates")
+    dates = extract_dates(updates)
+    for d in dates[-1:] + dates:
+        apply_extract(wh.store, "dim_passenger_scd", updates, d, A.PASSENGER_SCD)
+    return wh.store.read("dim_passenger_scd")
+
+
+def fact_sales_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings bound to the passenger version valid on the booking date."""
+    return _wh(spark, root).fact_sales_as_of()
+
+
+# ---- checks -------------------------------------------------------------
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Declared keys of the landed tables held by more than one row."""
+    wh = _wh(spark, root)
+    out = None
+    for table, keys in A.LANDED_KEYS:
+        df = wh.bookings() if table == "bookings" else wh.landed(table)
+        part = checks.check_unique(df, keys, table)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Booking references to passengers and flights with no parent row."""
+    wh = _wh(spark, root)
+    b = wh.bookings()
+    return (checks.check_foreign_keys(b, "passenger_id", wh.landed("passengers"), "passenger_id",
+                                      "bookings.passenger_id")
+            .unionByName(checks.check_foreign_keys(b, "flight_id", wh.landed("flights"), "flight_id",
+                                                   "bookings.flight_id")))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls per required column of the bookings contract."""
+    return checks.check_not_null(_wh(spark, root).bookings(), A.BOOKINGS_CONTRACT.required)
+
+
+def check_types(spark: SparkSession, root: str) -> DataFrame:
+    """Text values of the agency CSV lines that do not fit their declared types."""
+    return checks.check_types(_wh(spark, root).landed("booking_text"), A.BOOKING_TEXT_FIELDS)
+
+
+def check_grain(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings with more than one fact row."""
+    return checks.check_grain(_wh(spark, root).fact_sales(), ["booking_id"])
+
+
+def orphan_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Every bookings row the first-form fact refuses, with the reason."""
+    return _wh(spark, root).fact_sales_refused().select("booking_id", "landed_at", "reason")
+
+
+def reconcile_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per booking date: source and fact rows and fares, and the fare gap."""
+    wh = _wh(spark, root)
+    src = wh.bookings().groupBy("booking_date").agg(
+        F.count(F.lit(1)).alias("source_rows"),
+        F.coalesce(F.sum("fare_amount"), F.lit(0)).cast("decimal(38,2)").alias("source_fare"))
+    from hangar.functions.dates import key_to_date
+    fact = wh.fact_sales().groupBy(key_to_date("booking_date_key").alias("booking_date")).agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.sum("fare_amount").cast("decimal(38,2)").alias("fact_fare"))
+    j = src.join(fact, "booking_date", "left")
+    return j.select("booking_date", F.col("source_rows").cast("long"),
+                    F.coalesce("fact_rows", F.lit(0)).cast("long").alias("fact_rows"), "source_fare",
+                    F.coalesce("fact_fare", F.lit(0)).cast("decimal(38,2)").alias("fact_fare"),
+                    (F.col("source_fare") - F.coalesce("fact_fare", F.lit(0))).cast("decimal(38,2)")
+                    .alias("fare_gap"))
+
+
+def code_reference_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Airport and aircraft codes on flights and passengers that match no reference row."""
+    wh = _wh(spark, root)
+    out = None
+    for relation, child, col, parent, pcol in A.CODE_REFERENCES:
+        part = checks.code_reference_audit(wh.landed(child), col, wh.landed(parent), pcol, relation)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def star_schema_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the first-form star and return its verification counts."""
+    wh = _wh(spark, root)
+    for build in (wh.dim_date, wh.dim_passenger, wh.dim_airport, wh.dim_aircraft, wh.dim_flight):
+        build()
+    counts = checks.reconcile_counts(wh.fact_sales(), wh.bookings()).select("fact_rows", "source_rows")
+    nulls = checks.null_key_audit(wh.fact_sales(), ["booking_date_key", "travel_date_key", "passenger_sk",
+                                                    "flight_sk"])
+    return counts.crossJoin(nulls)
+
+
+# ---- contract -----------------------------------------------------------
+def contract_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Required and length rules broken by each delivered booking, with the owner."""
+    from hangar.operators.contracts import contract_schema as rules
+    return rules(_wh(spark, root).bookings(), A.BOOKINGS_CONTRACT)
+
+
+def contract_allowed_values(spark: SparkSession, root: str) -> DataFrame:
+    """Fare-class and status values outside the allowed lists."""
+    from hangar.operators.contracts import contract_allowed_values as outside
+    return outside(_wh(spark, root).bookings(), A.BOOKINGS_CONTRACT)
+
+
+def contract_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Each delivery day graded against the 03:00 promise and the 06:00 limit."""
+    from hangar.operators.contracts import contract_freshness as fresh
+    return fresh(_wh(spark, root).bookings(), A.BOOKINGS_CONTRACT)
+
+
+def contract_evolution(spark: SparkSession, root: str) -> DataFrame:
+    """Version 1 and version 2 bookings combined after a schema compatibility check."""
+    from hangar.operators.contracts import contract_evolution as evolve
+    from hangar.sources.bronze import bronze_scan as scan
+    old = scan(spark, root, "bookings", A.BOOKINGS_SCHEMA)
+    new = scan(spark, root, "bookings_v2", A.BOOKINGS_V2_SCHEMA)
+    return evolve(old, new, 1, 2)
+
+
+def contract_daily_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery day: rows, rows the contract quarantines, and their share."""
+    from hangar.operators.contracts import daily_scorecard
+    return daily_scorecard(_wh(spark, root).bookings(), A.BOOKINGS_CONTRACT)
+
+
+def booking_contract_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Route every delivered booking to accepted or quarantined; both sides are written."""
+    from hangar.operators.contracts import contract_gate
+    from hangar.sources.store import TableStore
+    from hangar.runtime import work_location
+    gated = contract_gate(_wh(spark, root).bookings(), A.BOOKINGS_CONTRACT).checkpoint(eager=True)
+    store = TableStore(spark, work_location(spark, "gate"))
+    store.write("bronze_bookings", gated.where(F.col("verdict") == "accepted").drop("broken_rules", "verdict"))
+    store.write("bookings_quarantine", gated.where(F.col("verdict") == "quarantined").drop("verdict")
+                .withColumn("owner", F.lit(A.BOOKINGS_CONTRACT.owner)))
+    return gated.select("booking_id", "batch_date", "landed_at", "broken_rules", "verdict")
+
+
+def booking_file_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Type the agency CSV lines, skip resent files, append valid lines, quarantine the rest."""
+    from hangar.plans.loads import ingest_files
+    from hangar.sources.store import TableStore
+    from hangar.sources.text_feed import skip_resends, type_lines
+    from hangar.runtime import work_location
+    lines = skip_resends(_wh(spark, root).landed("booking_text"))
+    typed = type_lines(lines, A.BOOKING_TEXT_FIELDS)
+    store = TableStore(spark, work_location(spark, "ingest"))
+    return ingest_files(store, "bronze_bookings_text", "booking_text_quarantine", typed)
+
+
+# ---- gold layouts and loads --------------------------------------------
+def range_partition(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct booking-date key with its monthly range."""
+    from hangar.functions.dates import date_key
+    from hangar.functions.ranges import range_id
+    keys = _wh(spark, root).bookings().select(date_key("booking_date").alias("booking_date_key")).distinct()
+    return keys.where(F.col("booking_date_key").isNotNull()).withColumn(
+        "range_id", range_id("booking_date_key", A.FACT_BOUNDARIES))
+
+
+def partitioned_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The first-form fact stored one folder per booking-date range, read back."""
+    from hangar.operators.partitioning import write_partitioned_fact
+    wh = _wh(spark, root)
+    if not wh.store.exists("fact_sales_partitioned"):
+        write_partitioned_fact(wh.store, "fact_sales_partitioned", wh.fact_sales(), "booking_date_key",
+                               ["fact_ticket_sales_id"], A.FACT_BOUNDARIES)
+    return wh.store.read("fact_sales_partitioned").select(*A.FACT_COLUMNS, "range_id")
+
+
+def partitioned_fact_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Drop and reload the gold fact (current passenger versions) in thirteen ranges."""
+    wh = _wh(spark, root)
+    return wh.rebuild_gold().select(*A.FACT_COLUMNS, "range_id")
+
+
+def booking_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each booking's latest delivered row."""
+    from hangar.operators.facts import latest_rows
+    return latest_rows(_wh(spark, root).bookings(), "booking_id", "landed_at")
+
+
+def incremental_fact_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append bookings to a gold fact batch by batch, continuing ids; rerunnable."""
+    from hangar.operators.dimensions import add_new_dates
+    from hangar.plans.loads import incremental_fact_append as append
+    from hangar.plans.warehouse import Warehouse
+    from hangar.runtime import work_location
+    wh = _wh(spark, root)
+    target = Warehouse(spark, root, work_location(spark, "incremental"))
+    feed = wh.bookings()
+    lookups = [wh.current_passengers().select("passenger_id", "passenger_sk"), wh.dim_flight()]
+    append(target.store, "fact_ticket_sales", feed, lookups, A.TICKET_SALES)
+    # Date keys of newly loaded batches extend the date dimension.
+    if target.store.exists("dim_date"):
+        fresh = add_new_dates(target.store.read("dim_date"), feed, ["booking_date", "travel_date"])
+        target.store.write("dim_date", fresh, mode="append")
+    else:
+        target.dim_date()
+    return target.store.read("fact_ticket_sales").select(*A.FACT_COLUMNS, "batch_date")
+
+
+def fact_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """One row per booking: batches merged by booking id, later deliveries replacing earlier ones."""
+    from hangar.operators.facts import resolve
+    from hangar.plans.loads import upsert_latest
+    from hangar.sources.store import TableStore
+    from hangar.runtime import work_location
+    wh = _wh(spark, root)
+    store = TableStore(spark, work_location(spark, "upsert"))
+    latest = upsert_latest(store, "bookings_latest", wh.bookings(), "booking_id", "landed_at")
+    lookups = [wh.current_passengers().select("passenger_id", "passenger_sk"), wh.dim_flight()]
+    resolved = resolve(latest, lookups, A.TICKET_SALES).where(F.col("reason").isNull())
+    return resolved.select("booking_id", "booking_date_key", "travel_date_key", "passenger_sk", "flight_sk",
+                           "fare_amount", "tax_amount", "miles_earned", "fare_class", "booking_status", "batch_date")
+
+
+def medallion_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build bronze → silver → gold with checks, then report every table's row count."""
+    from hangar.plans.medallion import medallion_build as build
+    from hangar.runtime import work_location
+    return build(spark, root, work_location(spark, "medallion"))
+
+
+# ---- measures over the gold fact ---------------------------------------
+def additive_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Fare, tax and miles by booking year, origin region and tier."""
+    wh = _wh(spark, root)
+    return measures.additive_measures(wh.gold_fact(), wh.dim_flight(), wh.current_passengers(),
+                                      wh.landed("airports"))
+
+
+def fare_per_passenger(spark: SparkSession, root: str) -> DataFrame:
+    """Average fare per distinct passenger for each fare class."""
+    wh = _wh(spark, root)
+    return measures.fare_per_passenger(wh.gold_fact(), wh.passenger_history())
+
+
+def route_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings, fare and tax per route."""
+    wh = _wh(spark, root)
+    return measures.route_revenue(wh.gold_fact(), wh.dim_flight())
+
+
+def region_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings and fare between origin and destination regions."""
+    wh = _wh(spark, root)
+    return measures.region_flows(wh.gold_fact(), wh.dim_flight(), wh.landed("airports"))
+
+
+def monthly_sales_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by month, year and grand total."""
+    return measures.monthly_sales_rollup(_wh(spark, root).gold_fact())
+
+
+def load_factor(spark: SparkSession, root: str) -> DataFrame:
+    """Confirmed bookings over seat capacity per flight."""
+    from hangar.operators.facts import latest_rows
+    wh = _wh(spark, root)
+    latest = latest_rows(wh.bookings().select("booking_id", "flight_id", "booking_status", "landed_at"),
+                         "booking_id", "landed_at")
+    return measures.load_factor(latest, wh.landed("flights"), wh.landed("aircraft"))
+
+
+def cancellation_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Cancellation and no-show rates per booking month and fare class."""
+    from hangar.operators.facts import latest_rows
+    latest = latest_rows(_wh(spark, root).bookings().select("booking_id", "booking_date", "fare_class",
+                                                           "booking_status", "landed_at"),
+                         "booking_id", "landed_at")
+    return measures.cancellation_rates(latest)
+
+
+def booking_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    """Days from booking to travel per fare class."""
+    return measures.booking_lead_time(_wh(spark, root).gold_fact())
+
+
+def passenger_value_rank(spark: SparkSession, root: str) -> DataFrame:
+    """The top 100 passengers by total fare."""
+    wh = _wh(spark, root)
+    return measures.passenger_value_rank(wh.gold_fact(), wh.passenger_history(), 100)
+
+
+def airport_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Departures, arrivals and departure fare per airport code."""
+    wh = _wh(spark, root)
+    return measures.airport_traffic(wh.gold_fact(), wh.dim_flight())
+
+
+def aircraft_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Flights, seats offered and bookings per aircraft model."""
+    wh = _wh(spark, root)
+    return measures.aircraft_utilization(wh.gold_fact(), wh.dim_flight(), wh.landed("aircraft"))
+
+
+def top_routes_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest-revenue routes of each booking month."""
+    wh = _wh(spark, root)
+    return measures.top_routes_monthly(wh.gold_fact(), wh.dim_flight(), 5)
+
+
+# ---- approximate answers ------------------------------------------------
+def approx_distinct_passengers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct passengers per booking month (HyperLogLog++)."""
+    from hangar.operators.sketches import approx_distinct
+    b = _wh(spark, root).bookings().select(F.trunc("booking_date", "month").alias("booking_month"), "passenger_id")
+    return approx_distinct(b, ["booking_month"], "passenger_id", 0.01).withColumnRenamed(
+        "distinct_estimate", "distinct_passengers")
+
+
+def approx_fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th and 99th percentile fare per class, within 0.001 rank error."""
+    from hangar.operators.sketches import approx_quantiles
+    b = _wh(spark, root).bookings().where(F.col("fare_class").isNotNull())
+    q = approx_quantiles(b, ["fare_class"], "fare_amount", [0.5, 0.9, 0.99], 0.001)
+    return q.select("fare_class", *[F.col("_q")[i].cast("decimal(18,2)").alias(n)
+                                    for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+def approx_route_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """Routes with at least 1% of the bookings, from a bounded-memory summary."""
+    from hangar.operators.joins import lookup_join
+    from hangar.operators.sketches import heavy_hitters
+    wh = _wh(spark, root)
+    routes = lookup_join(wh.bookings().select("flight_id"),
+                         wh.landed("flights").select("flight_id", "origin_airport_code", "dest_airport_code"),
+                         "flight_id", "inner")
+    return heavy_hitters(routes, ["origin_airport_code", "dest_airport_code"], 0.01, 0.0005)

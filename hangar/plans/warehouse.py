@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangar.operators import dimensions as dims
-from hangar.operators import hierarchy
+from hangar.operators import hierarchy, scd
 from hangar.operators.facts import asof_keys, epoch_of, load_fact
 from hangar.operators.partitioning import write_partitioned_fact
 from hangar.plans import airline as A
@@ -31,6 +31,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.store = TableStore(spark, location or work_location(spark, "warehouse"))
+        self._first_changes = None
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, location: str | None = None) -> "Warehouse":
@@ -88,6 +89,28 @@ class Warehouse:
     def current_passengers(self) -> DataFrame:
         return self.passenger_history().where(F.col("is_current"))
 
+    def scd2_initial(self) -> DataFrame:
+        """The passenger seed of the Type 2 dimension (run date 2024-01-01)."""
+        return self.built("scd2_initial", lambda: scd.scd2_initial(
+            self.landed("passengers"), A.PASSENGER_SCD, A.INITIAL_PASSENGER_RUN))
+
+    def first_extract(self) -> DataFrame:
+        updates = self.landed("passenger_updates")
+        return updates.where(F.col("feed_date") == F.lit(A.FIRST_EXTRACT))
+
+    def first_extract_changes(self) -> "scd.Scd2Changes":
+        """The first extract classified against the seed (kept for this session)."""
+        if self._first_changes is None:
+            self._first_changes = scd.scd2_changes(self.scd2_initial(), self.first_extract(), A.PASSENGER_SCD,
+                                                   A.FIRST_EXTRACT)
+        return self._first_changes
+
+    def scd2_after_first(self) -> DataFrame:
+        def build() -> DataFrame:
+            dim, _ = scd.scd2_apply(self.scd2_initial(), self.first_extract(), A.PASSENGER_SCD, A.FIRST_EXTRACT)
+            return dim
+        return self.built("scd2_after_first", build)
+
     # ---- gold -----------------------------------------------------------
     def _fact(self, name: str, passenger_lookup: DataFrame, spec=A.TICKET_SALES, feed: DataFrame | None = None,
               partitioned: bool = False) -> DataFrame:
@@ -114,6 +137,14 @@ class Warehouse:
         """Final form: bound to current passenger versions, stored in booking-date ranges."""
         return self._fact("fact_ticket_sales", self.current_passengers(), partitioned=True)
 
+    def rebuild_gold(self) -> DataFrame:
+        """Reload the gold fact and publish it as a new snapshot replacing the previous one."""
+        fact, refused = load_fact(self.bookings(), [self.current_passengers(), self.dim_flight()], A.TICKET_SALES)
+        write_partitioned_fact(self.store, "fact_ticket_sales", fact, "booking_date_key", ["fact_ticket_sales_id"],
+                               A.FACT_BOUNDARIES, mode="replace")
+        self.store.write("fact_ticket_sales_refused", refused)
+        return self.store.read("fact_ticket_sales")
+
     def fact_sales_current(self) -> DataFrame:
         return self.gold_fact().select(*A.FACT_COLUMNS)
 
