@@ -43,5 +43,6 @@ def epoch_seconds(ts) -> Column:
 
 
 def seconds_into_day(ts, day) -> Column:
-    """Seconds from UTC midnight of ``day`` to the instant ``ts`` (may be negative or > 86400)."""
-    return epoch_seconds(ts) - F.unix_date(_c(day)).cast("long") * 86400
+    """Seconds (with microsecond fraction) from UTC midnight of ``day`` to the instant ``ts``."""
+    micros = F.unix_micros(_c(ts)) - F.unix_date(_c(day)).cast("long") * 86_400_000_000
+    return micros.cast("decimal(20,6)") / 1_000_000

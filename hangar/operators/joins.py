@@ -28,17 +28,19 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left",
                 broadcast_rows: int = BROADCAST_ROWS, hot_share: float = HOT_SHARE,
-                sample_fraction: float = SAMPLE_FRACTION) -> DataFrame:
+                sample_fraction: float = SAMPLE_FRACTION, dim_rows: int | None = None) -> DataFrame:
     """Join ``fact`` to ``dim`` (unique on ``on``) with ``how`` in ('left', 'inner', 'left_semi').
 
     ``dim`` must hold at most one row per key; callers check that with
-    ``check_unique`` when building the dimension.
+    ``check_unique`` when building the dimension. ``dim_rows`` may pass a row
+    count the caller already knows, which saves the size check.
     """
     keys = [on] if isinstance(on, str) else list(on)
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
-    if row_count_at_most(dim, broadcast_rows):
+    small = dim_rows <= broadcast_rows if dim_rows is not None else row_count_at_most(dim, broadcast_rows)
+    if small:
         return fact.join(F.broadcast(dim), keys, how)
     if how != "left":
         return _split_join(fact.where(present), dim, keys, how, hot_share, sample_fraction)

@@ -24,6 +24,15 @@ from pyspark.sql import types as T
 from hangar.runtime import checkpoint_dir
 
 _SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
+ROWS_PER_PARTITION = 1_000_000
+
+
+def partitions_for(spark, rows: int | None) -> int:
+    """Partitions for ``rows`` rows: about a million rows each, at most the shuffle setting."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if rows is None:
+        return most
+    return max(1, min(most, -(-rows // ROWS_PER_PARTITION)))
 
 
 def _col(c) -> Column:
@@ -44,14 +53,15 @@ def ordered_checkpoint(df: DataFrame, order_by: Sequence, num_partitions: int |
 
 
 def assign_keys(df: DataFrame, order_by: Sequence, name: str, start: int = 1, dtype: str = "int",
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, rows: int | None = None) -> DataFrame:
     """Add column ``name`` numbering the rows ``start, start + 1, ...`` in ``order_by`` order.
 
     The result does not depend on how the input is split or ordered, except among
-    rows equal on every ordering column.
+    rows equal on every ordering column. ``rows``, when the caller knows it,
+    sizes the partitions (a single partition needs no range sampling).
     """
     spark = df.sparkSession
-    ordered = ordered_checkpoint(df, order_by, num_partitions)
+    ordered = ordered_checkpoint(df, order_by, num_partitions or partitions_for(spark, rows))
     counts = (ordered.groupBy(F.spark_partition_id().alias("_pid")).count()
               .orderBy("_pid").collect())
     offsets, running = [], 0

@@ -69,8 +69,11 @@ def fare_per_passenger(fact: DataFrame, passengers: DataFrame) -> DataFrame:
     agg = per.groupBy("fare_class").agg(
         F.sum("_fare").cast("decimal(38,2)").alias("total_fare"),
         F.count("passenger_id").cast("long").alias("distinct_passengers"))
-    ratio = F.when(F.col("distinct_passengers") > 0,
-                   F.round(F.col("total_fare").cast("decimal(38,6)") / F.col("distinct_passengers"), 2))
+    # Exact integer arithmetic on cents: round half away from zero of cents / passengers.
+    cents = "CAST(total_fare * 100 AS BIGINT)"
+    rounded = F.expr(f"CASE WHEN distinct_passengers > 0 THEN CAST(signum({cents}) AS BIGINT) * "
+                     f"((abs({cents}) * 2 + distinct_passengers) div (2 * distinct_passengers)) END")
+    ratio = rounded.cast("decimal(38,0)") / 100
     return agg.withColumn("fare_per_passenger", ratio.cast("decimal(38,2)"))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hangar.operators.checks import ConstraintViolation, require_unique
 from hangar.operators.joins import lookup_join
-from hangar.operators.keys import assign_keys, next_key
+from hangar.operators.keys import assign_keys
 from hangar.specs import Scd2Spec
 
 KINDS = ("new_member", "changed", "unchanged", "quarantined")
@@ -72,16 +72,17 @@ def latest_start(dim: DataFrame, spec: Scd2Spec):
 
 def scd2_changes(dim: DataFrame, feed: DataFrame, spec: Scd2Spec, run_date: dt.date) -> Scd2Changes:
     """Classify one extract against ``dim`` and build the rows it closes and inserts."""
-    top = latest_start(dim, spec)
+    top, top_sk, n_current = dim.agg(F.max(spec.valid_from), F.max(spec.sk),
+                                     F.count_if(F.col(spec.current))).first()
     if top is not None and run_date < top:
         raise RunDateError(f"run date {run_date} is before the latest version start {top}")
+    start = 1 if top_sk is None else int(top_sk) + 1
     rows = feed.select(spec.key, *spec.carried, *spec.tracked).distinct()
-    require_unique(rows, [spec.key], "change extract (one state per member)")
 
     cur = dim.where(F.col(spec.current)).select(
         spec.key, F.col(spec.sk).alias("_cur_sk"),
         *[F.col(c).alias(f"_cur_{c}") for c in (*spec.tracked, *spec.kept)])
-    joined = lookup_join(rows, cur, spec.key, "left")
+    joined = lookup_join(rows, cur, spec.key, "left", dim_rows=int(n_current))
     differs = F.lit(False)
     has_null = F.lit(False)
     for c in spec.tracked:
@@ -93,11 +94,12 @@ def scd2_changes(dim: DataFrame, feed: DataFrame, spec: Scd2Spec, run_date: dt.d
             .otherwise(F.lit("unchanged")))
     # The feed-sized classification feeds four outputs; cut its lineage once.
     classified = joined.withColumn("kind", kind).checkpoint(eager=True)
-    counts = {k: 0 for k in KINDS}
-    for r in classified.groupBy("kind").count().collect():
-        counts[r["kind"]] = int(r["count"])
-
-    start = next_key(dim, spec.sk)
+    # One pass: the kind counts and the one-state-per-member rule of the extract.
+    stats = classified.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(spec.key).alias("members"),
+                           *[F.count_if(F.col("kind") == k).alias(k) for k in KINDS]).first()
+    if stats["rows"] != stats["members"]:
+        require_unique(classified, [spec.key], "change extract (one state per member)")
+    counts = {k: int(stats[k]) for k in KINDS}
     ins = classified.where(F.col("kind").isin("new_member", "changed"))
     kept_cols = []
     for c in spec.kept:
@@ -111,7 +113,8 @@ def scd2_changes(dim: DataFrame, feed: DataFrame, spec: Scd2Spec, run_date: dt.d
         F.lit(True).alias(spec.current), F.lit(run_date).alias(spec.valid_from),
         F.lit(None).cast("date").alias(spec.valid_to))
     rank = F.when(F.col("_kind") == "new_member", F.lit(0)).otherwise(F.lit(1))
-    inserted = assign_keys(shaped, [rank, F.col(spec.key)], spec.sk, start=start) \
+    inserted = assign_keys(shaped, [rank, F.col(spec.key)], spec.sk, start=start,
+                           rows=counts["new_member"] + counts["changed"]) \
         .select("_kind", *spec.columns)
 
     closing = classified.where(F.col("kind") == "changed").select(F.col("_cur_sk").alias(spec.sk))
@@ -130,7 +133,7 @@ def scd2_apply(dim: DataFrame, feed: DataFrame, spec: Scd2Spec, run_date: dt.dat
     if ch.counts["changed"] == 0:
         kept = dim.select(*spec.columns)
     else:
-        marked = lookup_join(dim, closing, spec.sk, "left")
+        marked = lookup_join(dim, closing, spec.sk, "left", dim_rows=ch.counts["changed"])
         kept = marked.select(*[
             (F.when(F.col("_close"), F.lit(False)).otherwise(F.col(c)).alias(c) if c == spec.current else
              F.when(F.col("_close"), F.lit(run_date).cast("date")).otherwise(F.col(c)).alias(c)

@@ -120,3 +120,12 @@ def upsert_latest(store: TableStore, name: str, feed: DataFrame, key: str, order
         store.read(name).select(*incoming.columns).unionByName(incoming), key, order)
     store.write(name, merged, mode="replace", meta={"batches": sorted(done | {d.isoformat() for d in dates})})
     return store.read(name)
+
+
+def rebuild_table(store: TableStore, name: str, df: DataFrame, **write_kw) -> str:
+    """Drop-and-recreate for a reload: a new snapshot replaces the old one once written.
+
+    Readers keep seeing the previous snapshot until the new one is published, and
+    a failed rebuild publishes nothing.
+    """
+    return store.write(name, df, mode="replace", **write_kw)

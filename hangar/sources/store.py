@@ -8,7 +8,8 @@ and the previous snapshot stays readable. Entries are either ``replace`` (a new
 full snapshot) or ``append`` (more rows on top of the latest snapshot). Old
 folders are kept; retention is left to the operator of the location.
 
-One writer per table is assumed.
+One writer per table is assumed, so a process keeps the log entries it has read
+or written in memory instead of listing the log folder again.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
+# Log entries already read or written by this process, by table folder.
+_LOG_CACHE: dict[str, list] = {}
+
+
 @dataclass
 class LogEntry:
     version: int
@@ -50,6 +55,8 @@ class TableStore:
     def log(self, name: str) -> list[LogEntry]:
         """Published entries of a table, oldest first (one small metadata read)."""
         path = f"{self._table_dir(name)}/_log"
+        if path in _LOG_CACHE:
+            return list(_LOG_CACHE[path])
         try:
             rows = self.spark.read.schema(_LOG_SCHEMA).json(path).collect()
         except Exception as exc:  # an unwritten table has no log folder
@@ -57,7 +64,9 @@ class TableStore:
                 return []
             raise
         entries = [LogEntry(r.version, r.path, r.mode, json.loads(r.meta or "{}")) for r in rows]
-        return sorted(entries, key=lambda e: e.version)
+        entries = sorted(entries, key=lambda e: e.version)
+        _LOG_CACHE[path] = entries
+        return list(entries)
 
     def exists(self, name: str) -> bool:
         return bool(self.log(name))
@@ -96,6 +105,7 @@ class TableStore:
         if mode not in ("replace", "append"):
             raise ValueError(mode)
         entries = self.log(name)
+        _LOG_CACHE[f"{self._table_dir(name)}/_log"] = list(entries)
         version = (entries[-1].version + 1) if entries else 1
         path = f"{self._table_dir(name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         out = prepare(df) if prepare else df
@@ -108,5 +118,8 @@ class TableStore:
 
     def _publish(self, name: str, entry: LogEntry) -> None:
         row = [(entry.version, entry.path, entry.mode, json.dumps(entry.meta, sort_keys=True))]
+        path = f"{self._table_dir(name)}/_log"
+        before = self.log(name)
         (self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1)
-         .write.mode("append").json(f"{self._table_dir(name)}/_log"))
+         .write.mode("append").json(path))
+        _LOG_CACHE[path] = before + [entry]
