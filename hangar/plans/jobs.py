@@ -557,3 +557,23 @@ def approx_route_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
                          wh.landed("flights").select("flight_id", "origin_airport_code", "dest_airport_code"),
                          "flight_id", "inner")
     return heavy_hitters(routes, ["origin_airport_code", "dest_airport_code"], 0.01, 0.0005)
+
+
+# ---- learned and forecast answers ---------------------------------------
+def noshow_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of a no-show for every booking, from a model fitted on past outcomes."""
+    from hangar.operators.facts import latest_rows
+    from hangar.operators.learning import fit_noshow, noshow_features, score_noshow
+    wh = _wh(spark, root)
+    latest = latest_rows(wh.bookings(), "booking_id", "landed_at")
+    features = noshow_features(latest, wh.landed("passengers"), wh.landed("flights")).checkpoint(eager=True)
+    return score_noshow(fit_noshow(features), features)
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bookings per route for the four weeks after the last booking date."""
+    from hangar.operators.forecast import daily_route_bookings, seasonal_forecast
+    wh = _wh(spark, root)
+    daily = daily_route_bookings(wh.bookings(), wh.landed("flights")).checkpoint(eager=True)
+    end = daily.agg(F.max("booking_date")).first()[0]
+    return seasonal_forecast(daily, end, 8, 28)
