@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hangar.operators.checks import ConstraintViolation, require_unique
@@ -162,7 +162,6 @@ def version_transitions(dim: DataFrame, spec: Scd2Spec, col: str) -> DataFrame:
     Versions of a member are few (one per applied extract at most); the window
     is partitioned by member.
     """
-    from pyspark.sql import Window
     w = Window.partitionBy(spec.key).orderBy(spec.valid_from, spec.sk)
     return (dim.select(spec.key, spec.valid_from, spec.sk, col,
                        F.lag(col).over(w).alias("_prev"), F.lag(spec.sk).over(w).alias("_prev_sk"))
@@ -175,3 +174,105 @@ def ensure_one_current(dim: DataFrame, spec: Scd2Spec) -> None:
     bad = dim.groupBy(spec.key).agg(F.count_if(F.col(spec.current)).alias("n")).where("n != 1").limit(1).collect()
     if bad:
         raise ConstraintViolation(f"member {bad[0][spec.key]} has {bad[0]['n']} current rows")
+
+
+@dataclass
+class Scd2Batch:
+    """Several extracts applied in one pass."""
+
+    dim: DataFrame                    # the whole dimension after the last extract
+    classified: DataFrame             # distinct feed rows with ``kind`` and their extract date
+    counts: dict                      # extract date -> kind -> rows
+    dates: list                       # applied extract dates, ascending
+
+
+def scd2_apply_many(dim: DataFrame, feed: DataFrame, spec: Scd2Spec, date_col: str) -> Scd2Batch:
+    """Apply every extract of ``feed`` (one per ``date_col`` value, run date = that date) in one pass.
+
+    Gives the same rows and keys as applying the extracts one after another.
+    Before a feed row, a member's tracked state is that of its latest earlier feed
+    row with no null tracked value, or else its current row in ``dim``: such a row
+    either opens a version with exactly its values or matches the state already
+    held, and rows with a null change nothing. So one window per member (a member
+    has at most one row per extract) classifies all rows, and one numbering
+    ordered by (extract date, new members first, business key) gives the keys
+    the sequential build would give.
+    """
+    top, top_sk, n_current = dim.agg(F.max(spec.valid_from), F.max(spec.sk),
+                                     F.count_if(F.col(spec.current))).first()
+    rows = feed.select(spec.key, *spec.carried, *spec.tracked, F.col(date_col).alias("_run")).distinct()
+    low = rows.agg(F.min("_run")).first()[0]
+    if low is None:
+        return Scd2Batch(dim.select(*spec.columns), rows.withColumn("kind", F.lit(None).cast("string")), {}, [])
+    if top is not None and low < top:
+        raise RunDateError(f"run date {low} is before the latest version start {top}")
+    start = 1 if top_sk is None else int(top_sk) + 1
+
+    cur = dim.where(F.col(spec.current)).select(
+        spec.key, F.col(spec.sk).alias("_cur_sk"),
+        *[F.col(c).alias(f"_cur_{c}") for c in (*spec.tracked, *spec.kept)])
+    joined = lookup_join(rows, cur, spec.key, "left", dim_rows=int(n_current))
+    complete = F.lit(True)
+    for c in spec.tracked:
+        complete = complete & F.col(c).isNotNull()
+    before = Window.partitionBy(spec.key).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    prev = F.last(F.when(complete, F.struct(*[F.col(c).alias(c) for c in spec.tracked])), ignorenulls=True) \
+        .over(before)
+    staged = joined.withColumn("_prev", prev)
+    member = F.col("_prev").isNotNull() | F.col("_cur_sk").isNotNull()
+    differs = F.lit(False)
+    for c in spec.tracked:
+        state = F.when(F.col("_prev").isNotNull(), F.col(f"_prev.{c}")).otherwise(F.col(f"_cur_{c}"))
+        differs = differs | F.coalesce(F.col(c) != state, F.lit(False))
+    kind = (F.when(~member, F.when(complete, F.lit("new_member")).otherwise(F.lit("quarantined")))
+            .when(differs, F.when(complete, F.lit("changed")).otherwise(F.lit("quarantined")))
+            .otherwise(F.lit("unchanged")))
+    # Feed-sized, read by several outputs: cut its lineage once.
+    classified = staged.withColumn("kind", kind).drop("_prev").checkpoint(eager=True)
+
+    stats = classified.groupBy("_run", "kind").count().collect()
+    counts: dict = {}
+    for r in stats:
+        counts.setdefault(r["_run"], {k: 0 for k in KINDS})[r["kind"]] = int(r["count"])
+    dupes = classified.groupBy(spec.key, "_run").count().where("count > 1").limit(1).collect()
+    if dupes:
+        raise ConstraintViolation(f"change extract (one state per member): {dupes[0].asDict()}")
+
+    accepted = classified.where(F.col("kind").isin("new_member", "changed"))
+    by_member = Window.partitionBy(spec.key).orderBy("_run")
+    first_new = F.min(F.when(F.col("kind") == "new_member", F.col("_run"))).over(Window.partitionBy(spec.key))
+    kept_cols = []
+    for c in spec.kept:
+        default = first_new.cast("date") if c in spec.new_member_defaults else F.lit(None)
+        kept_cols.append(F.coalesce(F.col(f"_cur_{c}"), default).alias(c))
+    versions = accepted.select(
+        F.when(F.col("kind") == "new_member", F.lit(0)).otherwise(F.lit(1)).alias("_rank"),
+        spec.key, *spec.carried, *spec.tracked, *kept_cols,
+        F.col("_run").alias(spec.valid_from),
+        F.lead("_run").over(by_member).alias(spec.valid_to))
+    n_versions = sum(v["new_member"] + v["changed"] for v in counts.values())
+    keyed = assign_keys(versions, [F.col(spec.valid_from), F.col("_rank"), F.col(spec.key)], spec.sk,
+                        start=start, rows=n_versions)
+    inserted = keyed.withColumn(spec.current, F.col(spec.valid_to).isNull()).select(*spec.columns)
+
+    closes = (accepted.where(F.col("kind") == "changed").groupBy(F.col("_cur_sk").alias(spec.sk))
+              .agg(F.min("_run").alias("_close_on")))
+    closes = closes.where(F.col(spec.sk).isNotNull())
+    n_closed = sum(v["changed"] for v in counts.values())
+    marked = lookup_join(dim, closes, spec.sk, "left", dim_rows=n_closed)
+    kept = marked.select(*[
+        (F.when(F.col("_close_on").isNotNull(), F.lit(False)).otherwise(F.col(c)).alias(c) if c == spec.current else
+         F.coalesce(F.col("_close_on"), F.col(c)).alias(c) if c == spec.valid_to else F.col(c))
+        for c in spec.columns])
+    out = kept.unionByName(inserted)
+    return Scd2Batch(out, classified.withColumnRenamed("_run", date_col), counts, sorted(counts))
+
+
+def as_of_extract(history: DataFrame, spec: Scd2Spec, run_date) -> DataFrame:
+    """The dimension as it stood right after the extract of ``run_date`` was applied."""
+    d = F.lit(run_date).cast("date")
+    ended = F.col(spec.valid_to).isNotNull() & (F.col(spec.valid_to) <= d)
+    return (history.where(F.col(spec.valid_from) <= d)
+            .withColumn(spec.valid_to, F.when(ended, F.col(spec.valid_to)))
+            .withColumn(spec.current, ~ended)
+            .select(*spec.columns))

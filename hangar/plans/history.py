@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hangar.operators.scd import RunDateError, scd2_apply, scd2_initial
+from hangar.operators.scd import KINDS, RunDateError, as_of_extract, scd2_apply, scd2_apply_many, scd2_initial
 from hangar.sources.store import TableStore
 from hangar.specs import Scd2Spec
 
@@ -55,13 +55,28 @@ def applied_extracts(store: TableStore, name: str) -> list[dict]:
 
 def build_history(store: TableStore, name: str, members: DataFrame, updates: DataFrame, spec: Scd2Spec,
                   initial_run: dt.date, date_col: str = "feed_date") -> DataFrame:
-    """Seed, then apply every extract not yet applied, in feed-date order."""
+    """Seed, then apply every extract not yet applied, in feed-date order.
+
+    The pending extracts are classified and keyed in one pass (``scd2_apply_many``),
+    then the state after each extract is published as its own snapshot, oldest
+    first, each with its record. A build stopped between two publications resumes
+    from the last one. Extracts dated before the latest version start are refused.
+    """
     seed_history(store, name, members, spec, initial_run)
     done = {m["feed_date"] for m in applied_extracts(store, name)}
-    for d in extract_dates(updates, date_col):
-        if d.isoformat() in done:
-            continue
-        apply_extract(store, name, updates, d, spec, date_col)
+    pending = [d for d in extract_dates(updates, date_col) if d.isoformat() not in done]
+    if not pending:
+        return store.read(name)
+    base = store.read(name)
+    top = base.agg(F.max(spec.valid_from)).first()[0]
+    pending = [d for d in pending if top is None or d >= top]
+    batch = scd2_apply_many(base, updates.where(F.col(date_col).isin(pending)), spec, date_col)
+    final = batch.dim.checkpoint(eager=True)
+    for d in batch.dates:
+        counts = batch.counts.get(d, {k: 0 for k in KINDS})
+        record = {"kind": "extract", "feed_date": d.isoformat(), "counts": counts,
+                  "feed_rows": sum(counts.values())}
+        store.write(name, as_of_extract(final, spec, d), meta=record)
     return store.read(name)
 
 
