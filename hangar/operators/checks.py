@@ -28,11 +28,17 @@ def duplicate_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.groupBy(*cols).count().where(F.col("count") > 1).withColumnRenamed("count", "row_count")
 
 
-def require_unique(df: DataFrame, cols: Sequence[str], what: str) -> None:
-    """Raise ``ConstraintViolation`` when a key value occurs twice (stops at the first)."""
-    dup = duplicate_keys(df, cols).limit(1).collect()
-    if dup:
+def require_unique(df: DataFrame, cols: Sequence[str], what: str) -> int:
+    """Raise ``ConstraintViolation`` when a key value occurs twice; else return the row count.
+
+    One aggregation answers both: rows per key, then their maximum and total.
+    """
+    per_key = df.groupBy(*cols).count()
+    top, total = per_key.agg(F.max("count"), F.sum("count")).first()
+    if top is not None and top > 1:
+        dup = duplicate_keys(df, cols).limit(1).collect()
         raise ConstraintViolation(f"{what}: key {tuple(cols)} is not unique, e.g. {dup[0].asDict()}")
+    return int(total or 0)
 
 
 def check_unique(df: DataFrame, cols: Sequence[str], table_name: str) -> DataFrame:
@@ -92,11 +98,13 @@ def check_grain(fact: DataFrame, grain: Sequence[str]) -> DataFrame:
 
 
 def reconcile_counts(fact: DataFrame, source: DataFrame) -> DataFrame:
-    """One row: fact_rows, source_rows and their difference (rows refused by the load)."""
-    f = fact.agg(F.count(F.lit(1)).alias("fact_rows"))
-    s = source.agg(F.count(F.lit(1)).alias("source_rows"))
-    return f.crossJoin(s).select("fact_rows", "source_rows",
-                                 (F.col("source_rows") - F.col("fact_rows")).alias("difference"))
+    """One row: fact_rows, source_rows and their difference (rows refused by the load).
+
+    Both counts are global aggregates (one number each); they are combined on the driver.
+    """
+    f = fact.count()
+    s = source.count()
+    return fact.sparkSession.createDataFrame([(f, s, s - f)], "fact_rows bigint, source_rows bigint, difference bigint")
 
 
 def null_key_audit(fact: DataFrame, key_cols: Sequence[str]) -> DataFrame:

@@ -39,8 +39,8 @@ def build_dimension(df: DataFrame, spec: DimensionSpec) -> DataFrame:
     A business key held by two rows fails the load before anything is written.
     """
     src = df.select(*spec.columns)
-    require_unique(src, list(spec.key), spec.name)
-    keyed = assign_keys(src, list(spec.key), spec.sk)
+    rows = require_unique(src, list(spec.key), spec.name)
+    keyed = assign_keys(src, list(spec.key), spec.sk, rows=rows)
     return keyed.select(spec.sk, *spec.columns)
 
 

@@ -28,14 +28,15 @@ def seasonal_forecast(daily: DataFrame, end, weeks: int = 8, horizon_days: int =
     start = F.date_sub(F.lit(end), days - 1)
     window = daily.where((F.col("booking_date") >= start) & (F.col("booking_date") <= F.lit(end)))
     dow = window.groupBy(F.dayofweek("booking_date").alias("dow")).agg(F.sum("bookings").alias("n"))
-    total = window.agg(F.sum("bookings").alias("t"))
-    factor = (dow.crossJoin(F.broadcast(total))  # seven weekday rows against one total row
-              .select("dow", (F.col("n") * 7 / F.col("t")).alias("dow_factor")))
+    total = window.agg(F.sum("bookings")).first()[0] or 0  # one number
+    factor = dow.select("dow", (F.col("n") * 7 / F.lit(total)).alias("dow_factor")) if total else \
+        dow.select("dow", F.lit(1.0).alias("dow_factor"))
     level = window.groupBy("origin_airport_code", "dest_airport_code").agg(
         (F.sum("bookings") / F.lit(days)).alias("daily_mean"))
     ahead = level.select("origin_airport_code", "dest_airport_code", "daily_mean",
                          F.explode(F.sequence(F.date_add(F.lit(end), 1), F.date_add(F.lit(end), horizon_days)))
                          .alias("forecast_date"))
+    # At most seven weekday rows: a bounded broadcast.
     return (ahead.join(F.broadcast(factor), F.dayofweek("forecast_date") == F.col("dow"), "left")
             .select("origin_airport_code", "dest_airport_code", "forecast_date",
                     (F.col("daily_mean") * F.coalesce(F.col("dow_factor"), F.lit(1.0))).alias("forecast_bookings")))

@@ -21,10 +21,11 @@ def dim_country(airports: DataFrame) -> DataFrame:
     """Distinct (country, region); a country listed with two regions fails."""
     pairs = airports.select(F.col("country").alias("country_name"), "region").distinct()
     try:
-        require_unique(pairs, ["country_name"], "dim_country")
+        rows = require_unique(pairs, ["country_name"], "dim_country")
     except ConstraintViolation as exc:
         raise ConstraintViolation(f"a country belongs to two regions: {exc}") from exc
-    return assign_keys(pairs, ["country_name"], "country_sk").select("country_sk", "country_name", "region")
+    return assign_keys(pairs, ["country_name"], "country_sk", rows=rows).select("country_sk", "country_name",
+                                                                                 "region")
 
 
 def dim_city(airports: DataFrame, country: DataFrame) -> DataFrame:
@@ -43,9 +44,9 @@ def dim_airport_snowflake(airports: DataFrame, city: DataFrame, country: DataFra
                            F.col("country").alias("country_name")).distinct()
     linked = lookup_join(rows, city_keys, ["city_name", "country_name"], "inner")
     out = linked.select("airport_code", "airport_name", "city_sk")
-    require_unique(out, ["airport_code"], "dim_airport_snowflake")
-    return assign_keys(out, ["airport_code"], "airport_sk").select("airport_sk", "airport_code", "airport_name",
-                                                                   "city_sk")
+    rows = require_unique(out, ["airport_code"], "dim_airport_snowflake")
+    return assign_keys(out, ["airport_code"], "airport_sk", rows=rows).select("airport_sk", "airport_code",
+                                                                              "airport_name", "city_sk")
 
 
 def resolve_geography(airport: DataFrame, city: DataFrame, country: DataFrame) -> DataFrame:

@@ -33,8 +33,8 @@ class RunDateError(ValueError):
 def scd2_initial(df: DataFrame, spec: Scd2Spec, run_date: dt.date) -> DataFrame:
     """Every member current from ``run_date``; keys 1..n by ascending business key."""
     src = df.select(spec.key, *spec.carried, *spec.tracked, *spec.kept)
-    require_unique(src, [spec.key], "initial load")
-    keyed = assign_keys(src, [spec.key], spec.sk)
+    rows = require_unique(src, [spec.key], "initial load")
+    keyed = assign_keys(src, [spec.key], spec.sk, rows=rows)
     return keyed.select(
         *[F.col(c) for c in [spec.sk, spec.key, *spec.carried, *spec.tracked, *spec.kept]],
         F.lit(True).alias(spec.current),

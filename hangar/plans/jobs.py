@@ -313,10 +313,13 @@ def star_schema_load(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     for build in (wh.dim_date, wh.dim_passenger, wh.dim_airport, wh.dim_aircraft, wh.dim_flight):
         build()
-    counts = checks.reconcile_counts(wh.fact_sales(), wh.bookings()).select("fact_rows", "source_rows")
+    counts = checks.reconcile_counts(wh.fact_sales(), wh.bookings()).first()
     nulls = checks.null_key_audit(wh.fact_sales(), ["booking_date_key", "travel_date_key", "passenger_sk",
-                                                    "flight_sk"])
-    return counts.crossJoin(nulls)
+                                                    "flight_sk"]).first()
+    return spark.createDataFrame(
+        [(counts.fact_rows, counts.source_rows, *nulls)],
+        "fact_rows bigint, source_rows bigint, null_booking_date_key bigint, null_travel_date_key bigint, "
+        "null_passenger_sk bigint, null_flight_sk bigint")
 
 
 # ---- contract -----------------------------------------------------------
@@ -375,7 +378,8 @@ def booking_file_ingest(spark: SparkSession, root: str) -> DataFrame:
     lines = skip_resends(_wh(spark, root).landed("booking_text"))
     typed = type_lines(lines, A.BOOKING_TEXT_FIELDS)
     store = TableStore(spark, work_location(spark, "ingest"))
-    return ingest_files(store, "bronze_bookings_text", "booking_text_quarantine", typed)
+    valid, _quarantined = ingest_files(store, "booking_text_lines", typed)
+    return valid
 
 
 # ---- gold layouts and loads --------------------------------------------

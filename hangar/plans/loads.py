@@ -61,20 +61,24 @@ def append_batches(store: TableStore, name: str, df: DataFrame, batch_col: str,
                           (F.lit(before).cast("long") + added).cast("long").alias("table_rows"))
 
 
-def ingest_files(store: TableStore, name: str, quarantine: str, typed: DataFrame, file_col: str = "source_file",
-                 failed_col: str = "failed_fields") -> DataFrame:
-    """Append valid typed lines of files not yet ingested; quarantine the rest with reasons."""
-    done = _recorded(store, name, "files")
-    files = sorted(r[0] for r in typed.select(file_col).distinct().collect() if r[0] not in done)
-    if files:
-        keep = typed.sparkSession.createDataFrame([(f,) for f in files], f"{file_col} string")
-        pending = typed.join(F.broadcast(keep), file_col, "left_semi")
-        # The typed lines feed two outputs; cut the lineage once.
-        pending = pending.checkpoint(eager=True)
-        store.write(quarantine, pending.where(F.size(failed_col) > 0), mode="append", meta={"files": files})
-        store.write(name, pending.where(F.size(failed_col) == 0).drop(failed_col), mode="append",
-                    meta={"files": files})
-    return store.read(name)
+def ingest_files(store: TableStore, name: str, typed: DataFrame, file_col: str = "source_file",
+                 failed_col: str = "failed_fields") -> tuple[DataFrame, DataFrame]:
+    """Append the typed lines of files not yet ingested; return (valid lines, quarantined lines).
+
+    Valid and quarantined lines are written together in one published append, so
+    the table itself records which files it holds: a rerun skips every file found
+    in it, and a stopped run leaves no file half taken.
+    """
+    pending = typed
+    if store.exists(name):
+        held = store.read(name).select(file_col).distinct()
+        pending = typed.join(held, file_col, "left_anti")
+    if pending.limit(1).count():
+        store.write(name, pending, mode="append")
+    table = store.read(name) if store.exists(name) else typed.limit(0)
+    valid = table.where(F.size(failed_col) == 0).drop(failed_col)
+    quarantined = table.where(F.size(failed_col) > 0)
+    return valid, quarantined
 
 
 def incremental_fact_append(store: TableStore, name: str, feed: DataFrame, lookups: Sequence[DataFrame],

@@ -61,6 +61,7 @@ class TableStore:
             rows = self.spark.read.schema(_LOG_SCHEMA).json(path).collect()
         except Exception as exc:  # an unwritten table has no log folder
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                _LOG_CACHE[path] = []
                 return []
             raise
         entries = [LogEntry(r.version, r.path, r.mode, json.loads(r.meta or "{}")) for r in rows]
