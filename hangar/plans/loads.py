@@ -27,10 +27,6 @@ def _recorded(store: TableStore, name: str, field: str) -> set[str]:
     return out
 
 
-def _row_count(store: TableStore, name: str) -> int:
-    return store.read(name).count() if store.exists(name) else 0
-
-
 def append_batches(store: TableStore, name: str, df: DataFrame, batch_col: str, bad_row: Column,
                    empty_schema=None) -> DataFrame:
     """Append pending batches to table ``name``, refusing a whole batch when any row is bad.
@@ -48,17 +44,19 @@ def append_batches(store: TableStore, name: str, df: DataFrame, batch_col: str,
     batches = verdict.collect()
     pending_ok = sorted(r[batch_col] for r in batches
                         if r["accepted"] and r[batch_col].isoformat() not in done)
-    before = _row_count(store, name)
     if pending_ok:
         keep = df.sparkSession.createDataFrame([(d,) for d in pending_ok], f"{batch_col} date")
         rows = df.join(F.broadcast(keep), batch_col, "left_semi")
         store.write(name, rows.select(*df.columns), mode="append",
                     meta={"batches": [d.isoformat() for d in pending_ok]})
+    # Table rows after each batch: a running sum over per-batch counts (one row per delivery day).
+    held = store.read(name).groupBy(batch_col).agg(F.count(F.lit(1)).alias("_held"))
+    days = verdict.select(batch_col, F.lit(0).cast("long").alias("_held")).unionByName(held) \
+        .groupBy(batch_col).agg(F.sum("_held").alias("_held"))
     w = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, 0)
-    # Row counts per batch only (one row per delivery day) feed this running total.
-    added = F.sum(F.when(F.col("accepted"), F.col("batch_rows")).otherwise(0)).over(w)
-    return verdict.select(batch_col, F.col("batch_rows").cast("long"), "accepted",
-                          (F.lit(before).cast("long") + added).cast("long").alias("table_rows"))
+    running = days.select(batch_col, F.sum("_held").over(w).cast("long").alias("table_rows"))
+    return (verdict.join(running, batch_col, "left")
+            .select(batch_col, F.col("batch_rows").cast("long"), "accepted", "table_rows"))
 
 
 def ingest_files(store: TableStore, name: str, typed: DataFrame, file_col: str = "source_file",
