@@ -30,9 +30,20 @@ def daily_sales(fact: DataFrame, boundaries: Sequence[int], lo: int = 20240501,
                                  money_sum("tax_amount").alias("total_tax"))
 
 
-def fare_class_sales(fact: DataFrame, fare_class: str = "Business") -> DataFrame:
-    """Fare and tax of one fare class (exact match); no row when none match."""
-    return (fact.where(F.col("fare_class") == F.lit(fare_class)).groupBy("fare_class")
+def fare_class_sales(fact: DataFrame, fare_class: str = "Business", collation: str | None = None) -> DataFrame:
+    """Fare and tax of one fare class; no row when none match.
+
+    Text matches exactly (binary) by default, which keeps the filter pushed down
+    to Parquet. ``collation`` (for example ``UTF8_LCASE_RTRIM``) matches ignoring
+    case and trailing spaces instead and groups all matching spellings under the
+    requested name.
+    """
+    if collation is None:
+        rows = fact.where(F.col("fare_class") == F.lit(fare_class))
+        return (rows.groupBy("fare_class")
+                .agg(money_sum("fare_amount").alias("total_fare"), money_sum("tax_amount").alias("total_tax")))
+    rows = fact.where(F.collate(F.col("fare_class"), collation) == F.lit(fare_class))
+    return (rows.groupBy(F.lit(fare_class).alias("fare_class"))
             .agg(money_sum("fare_amount").alias("total_fare"), money_sum("tax_amount").alias("total_tax")))
 
 
