@@ -1,10 +1,12 @@
 """Many-to-one lookups from a large fact-like table into a keyed dimension.
 
 A dimension is broadcast only after its row count has been checked against a
-bound. Larger dimensions are joined with a shuffle; keys that carry a large share
-of the fact's rows (a group-booking account, a hub flight) are found from a
-sample and joined separately through a broadcast of just their few dimension
-rows, so no single task receives a hot key's rows. Both paths are exact.
+bound. Larger dimensions are joined with one shuffle join, salted where a key
+carries a large share of the fact's rows (a group-booking account, a hub
+flight): such keys, found from a sample, are spread over ``salts`` buckets on the
+fact side while their few dimension rows are copied to every bucket. Rows with
+a null key, which cannot match, are spread the same way instead of all hashing
+to one task. The fact is read once by the join; the result is exact.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ BROADCAST_ROWS = 2_000_000
 # A key with at least this share of the sampled fact rows is treated as hot.
 HOT_SHARE = 0.01
 SAMPLE_FRACTION = 0.01
+SALTS = 32
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
@@ -28,7 +31,8 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left",
                 broadcast_rows: int = BROADCAST_ROWS, hot_share: float = HOT_SHARE,
-                sample_fraction: float = SAMPLE_FRACTION, dim_rows: int | None = None) -> DataFrame:
+                sample_fraction: float = SAMPLE_FRACTION, dim_rows: int | None = None,
+                salts: int = SALTS) -> DataFrame:
     """Join ``fact`` to ``dim`` (unique on ``on``) with ``how`` in ('left', 'inner', 'left_semi').
 
     ``dim`` must hold at most one row per key; callers check that with
@@ -36,30 +40,31 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: s
     count the caller already knows, which saves the size check.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
     small = dim_rows <= broadcast_rows if dim_rows is not None else row_count_at_most(dim, broadcast_rows)
     if small:
         return fact.join(F.broadcast(dim), keys, how)
-    if how != "left":
-        return _split_join(fact.where(present), dim, keys, how, hot_share, sample_fraction)
-    # Rows with a null key cannot match; keep them out of the shuffle, where they
-    # would all hash to one task.
-    matched = _split_join(fact.where(present), dim, keys, how, hot_share, sample_fraction)
-    return matched.unionByName(fact.where(~present), allowMissingColumns=True)
-
-
-def _split_join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str, hot_share: float,
-                sample_fraction: float) -> DataFrame:
     hot = hot_keys(fact, keys, hot_share, sample_fraction)
     if hot is None:
         return fact.join(dim, keys, how)
-    hot_dim = dim.join(F.broadcast(hot), keys, "left_semi")
-    marked = fact.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), keys, "left")
-    hot_rows = marked.where(F.col("_hot")).drop("_hot").join(F.broadcast(hot_dim), keys, how)
-    cold_rows = marked.where(F.col("_hot").isNull()).drop("_hot").join(dim, keys, how)
-    return hot_rows.unionByName(cold_rows)
+    return salted_join(fact, dim, keys, how, hot, salts)
+
+
+def salted_join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str, hot: DataFrame,
+                salts: int) -> DataFrame:
+    """One shuffle join where ``hot`` keys (a short list) and null keys are spread over ``salts`` buckets."""
+    flag = F.broadcast(hot.withColumn("_hot", F.lit(True)))  # at most 1 / hot_share rows
+    missing = F.lit(False)
+    for k in keys:
+        missing = missing | F.col(k).isNull()
+    spread = F.coalesce(F.col("_hot"), F.lit(False)) | missing
+    fact_s = (fact.join(flag, keys, "left")
+              .withColumn("_salt", F.when(spread, (F.rand(3) * salts).cast("int")).otherwise(F.lit(0)))
+              .drop("_hot"))
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    dim_s = (dim.join(flag, keys, "left")
+             .withColumn("_salt", F.explode(copies))
+             .drop("_hot"))
+    return fact_s.join(dim_s, [*keys, "_salt"], how).drop("_salt")
 
 
 def hot_keys(fact: DataFrame, keys: Sequence[str], hot_share: float = HOT_SHARE,

@@ -117,12 +117,13 @@ class Warehouse:
         if not self.store.exists(name):
             fact, refused = load_fact(feed if feed is not None else self.bookings(),
                                       [passenger_lookup, self.dim_flight()], spec)
+            # The refused rows are published first: a published fact always has its quarantine.
+            self.store.write(f"{name}_refused", refused)
             if partitioned:
                 write_partitioned_fact(self.store, name, fact, "booking_date_key", ["fact_ticket_sales_id"],
                                        A.FACT_BOUNDARIES)
             else:
                 self.store.write(name, fact)
-            self.store.write(f"{name}_refused", refused)
         return self.store.read(name)
 
     def fact_sales(self) -> DataFrame:
@@ -140,9 +141,9 @@ class Warehouse:
     def rebuild_gold(self) -> DataFrame:
         """Reload the gold fact and publish it as a new snapshot replacing the previous one."""
         fact, refused = load_fact(self.bookings(), [self.current_passengers(), self.dim_flight()], A.TICKET_SALES)
+        self.store.write("fact_ticket_sales_refused", refused)
         write_partitioned_fact(self.store, "fact_ticket_sales", fact, "booking_date_key", ["fact_ticket_sales_id"],
                                A.FACT_BOUNDARIES, mode="replace")
-        self.store.write("fact_ticket_sales_refused", refused)
         return self.store.read("fact_ticket_sales")
 
     def fact_sales_current(self) -> DataFrame:
