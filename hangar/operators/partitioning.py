@@ -46,10 +46,12 @@ def write_partitioned_fact(store: TableStore, name: str, fact: DataFrame, key: s
                        prepare=range_layout(key, order))
 
 
-def read_partitioned_fact(store: TableStore, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    df = store.read(name)
-    cols = list(columns) if columns else df.columns
-    return df.select(*cols)
+def stored_boundaries(store: TableStore, name: str) -> list[int]:
+    """The boundary list the table was written with, so readers compute the same ``range_id``."""
+    bounds = store.meta(name).get("boundaries")
+    if bounds is None:
+        raise ValueError(f"table {name!r} was not stored by booking-date range")
+    return [int(b) for b in bounds]
 
 
 def key_range_filter(df: DataFrame, key: str, lo: int, hi: int, boundaries: Sequence[int]) -> DataFrame:

@@ -66,10 +66,6 @@ class Scd2Changes:
                 .select(spec.key, *spec.carried, *spec.tracked, rules.alias("broken_rules")))
 
 
-def latest_start(dim: DataFrame, spec: Scd2Spec):
-    return dim.agg(F.max(spec.valid_from)).first()[0]
-
-
 def scd2_changes(dim: DataFrame, feed: DataFrame, spec: Scd2Spec, run_date: dt.date) -> Scd2Changes:
     """Classify one extract against ``dim`` and build the rows it closes and inserts."""
     top, top_sk, n_current = dim.agg(F.max(spec.valid_from), F.max(spec.sk),

@@ -6,7 +6,6 @@ from them) and returns a DataFrame; sinks return what they wrote, read back.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,9 +57,16 @@ def fact_sales_current(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).fact_sales_current()
 
 
+def _gold_bounds(wh: Warehouse) -> list[int]:
+    from hangar.operators.partitioning import stored_boundaries
+    wh.gold_fact()
+    return stored_boundaries(wh.store, "fact_ticket_sales")
+
+
 def daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Fare and tax per booking day of May 2024, reading only the two overlapping ranges."""
-    return measures.daily_sales(_wh(spark, root).gold_fact(), A.FACT_BOUNDARIES, 20240501, 20240531)
+    wh = _wh(spark, root)
+    return measures.daily_sales(wh.gold_fact(), _gold_bounds(wh), 20240501, 20240531)
 
 
 def fare_class_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +76,8 @@ def fare_class_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def partition_scan_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows held and matched per booking-date range for the May 2024 filter."""
-    return _scan_report(_wh(spark, root).gold_fact(), "booking_date_key", A.FACT_BOUNDARIES, 20240501, 20240531)
+    wh = _wh(spark, root)
+    return _scan_report(wh.gold_fact(), "booking_date_key", _gold_bounds(wh), 20240501, 20240531)
 
 
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,6 @@ only a local-mode session without one gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,7 +67,3 @@ def work_location(spark: SparkSession, name: str) -> str:
 
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
-
-
-def env_path(name: str) -> str | None:
-    return os.environ.get(name)

@@ -19,7 +19,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOG_SCHEMA = T.StructType([
@@ -90,12 +89,10 @@ class TableStore:
         return self.spark.read.parquet(*paths)
 
     def meta(self, name: str) -> dict:
+        """Metadata published with the table's current snapshot (for example its range boundaries)."""
         live = self._live_entries(name)
         return live[0].meta if live else {}
 
-    def entries_meta(self, name: str) -> list[dict]:
-        return [e.meta for e in self._live_entries(name)]
-
     def write(self, name: str, df: DataFrame, mode: str = "replace", partition_by: list[str] | None = None,
               meta: dict | None = None, prepare=None) -> str:
         """Write ``df`` to a new folder, then publish it. Returns the folder.

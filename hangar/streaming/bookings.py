@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from hangar.functions.dates import seconds_into_day
 from hangar.operators.contracts import contract_gate, delivery_status
 from hangar.specs import Contract
 from hangar.streaming.sinks import read_batches, write_batch

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hangar.plans.history import applied_extracts, apply_extract, extract_dates
 from hangar.sources.store import TableStore
