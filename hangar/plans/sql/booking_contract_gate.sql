@@ -17,6 +17,6 @@ WITH g AS (
     CASE WHEN fare_class IS NOT NULL AND fare_class NOT IN ('Economy', 'Premium Economy', 'Business', 'First') THEN 'fare_class:allowed' END,
     CASE WHEN booking_status IS NOT NULL AND booking_status NOT IN ('Confirmed', 'Cancelled', 'NoShow') THEN 'booking_status:allowed' END], lambda x: x IS NOT NULL)) AS broken_rules
   FROM bookings)
-SELECT booking_id, batch_date, landed_at, broken_rules,
+SELECT booking_id, batch_date, landed_at AT TIME ZONE 'UTC' AS landed_at, broken_rules,
        CASE WHEN len(broken_rules) = 0 THEN 'accepted' ELSE 'quarantined' END AS verdict
 FROM g

@@ -1,5 +1,5 @@
 -- orphan_bookings: reference result over the landed tables.
-SELECT booking_id, landed_at, reason FROM (
+SELECT booking_id, landed_at AT TIME ZONE 'UTC' AS landed_at, reason FROM (
   SELECT b.booking_id, b.landed_at,
          CASE WHEN p.passenger_id IS NULL THEN 'unknown_passenger'
               WHEN f.flight_id IS NULL THEN 'unknown_flight'
