@@ -47,37 +47,65 @@ def fare_class_sales(fact: DataFrame, fare_class: str = "Business", collation: s
             .agg(money_sum("fare_amount").alias("total_fare"), money_sum("tax_amount").alias("total_tax")))
 
 
-def additive_measures(fact: DataFrame, flights: DataFrame, passengers: DataFrame, airports: DataFrame,
-                      status: str | None = None) -> DataFrame:
-    """Fare, tax and miles by booking year, origin region and frequent-flyer tier.
+# Attributes a measure can be grouped by, and the lookup each needs.
+_DATE_ATTRS = {
+    "booking_year": lambda: (F.col("booking_date_key") / 10000).cast("int"),
+    "booking_month": lambda: ((F.col("booking_date_key") / 100).cast("int") % 100).cast("int"),
+    "booking_date_key": lambda: F.col("booking_date_key"),
+    "travel_date_key": lambda: F.col("travel_date_key"),
+}
+_FACT_ATTRS = ("fare_class", "booking_status")
+_FLIGHT_ATTRS = ("origin_airport_code", "dest_airport_code", "aircraft_code", "flight_number")
+_PASSENGER_ATTRS = ("frequent_flyer_tier", "home_airport_code", "passenger_id")
+_REGION_ATTRS = {"origin_region": "origin_airport_code", "dest_region": "dest_airport_code"}
+
 
-    Flights and passengers are joined on their surrogate keys; the origin code is
-    matched to airports with a left join, so unmatched codes form a null region
-    and the totals over all groups equal the fact's totals.
+def additive_measures(fact: DataFrame, flights: DataFrame, passengers: DataFrame, airports: DataFrame,
+                      status: str | None = None,
+                      by: Sequence[str] = ("booking_year", "origin_region", "frequent_flyer_tier")) -> DataFrame:
+    """Fare, tax and miles summed by any of the model's attributes (``by``).
+
+    Only the lookups the attributes need are joined: flights and passengers on
+    their surrogate keys, airports on the flight's codes with a left join, so an
+    unmatched code forms a null group and the totals over all groups always
+    equal the fact's totals. ``status`` keeps only rows with that exact status.
     """
+    by = list(by)
+    unknown = [c for c in by if c not in _DATE_ATTRS and c not in _FACT_ATTRS and c not in _FLIGHT_ATTRS
+               and c not in _PASSENGER_ATTRS and c not in _REGION_ATTRS]
+    if unknown:
+        raise ValueError(f"cannot group by {unknown}")
     f = fact if status is None else fact.where(F.col("booking_status") == F.lit(status))
-    f = f.select("booking_date_key", "flight_sk", "passenger_sk", "fare_amount", "tax_amount", "miles_earned")
-    f = lookup_join(f, flights.select("flight_sk", "origin_airport_code"), "flight_sk", "left")
-    f = lookup_join(f, passengers.select("passenger_sk", "frequent_flyer_tier"), "passenger_sk", "left")
-    regions = airports.select(F.col("airport_code").alias("origin_airport_code"),
-                              F.col("region").alias("origin_region"))
-    f = lookup_join(f, regions, "origin_airport_code", "left")
-    return (f.groupBy((F.col("booking_date_key") / 10000).cast("int").alias("booking_year"), "origin_region",
-                      "frequent_flyer_tier")
+    flight_cols = sorted({c for c in by if c in _FLIGHT_ATTRS} | {_REGION_ATTRS[c] for c in by if c in _REGION_ATTRS})
+    passenger_cols = [c for c in by if c in _PASSENGER_ATTRS]
+    f = f.select("booking_date_key", "travel_date_key", "flight_sk", "passenger_sk", *[c for c in by if c in _FACT_ATTRS],
+                 "fare_amount", "tax_amount", "miles_earned")
+    if flight_cols:
+        f = lookup_join(f, flights.select("flight_sk", *flight_cols), "flight_sk", "left")
+    if passenger_cols:
+        f = lookup_join(f, passengers.select("passenger_sk", *passenger_cols), "passenger_sk", "left")
+    for region, code in _REGION_ATTRS.items():
+        if region in by:
+            f = lookup_join(f, airports.select(F.col("airport_code").alias(code), F.col("region").alias(region)),
+                            code, "left")
+    keys = [_DATE_ATTRS[c]().alias(c) if c in _DATE_ATTRS else F.col(c) for c in by]
+    return (f.groupBy(*keys)
             .agg(money_sum("fare_amount").alias("total_fare"), money_sum("tax_amount").alias("total_tax"),
                  F.sum("miles_earned").cast("long").alias("total_miles")))
 
 
-def fare_per_passenger(fact: DataFrame, passengers: DataFrame) -> DataFrame:
-    """Total fare over distinct passengers per fare class, rounded half away from zero to cents.
+def fare_per_passenger(fact: DataFrame, passengers: DataFrame, by: Sequence[str] = ("fare_class",)) -> DataFrame:
+    """Total fare over distinct passengers per group of fact columns ``by``, rounded half away from zero to cents.
 
-    The distinct count is a two-step aggregation (class, passenger) then class,
-    both with map-side partial aggregation, so one busy passenger collapses early.
+    The ratio is not additive, so each group is computed from its own rows. The
+    distinct count is a two-step aggregation (group, passenger) then group, both
+    with map-side partial aggregation, so one busy passenger collapses early.
     """
-    f = lookup_join(fact.select("fare_class", "passenger_sk", "fare_amount"),
+    by = list(by)
+    f = lookup_join(fact.select(*by, "passenger_sk", "fare_amount"),
                     passengers.select("passenger_sk", "passenger_id"), "passenger_sk", "left")
-    per = f.groupBy("fare_class", "passenger_id").agg(F.sum("fare_amount").alias("_fare"))
-    agg = per.groupBy("fare_class").agg(
+    per = f.groupBy(*by, "passenger_id").agg(F.sum("fare_amount").alias("_fare"))
+    agg = per.groupBy(*by).agg(
         F.sum("_fare").cast("decimal(38,2)").alias("total_fare"),
         F.count("passenger_id").cast("long").alias("distinct_passengers"))
     # Exact integer arithmetic on cents: round half away from zero of cents / passengers.

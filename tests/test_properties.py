@@ -75,3 +75,20 @@ def test_additive_totals_hold_at_every_grouping(spark, sf001):
     years = rollup.where(F.col("booking_year").isNotNull() & F.col("booking_month").isNull()) \
         .agg(F.sum("total_fare")).first()[0]
     assert grand == years == fact_total
+
+
+def test_additive_measures_by_any_attributes_keep_the_totals(spark, sf001):
+    wh = Warehouse.open(spark, sf001)
+    fact = wh.gold_fact()
+    want = fact.agg(F.sum("fare_amount"), F.sum("tax_amount"), F.sum("miles_earned")).first()
+    for by in (["fare_class"], ["dest_region", "booking_month"], ["home_airport_code", "booking_status"],
+               ["origin_region", "dest_region", "aircraft_code"]):
+        out = measures.additive_measures(fact, wh.dim_flight(), wh.current_passengers(), wh.landed("airports"),
+                                         by=by)
+        got = out.agg(F.sum("total_fare"), F.sum("total_tax"), F.sum("total_miles")).first()
+        assert tuple(got) == tuple(want), by
+        assert out.columns[:len(by)] == by
+    confirmed = measures.additive_measures(fact, wh.dim_flight(), wh.current_passengers(), wh.landed("airports"),
+                                           status="Confirmed", by=["fare_class"])
+    assert confirmed.agg(F.sum("total_fare")).first()[0] == \
+        fact.where(F.col("booking_status") == "Confirmed").agg(F.sum("fare_amount")).first()[0]
