@@ -26,6 +26,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("mode", T.StringType()),
     T.StructField("meta", T.StringType()),
+    T.StructField("schema", T.StringType()),
 ])
 
 
@@ -39,6 +40,7 @@ class LogEntry:
     path: str
     mode: str
     meta: dict
+    schema: str | None = None   # the written schema as JSON; an empty snapshot has no file to infer it from
 
 
 class TableStore:
@@ -63,7 +65,7 @@ class TableStore:
                 _LOG_CACHE[path] = []
                 return []
             raise
-        entries = [LogEntry(r.version, r.path, r.mode, json.loads(r.meta or "{}")) for r in rows]
+        entries = [LogEntry(r.version, r.path, r.mode, json.loads(r.meta or "{}"), r.schema) for r in rows]
         entries = sorted(entries, key=lambda e: e.version)
         _LOG_CACHE[path] = entries
         return list(entries)
@@ -86,7 +88,9 @@ class TableStore:
         if not live:
             raise FileNotFoundError(f"table {name!r} has no published snapshot in {self.location}")
         paths = [e.path for e in live]
-        return self.spark.read.parquet(*paths)
+        latest = live[-1].schema
+        reader = self.spark.read.schema(T.StructType.fromJson(json.loads(latest))) if latest else self.spark.read
+        return reader.parquet(*paths)
 
     def meta(self, name: str) -> dict:
         """Metadata published with the table's current snapshot (for example its range boundaries)."""
@@ -111,11 +115,15 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._publish(name, LogEntry(version, path, mode, meta or {}))
+        # Partition columns come last when read back; record the schema in that order.
+        cols = [f for f in out.schema.fields if f.name not in (partition_by or [])] + \
+            [f for f in out.schema.fields if f.name in (partition_by or [])]
+        schema = T.StructType(cols).json()
+        self._publish(name, LogEntry(version, path, mode, meta or {}, schema))
         return path
 
     def _publish(self, name: str, entry: LogEntry) -> None:
-        row = [(entry.version, entry.path, entry.mode, json.dumps(entry.meta, sort_keys=True))]
+        row = [(entry.version, entry.path, entry.mode, json.dumps(entry.meta, sort_keys=True), entry.schema)]
         path = f"{self._table_dir(name)}/_log"
         before = self.log(name)
         (self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1)
