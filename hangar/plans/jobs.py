@@ -6,7 +6,6 @@ from them) and returns a DataFrame; sinks return what they wrote, read back.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
