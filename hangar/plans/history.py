@@ -50,17 +50,26 @@ def apply_extract(store: TableStore, name: str, updates: DataFrame, feed_date: d
 
 
 def applied_extracts(store: TableStore, name: str) -> list[dict]:
-    return [e.meta for e in store.log(name) if e.meta.get("kind") == "extract"]
+    """Records of applied extracts, in the order they were published."""
+    out = []
+    for e in store.log(name):
+        if e.meta.get("kind") == "extract":
+            out.append(e.meta)
+        elif e.meta.get("kind") == "extracts":
+            out.extend(e.meta["extracts"])
+    return out
 
 
 def build_history(store: TableStore, name: str, members: DataFrame, updates: DataFrame, spec: Scd2Spec,
-                  initial_run: dt.date, date_col: str = "feed_date") -> DataFrame:
+                  initial_run: dt.date, date_col: str = "feed_date", snapshot_each: bool = True) -> DataFrame:
     """Seed, then apply every extract not yet applied, in feed-date order.
 
     The pending extracts are classified and keyed in one pass (``scd2_apply_many``),
     then the state after each extract is published as its own snapshot, oldest
     first, each with its record. A build stopped between two publications resumes
     from the last one. Extracts dated before the latest version start are refused.
+    With ``snapshot_each=False`` a catch-up over many extracts writes the
+    dimension once, publishing the final state with the records of all of them.
     """
     seed_history(store, name, members, spec, initial_run)
     done = {m["feed_date"] for m in applied_extracts(store, name)}
@@ -71,15 +80,21 @@ def build_history(store: TableStore, name: str, members: DataFrame, updates: Dat
     top = base.agg(F.max(spec.valid_from)).first()[0]
     pending = [d for d in pending if top is None or d >= top]
     batch = scd2_apply_many(base, updates.where(F.col(date_col).isin(pending)), spec, date_col)
+    if not snapshot_each:
+        records = [_record(d, batch.counts) for d in batch.dates]
+        store.write(name, batch.dim, meta={"kind": "extracts", "extracts": records})
+        return store.read(name)
     final = batch.dim.checkpoint(eager=True)
     for d in batch.dates:
-        counts = batch.counts.get(d, {k: 0 for k in KINDS})
-        record = {"kind": "extract", "feed_date": d.isoformat(), "counts": counts,
-                  "feed_rows": sum(counts.values())}
-        store.write(name, as_of_extract(final, spec, d), meta=record)
+        store.write(name, as_of_extract(final, spec, d), meta=_record(d, batch.counts))
     return store.read(name)
 
 
+def _record(d: dt.date, counts_by_date: dict) -> dict:
+    counts = counts_by_date.get(d, {k: 0 for k in KINDS})
+    return {"kind": "extract", "feed_date": d.isoformat(), "counts": counts, "feed_rows": sum(counts.values())}
+
+
 def change_summary(store: TableStore, name: str) -> DataFrame:
     """Per applied extract: feed rows and how many were new members, changes, no-ops, quarantined."""
     rows, seen = [], set()

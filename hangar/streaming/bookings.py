@@ -11,7 +11,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hangar.operators.contracts import contract_gate, delivery_status
 from hangar.specs import Contract
-from hangar.streaming.sinks import read_batches, write_batch
+from hangar.streaming.sinks import prefer_rocksdb_state, read_batches, write_batch
 
 # ---- daily sales with amendments -----------------------------------------
 _DELTA_SCHEMA = "booking_date date, d_rows long, d_fare_cents long, d_tax_cents long"
@@ -56,6 +56,7 @@ def stream_daily_sales(source: DataFrame, location: str, checkpoint: str, late_d
     contribution and the new one, appended to ``deltas``. Totals are the sums of
     the deltas per booking day (``daily_sales_totals``). Returns the two queries.
     """
+    prefer_rocksdb_state(source.sparkSession)
     is_late = F.col("batch_date") > F.date_add(F.col("booking_date"), late_days)
     late = (source.where(is_late).writeStream.format("parquet")
             .option("checkpointLocation", f"{checkpoint}/late")
@@ -178,6 +179,7 @@ def stream_ingest(source: DataFrame, location: str, checkpoint: str, contract: C
     the watermark on ``landed_at``. Both outputs are written per batch id, so a
     replayed micro-batch replaces its own rows and every row lands exactly once.
     """
+    prefer_rocksdb_state(source.sparkSession)
     deduped = (source.withWatermark("landed_at", watermark)
                .dropDuplicatesWithinWatermark(["booking_id", "landed_at"]))
     cols = source.columns

@@ -20,3 +20,19 @@ def read_batches(spark, path: str, schema_ddl: str | None = None) -> DataFrame:
         if schema_ddl and ("PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc)):
             return spark.createDataFrame([], schema_ddl + ", batch_id bigint")
         raise
+
+
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark) -> None:
+    """Keep large streaming state in RocksDB (off the JVM heap) unless the session chose a provider.
+
+    Applies to queries started afterwards with a new checkpoint; an existing
+    checkpoint keeps the provider it was written with.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    if current in (None, "", default):
+        spark.conf.set(key, ROCKSDB_STATE)

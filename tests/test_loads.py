@@ -80,3 +80,15 @@ def test_history_resumes_after_a_stop(spark, sf001):
     resumed = build_history(store, "h", wh.landed("passengers"), updates, A.PASSENGER_SCD, A.INITIAL_PASSENGER_RUN)
     extra, missing = diff(resumed.collect(), wh.passenger_history().collect())
     assert not extra and not missing
+
+
+def test_history_catch_up_in_one_write_equals_snapshot_per_extract(spark, sf001):
+    wh = Warehouse.open(spark, sf001)
+    store = TableStore(spark, work_location(spark, "history-once"))
+    once = build_history(store, "h", wh.landed("passengers"), wh.landed("passenger_updates"), A.PASSENGER_SCD,
+                         A.INITIAL_PASSENGER_RUN, snapshot_each=False)
+    extra, missing = diff(once.collect(), wh.passenger_history().collect())
+    assert not extra and not missing
+    from hangar.plans.history import applied_extracts
+    assert [m["feed_date"] for m in applied_extracts(store, "h")] == \
+        [d.isoformat() for d in extract_dates(wh.landed("passenger_updates"))]
