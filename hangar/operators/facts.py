@@ -74,7 +74,8 @@ def load_fact(feed: DataFrame, lookups: Sequence[DataFrame], spec: FactSpec, sta
     """
     resolved = resolve(feed, lookups, spec)
     order = [F.col("reason").isNotNull(), *[F.col(c) for c in (*order_prefix, *spec.order_by)]]
-    keyed = assign_keys(resolved, order, spec.id_col, start=start, dtype="long")
+    # The lookups are many-to-one left joins: the feed's row count sizes the partitions.
+    keyed = assign_keys(resolved, order, spec.id_col, start=start, dtype="long", rows=feed.count())
     fact = keyed.where(F.col("reason").isNull()).select(*spec.columns, *extra)
     refused = keyed.where(F.col("reason").isNotNull()).select(*spec.order_by, "reason", *extra)
     return fact, refused

@@ -24,15 +24,23 @@ from pyspark.sql import types as T
 from hangar.runtime import checkpoint_dir
 
 _SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
-ROWS_PER_PARTITION = 1_000_000
+MIN_ROWS_PER_PARTITION = 100_000
+MAX_ROWS_PER_PARTITION = 10_000_000
 
 
 def partitions_for(spark, rows: int | None) -> int:
-    """Partitions for ``rows`` rows: about a million rows each, at most the shuffle setting."""
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Partitions for ``rows`` rows.
+
+    Small inputs get one partition per 100,000 rows up to the shuffle setting
+    (a single partition needs no range sampling); large inputs get at least one
+    partition per 10 million rows even beyond the shuffle setting, so no task
+    sorts more than that.
+    """
+    setting = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if rows is None:
-        return most
-    return max(1, min(most, -(-rows // ROWS_PER_PARTITION)))
+        return setting
+    spread = min(setting, -(-rows // MIN_ROWS_PER_PARTITION))
+    return max(1, spread, -(-rows // MAX_ROWS_PER_PARTITION))
 
 
 def _col(c) -> Column:

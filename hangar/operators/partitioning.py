@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hangar.functions.ranges import range_bounds, range_id, ranges_overlapping
+from hangar.operators.keys import partitions_for
 from hangar.sources.store import TableStore
 
 
@@ -22,7 +23,8 @@ def with_range(df: DataFrame, key: str, boundaries: Sequence[int], name: str = "
     return df.withColumn(name, range_id(key, list(boundaries)))
 
 
-def range_layout(key: str, order: Sequence[str], range_col: str = "range_id", num_partitions: int | None = None):
+def range_layout(key: str, order: Sequence[str], range_col: str = "range_id", num_partitions: int | None = None,
+                 rows: int | None = None):
     """A ``prepare`` step for ``TableStore.write``: range-partition and sort for pruning-friendly files.
 
     Rows are range partitioned on (key, *order), not on ``range_id`` alone: that
@@ -31,7 +33,7 @@ def range_layout(key: str, order: Sequence[str], range_col: str = "range_id", nu
     also the order the partitioned writer needs, so it adds no sort of its own.
     """
     def prepare(df: DataFrame) -> DataFrame:
-        n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n = num_partitions or partitions_for(df.sparkSession, rows)
         return (df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
                 .sortWithinPartitions(range_col, key, *order))
     return prepare
@@ -43,7 +45,7 @@ def write_partitioned_fact(store: TableStore, name: str, fact: DataFrame, key: s
     ranged = with_range(fact, key, boundaries)
     meta = {"boundaries": list(boundaries), "range_key": key, "partition_by": "range_id"}
     return store.write(name, ranged, mode=mode, partition_by=["range_id"], meta=meta,
-                       prepare=range_layout(key, order))
+                       prepare=range_layout(key, order, rows=fact.count()))
 
 
 def stored_boundaries(store: TableStore, name: str) -> list[int]:

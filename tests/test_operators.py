@@ -253,3 +253,11 @@ def test_heavy_hitter_routes_on_tables(spark, sf001):
            for r in jobs.approx_route_heavy_hitters(spark, sf001).collect()}
     assert set(got) >= set(exact[exact >= 0.01 * n].index)
     assert all(exact[k] >= 0.005 * n and abs(exact[k] - v) <= 0.001 * n for k, v in got.items())
+
+
+def test_partition_sizing_follows_the_row_count(spark):
+    setting = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert keys.partitions_for(spark, 0) == 1
+    assert keys.partitions_for(spark, 50_000) == 1
+    assert keys.partitions_for(spark, 10**9) == max(setting, 100)
+    assert keys.partitions_for(spark, 4 * 10**12) == 400_000
