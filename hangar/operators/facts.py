@@ -65,7 +65,8 @@ def resolve(feed: DataFrame, lookups: Sequence[DataFrame], spec: FactSpec) -> Da
 
 
 def load_fact(feed: DataFrame, lookups: Sequence[DataFrame], spec: FactSpec, start: int = 1,
-              extra: Sequence[str] = (), order_prefix: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+              extra: Sequence[str] = (), order_prefix: Sequence[str] = (),
+              rows: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(fact rows, refused rows) from one resolution pass.
 
     Accepted rows are numbered ``start, start + 1, ...`` in ``order_prefix`` then
@@ -75,7 +76,8 @@ def load_fact(feed: DataFrame, lookups: Sequence[DataFrame], spec: FactSpec, sta
     resolved = resolve(feed, lookups, spec)
     order = [F.col("reason").isNotNull(), *[F.col(c) for c in (*order_prefix, *spec.order_by)]]
     # The lookups are many-to-one left joins: the feed's row count sizes the partitions.
-    keyed = assign_keys(resolved, order, spec.id_col, start=start, dtype="long", rows=feed.count())
+    keyed = assign_keys(resolved, order, spec.id_col, start=start, dtype="long",
+                        rows=feed.count() if rows is None else rows)
     fact = keyed.where(F.col("reason").isNull()).select(*spec.columns, *extra)
     refused = keyed.where(F.col("reason").isNotNull()).select(*spec.order_by, "reason", *extra)
     return fact, refused

@@ -24,14 +24,14 @@ from pyspark.sql import types as T
 from hangar.runtime import checkpoint_dir
 
 _SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
-MIN_ROWS_PER_PARTITION = 100_000
+MIN_ROWS_PER_PARTITION = 50_000
 MAX_ROWS_PER_PARTITION = 10_000_000
 
 
 def partitions_for(spark, rows: int | None) -> int:
     """Partitions for ``rows`` rows.
 
-    Small inputs get one partition per 100,000 rows up to the shuffle setting
+    Small inputs get one partition per 50,000 rows up to the shuffle setting
     (a single partition needs no range sampling); large inputs get at least one
     partition per 10 million rows even beyond the shuffle setting, so no task
     sorts more than that.

@@ -115,13 +115,14 @@ class Warehouse:
     def _fact(self, name: str, passenger_lookup: DataFrame, spec=A.TICKET_SALES, feed: DataFrame | None = None,
               partitioned: bool = False) -> DataFrame:
         if not self.store.exists(name):
-            fact, refused = load_fact(feed if feed is not None else self.bookings(),
-                                      [passenger_lookup, self.dim_flight()], spec)
+            source = feed if feed is not None else self.bookings()
+            rows = source.count()  # sizes the keyed and the range-partitioned passes
+            fact, refused = load_fact(source, [passenger_lookup, self.dim_flight()], spec, rows=rows)
             # The refused rows are published first: a published fact always has its quarantine.
             self.store.write(f"{name}_refused", refused)
             if partitioned:
                 write_partitioned_fact(self.store, name, fact, "booking_date_key", ["fact_ticket_sales_id"],
-                                       A.FACT_BOUNDARIES)
+                                       A.FACT_BOUNDARIES, rows=rows)
             else:
                 self.store.write(name, fact)
         return self.store.read(name)
@@ -140,10 +141,12 @@ class Warehouse:
 
     def rebuild_gold(self) -> DataFrame:
         """Reload the gold fact and publish it as a new snapshot replacing the previous one."""
-        fact, refused = load_fact(self.bookings(), [self.current_passengers(), self.dim_flight()], A.TICKET_SALES)
+        rows = self.bookings().count()
+        fact, refused = load_fact(self.bookings(), [self.current_passengers(), self.dim_flight()], A.TICKET_SALES,
+                                  rows=rows)
         self.store.write("fact_ticket_sales_refused", refused)
         write_partitioned_fact(self.store, "fact_ticket_sales", fact, "booking_date_key", ["fact_ticket_sales_id"],
-                               A.FACT_BOUNDARIES, mode="replace")
+                               A.FACT_BOUNDARIES, mode="replace", rows=rows)
         return self.store.read("fact_ticket_sales")
 
     def fact_sales_current(self) -> DataFrame:

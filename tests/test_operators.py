@@ -259,5 +259,6 @@ def test_partition_sizing_follows_the_row_count(spark):
     setting = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert keys.partitions_for(spark, 0) == 1
     assert keys.partitions_for(spark, 50_000) == 1
+    assert keys.partitions_for(spark, 120_000) == min(setting, 3)
     assert keys.partitions_for(spark, 10**9) == max(setting, 100)
     assert keys.partitions_for(spark, 4 * 10**12) == 400_000
