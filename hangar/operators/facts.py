@@ -97,32 +97,31 @@ def latest_rows(df: DataFrame, key: str, order: str) -> DataFrame:
 
 
 def asof_keys(history: DataFrame, key: str, sk: str, valid_from: str, valid_to: str,
-              boundaries: Sequence) -> DataFrame:
-    """Expand versions to (key, epoch, sk) for an equi-join as-of lookup.
-
-    ``boundaries`` are the distinct version start dates (one per applied
-    extract, a small list). Epoch ``e`` of a date is the number of boundaries at
-    or before it. Each version covers the epochs of its [from, to) interval; a
-    member's first version also covers every earlier epoch, so a date before the
-    first version binds to it. Versions of one member tile the time line, so the
-    expansion has at most one row per member and epoch.
+              boundaries: Sequence) -> tuple[DataFrame, DataFrame]:
+    """Versions as (key, epoch, sk) for an equi-join as-of lookup, and the keys with several versions.
+
+    ``boundaries`` are the distinct version start and end dates (one per applied
+    extract, a short list). Epoch ``e`` of a date is the number of boundaries at
+    or before it. A member with one version gets a single row at epoch 0 and its
+    bookings look it up at epoch 0. A member with several versions gets one row per
+    epoch its [from, to) interval covers, its first version also covering every
+    earlier epoch, so a date before the first version binds to it; versions of a
+    member tile the time line, so that is at most one row per epoch.
     """
     bs = sorted(boundaries)
-
-    def epoch(c: Column) -> Column:
-        e = F.lit(0)
-        for b in bs:
-            e = e + (c >= F.lit(b)).cast("int")
-        return e
-
-    first = F.row_number().over(Window.partitionBy(key).orderBy(F.col(valid_from), F.col(sk))) == 1
+    by_member = Window.partitionBy(key)
+    first = F.row_number().over(by_member.orderBy(F.col(valid_from), F.col(sk))) == 1
     spans = history.select(
         key, sk,
-        F.when(first, F.lit(0)).otherwise(epoch(F.col(valid_from))).alias("_lo"),
-        F.when(F.col(valid_to).isNull(), F.lit(len(bs) + 1)).otherwise(epoch(F.col(valid_to))).alias("_hi"),
+        F.count(F.lit(1)).over(by_member).alias("_versions"),
+        F.when(first, F.lit(0)).otherwise(epoch_of(valid_from, bs)).alias("_lo"),
+        F.when(F.col(valid_to).isNull(), F.lit(len(bs) + 1)).otherwise(epoch_of(valid_to, bs)).alias("_hi"),
     )
-    return (spans.where(F.col("_hi") > F.col("_lo"))
-            .select(key, sk, F.explode(F.sequence(F.col("_lo"), F.col("_hi") - 1)).alias("_epoch")))
+    single = spans.where(F.col("_versions") == 1).select(key, sk, F.lit(0).alias("_epoch"))
+    several = (spans.where((F.col("_versions") > 1) & (F.col("_hi") > F.col("_lo")))
+               .select(key, sk, F.explode(F.sequence(F.col("_lo"), F.col("_hi") - 1)).alias("_epoch")))
+    multi = spans.where(F.col("_versions") > 1).select(key).distinct()
+    return single.unionByName(several), multi
 
 
 def epoch_of(c, boundaries: Sequence) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hangar.operators import dimensions as dims
 from hangar.operators import hierarchy, scd
 from hangar.operators.facts import asof_keys, epoch_of, load_fact
+from hangar.operators.joins import lookup_join
 from hangar.operators.partitioning import write_partitioned_fact
 from hangar.plans import airline as A
 from hangar.plans.history import build_history
@@ -158,7 +159,12 @@ class Warehouse:
             hist = self.passenger_history()
             bounds = [r[0] for r in hist.select(F.explode(F.array("effective_from", "effective_to")).alias("d"))
                       .where(F.col("d").isNotNull()).distinct().collect()]
-            versions = asof_keys(hist, "passenger_id", "passenger_sk", "effective_from", "effective_to", bounds)
-            feed = self.bookings().withColumn("_epoch", epoch_of("booking_date", bounds))
+            versions, multi = asof_keys(hist, "passenger_id", "passenger_sk", "effective_from", "effective_to",
+                                        bounds)
+            versions = versions.checkpoint(eager=True)
+            # Only bookings of passengers with several versions need their booking-date epoch.
+            feed = lookup_join(self.bookings(), multi.withColumn("_multi", F.lit(True)), "passenger_id", "left")
+            feed = feed.withColumn("_epoch", F.when(F.col("_multi"), epoch_of("booking_date", bounds))
+                                   .otherwise(F.lit(0))).drop("_multi")
             return self._fact("fact_sales_as_of", versions, A.TICKET_SALES_AS_OF, feed)
         return self.store.read("fact_sales_as_of")
