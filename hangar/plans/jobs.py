@@ -9,10 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangar.operators import checks, measures
+from hangar.functions.dates import date_key, key_to_date
+from hangar.functions.ranges import range_id
+from hangar.operators import (checks, contracts, dimensions, facts, forecast, hierarchy, keys, learning, measures, scd,
+                              sketches)
+from hangar.operators.joins import lookup_join
 from hangar.operators.partitioning import partition_scan_report as _scan_report
+from hangar.operators.partitioning import stored_boundaries, write_partitioned_fact
 from hangar.plans import airline as A
+from hangar.plans import history, loads, medallion
 from hangar.plans.warehouse import Warehouse
+from hangar.runtime import work_location
+from hangar.sources import bronze, text_feed
+from hangar.sources.store import TableStore
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -57,7 +66,6 @@ def fact_sales_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _gold_bounds(wh: Warehouse) -> list[int]:
-    from hangar.operators.partitioning import stored_boundaries
     wh.gold_fact()
     return stored_boundaries(wh.store, "fact_ticket_sales")
 
@@ -99,27 +107,22 @@ def bronze_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def append_table(spark: SparkSession, root: str) -> DataFrame:
     """Daily booking batches appended to a fresh typed table; a batch with one bad row is refused whole."""
-    from hangar.operators.contracts import broken_rules
-    from hangar.plans.loads import append_batches
-    from hangar.sources.store import TableStore
-    from hangar.runtime import work_location
 
     store = TableStore(spark, work_location(spark, "append"))
     bookings = _wh(spark, root).bookings()
-    bad = F.size(broken_rules(A.BOOKINGS_CONTRACT, allowed=False)) > 0
-    return append_batches(store, "bronze_bookings", bookings, "batch_date", bad)
+    bad = F.size(contracts.broken_rules(A.BOOKINGS_CONTRACT, allowed=False)) > 0
+    return loads.append_batches(store, "bronze_bookings", bookings, "batch_date", bad)
 
 
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys for passengers (load 1), then for new ids of the change feed (load 2), continuing the sequence."""
-    from hangar.operators.keys import assign_keys
     wh = _wh(spark, root)
     first = wh.landed("passengers").select("passenger_id").where(F.col("passenger_id").isNotNull()).distinct()
-    keyed1 = assign_keys(first, ["passenger_id"], "sk").withColumn("load", F.lit(1))
+    keyed1 = keys.assign_keys(first, ["passenger_id"], "sk").withColumn("load", F.lit(1))
     n = keyed1.agg(F.max("sk")).first()[0] or 0
     second = (wh.landed("passenger_updates").select("passenger_id").where(F.col("passenger_id").isNotNull())
               .distinct().join(first, "passenger_id", "left_anti"))
-    keyed2 = assign_keys(second, ["passenger_id"], "sk", start=n + 1).withColumn("load", F.lit(2))
+    keyed2 = keys.assign_keys(second, ["passenger_id"], "sk", start=n + 1).withColumn("load", F.lit(2))
     return keyed1.unionByName(keyed2).select("passenger_id", F.col("sk").cast("int"), F.col("load").cast("int"))
 
 
@@ -141,14 +144,12 @@ def dim_airport_snowflake(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_geography(spark: SparkSession, root: str) -> DataFrame:
     """Snowflaked airports resolved back to flat rows."""
-    from hangar.operators.hierarchy import resolve_geography as resolve
     wh = _wh(spark, root)
-    return resolve(wh.dim_airport_snowflake(), wh.dim_city(), wh.dim_country())
+    return hierarchy.resolve_geography(wh.dim_airport_snowflake(), wh.dim_city(), wh.dim_country())
 
 
 def snowflake_geography_build(spark: SparkSession, root: str) -> DataFrame:
     """Build the three geography levels, check their references, resolve every airport."""
-    from hangar.operators.hierarchy import resolve_geography as resolve
     wh = _wh(spark, root)
     country, city, airport = wh.dim_country(), wh.dim_city(), wh.dim_airport_snowflake()
     for child, col, parent, what in ((city, "country_sk", country, "dim_city.country_sk"),
@@ -156,7 +157,7 @@ def snowflake_geography_build(spark: SparkSession, root: str) -> DataFrame:
         bad = checks.check_foreign_keys(child, col, parent, col, what).limit(1).collect()
         if bad:
             raise checks.ConstraintViolation(f"{what} has no parent: {bad[0].asDict()}")
-    return resolve(airport, city, country)
+    return hierarchy.resolve_geography(airport, city, country)
 
 
 # ---- Type 2 passenger history -------------------------------------------
@@ -187,9 +188,8 @@ def scd2_apply(spark: SparkSession, root: str) -> DataFrame:
 
 def scd2_history(spark: SparkSession, root: str) -> DataFrame:
     """Every version of each passenger named in the first extract, in history order."""
-    from hangar.operators.scd import scd2_history as history
     wh = _wh(spark, root)
-    return history(wh.scd2_after_first(), wh.first_extract(), A.PASSENGER_SCD)
+    return scd.scd2_history(wh.scd2_after_first(), wh.first_extract(), A.PASSENGER_SCD)
 
 
 def passenger_history_build(spark: SparkSession, root: str) -> DataFrame:
@@ -199,10 +199,9 @@ def passenger_history_build(spark: SparkSession, root: str) -> DataFrame:
 
 def scd2_change_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per extract: new members, changes, no-ops and quarantined rows."""
-    from hangar.plans.history import change_summary
     wh = _wh(spark, root)
     wh.passenger_history()
-    return change_summary(wh.store, "dim_passenger_scd")
+    return history.change_summary(wh.store, "dim_passenger_scd")
 
 
 def check_scd2(spark: SparkSession, root: str) -> DataFrame:
@@ -212,15 +211,13 @@ def check_scd2(spark: SparkSession, root: str) -> DataFrame:
 
 def passenger_state_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Every passenger's version valid on 2024-07-15."""
-    from hangar.operators.scd import state_as_of
-    return state_as_of(_wh(spark, root).passenger_history(), A.PASSENGER_SCD, A.STATE_AS_OF).select(
+    return scd.state_as_of(_wh(spark, root).passenger_history(), A.PASSENGER_SCD, A.STATE_AS_OF).select(
         "passenger_id", "passenger_sk", "passenger_name", "home_airport_code", "frequent_flyer_tier")
 
 
 def tier_migration(spark: SparkSession, root: str) -> DataFrame:
     """Tier transitions between consecutive versions, counted per change date."""
-    from hangar.operators.scd import version_transitions
-    t = version_transitions(_wh(spark, root).passenger_history(), A.PASSENGER_SCD, "frequent_flyer_tier")
+    t = scd.version_transitions(_wh(spark, root).passenger_history(), A.PASSENGER_SCD, "frequent_flyer_tier")
     return (t.groupBy("change_date", F.col("from_frequent_flyer_tier").alias("from_tier"),
                       F.col("to_frequent_flyer_tier").alias("to_tier"))
             .agg(F.count(F.lit(1)).alias("passengers")))
@@ -228,15 +225,12 @@ def tier_migration(spark: SparkSession, root: str) -> DataFrame:
 
 def passenger_feed_restart(spark: SparkSession, root: str) -> DataFrame:
     """Replay the last extract, then every extract, on a built history: nothing changes."""
-    from hangar.plans.history import apply_extract, extract_dates
-    from hangar.plans.warehouse import Warehouse
-    from hangar.runtime import work_location
     wh = Warehouse(spark, root, work_location(spark, "restart"))
     wh.passenger_history()
     updates = wh.landed("passenger_updates")
-    dates = extract_dates(updates)
+    dates = history.extract_dates(updates)
     for d in dates[-1:] + dates:
-        apply_extract(wh.store, "dim_passenger_scd", updates, d, A.PASSENGER_SCD)
+        history.apply_extract(wh.store, "dim_passenger_scd", updates, d, A.PASSENGER_SCD)
     return wh.store.read("dim_passenger_scd")
 
 
@@ -250,9 +244,9 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Declared keys of the landed tables held by more than one row."""
     wh = _wh(spark, root)
     out = None
-    for table, keys in A.LANDED_KEYS:
+    for table, key_cols in A.LANDED_KEYS:
         df = wh.bookings() if table == "bookings" else wh.landed(table)
-        part = checks.check_unique(df, keys, table)
+        part = checks.check_unique(df, key_cols, table)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -293,7 +287,6 @@ def reconcile_totals(spark: SparkSession, root: str) -> DataFrame:
     src = wh.bookings().groupBy("booking_date").agg(
         F.count(F.lit(1)).alias("source_rows"),
         F.coalesce(F.sum("fare_amount"), F.lit(0)).cast("decimal(38,2)").alias("source_fare"))
-    from hangar.functions.dates import key_to_date
     fact = wh.fact_sales().groupBy(key_to_date("booking_date_key").alias("booking_date")).agg(
         F.count(F.lit(1)).alias("fact_rows"), F.sum("fare_amount").cast("decimal(38,2)").alias("fact_fare"))
     j = src.join(fact, "booking_date", "left")
@@ -331,43 +324,34 @@ def star_schema_load(spark: SparkSession, root: str) -> DataFrame:
 # ---- contract -----------------------------------------------------------
 def contract_schema(spark: SparkSession, root: str) -> DataFrame:
     """Required and length rules broken by each delivered booking, with the owner."""
-    from hangar.operators.contracts import contract_schema as rules
-    return rules(_wh(spark, root).bookings(), A.BOOKINGS_CONTRACT)
+    return contracts.contract_schema(_wh(spark, root).bookings(), A.BOOKINGS_CONTRACT)
 
 
 def contract_allowed_values(spark: SparkSession, root: str) -> DataFrame:
     """Fare-class and status values outside the allowed lists."""
-    from hangar.operators.contracts import contract_allowed_values as outside
-    return outside(_wh(spark, root).bookings(), A.BOOKINGS_CONTRACT)
+    return contracts.contract_allowed_values(_wh(spark, root).bookings(), A.BOOKINGS_CONTRACT)
 
 
 def contract_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Each delivery day graded against the 03:00 promise and the 06:00 limit."""
-    from hangar.operators.contracts import contract_freshness as fresh
-    return fresh(_wh(spark, root).bookings(), A.BOOKINGS_CONTRACT)
+    return contracts.contract_freshness(_wh(spark, root).bookings(), A.BOOKINGS_CONTRACT)
 
 
 def contract_evolution(spark: SparkSession, root: str) -> DataFrame:
     """Version 1 and version 2 bookings combined after a schema compatibility check."""
-    from hangar.operators.contracts import contract_evolution as evolve
-    from hangar.sources.bronze import bronze_scan as scan
-    old = scan(spark, root, "bookings", A.BOOKINGS_SCHEMA)
-    new = scan(spark, root, "bookings_v2", A.BOOKINGS_V2_SCHEMA)
-    return evolve(old, new, 1, 2)
+    old = bronze.bronze_scan(spark, root, "bookings", A.BOOKINGS_SCHEMA)
+    new = bronze.bronze_scan(spark, root, "bookings_v2", A.BOOKINGS_V2_SCHEMA)
+    return contracts.contract_evolution(old, new, 1, 2)
 
 
 def contract_daily_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per delivery day: rows, rows the contract quarantines, and their share."""
-    from hangar.operators.contracts import daily_scorecard
-    return daily_scorecard(_wh(spark, root).bookings(), A.BOOKINGS_CONTRACT)
+    return contracts.daily_scorecard(_wh(spark, root).bookings(), A.BOOKINGS_CONTRACT)
 
 
 def booking_contract_gate(spark: SparkSession, root: str) -> DataFrame:
     """Route every delivered booking to accepted or quarantined; both sides are written."""
-    from hangar.operators.contracts import contract_gate
-    from hangar.sources.store import TableStore
-    from hangar.runtime import work_location
-    gated = contract_gate(_wh(spark, root).bookings(), A.BOOKINGS_CONTRACT).checkpoint(eager=True)
+    gated = contracts.contract_gate(_wh(spark, root).bookings(), A.BOOKINGS_CONTRACT).checkpoint(eager=True)
     store = TableStore(spark, work_location(spark, "gate"))
     store.write("bronze_bookings", gated.where(F.col("verdict") == "accepted").drop("broken_rules", "verdict"))
     store.write("bookings_quarantine", gated.where(F.col("verdict") == "quarantined").drop("verdict")
@@ -377,30 +361,23 @@ def booking_contract_gate(spark: SparkSession, root: str) -> DataFrame:
 
 def booking_file_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Type the agency CSV lines, skip resent files, append valid lines, quarantine the rest."""
-    from hangar.plans.loads import ingest_files
-    from hangar.sources.store import TableStore
-    from hangar.sources.text_feed import skip_resends, type_lines
-    from hangar.runtime import work_location
-    lines = skip_resends(_wh(spark, root).landed("booking_text"))
-    typed = type_lines(lines, A.BOOKING_TEXT_FIELDS)
+    lines = text_feed.skip_resends(_wh(spark, root).landed("booking_text"))
+    typed = text_feed.type_lines(lines, A.BOOKING_TEXT_FIELDS)
     store = TableStore(spark, work_location(spark, "ingest"))
-    valid, _quarantined = ingest_files(store, "booking_text_lines", typed)
+    valid, _quarantined = loads.ingest_files(store, "booking_text_lines", typed)
     return valid
 
 
 # ---- gold layouts and loads --------------------------------------------
 def range_partition(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct booking-date key with its monthly range."""
-    from hangar.functions.dates import date_key
-    from hangar.functions.ranges import range_id
-    keys = _wh(spark, root).bookings().select(date_key("booking_date").alias("booking_date_key")).distinct()
-    return keys.where(F.col("booking_date_key").isNotNull()).withColumn(
+    date_keys = _wh(spark, root).bookings().select(date_key("booking_date").alias("booking_date_key")).distinct()
+    return date_keys.where(F.col("booking_date_key").isNotNull()).withColumn(
         "range_id", range_id("booking_date_key", A.FACT_BOUNDARIES))
 
 
 def partitioned_fact(spark: SparkSession, root: str) -> DataFrame:
     """The first-form fact stored one folder per booking-date range, read back."""
-    from hangar.operators.partitioning import write_partitioned_fact
     wh = _wh(spark, root)
     if not wh.store.exists("fact_sales_partitioned"):
         write_partitioned_fact(wh.store, "fact_sales_partitioned", wh.fact_sales(), "booking_date_key",
@@ -416,24 +393,19 @@ def partitioned_fact_rebuild(spark: SparkSession, root: str) -> DataFrame:
 
 def booking_latest_state(spark: SparkSession, root: str) -> DataFrame:
     """Each booking's latest delivered row."""
-    from hangar.operators.facts import latest_rows
-    return latest_rows(_wh(spark, root).bookings(), "booking_id", "landed_at")
+    return facts.latest_rows(_wh(spark, root).bookings(), "booking_id", "landed_at")
 
 
 def incremental_fact_append(spark: SparkSession, root: str) -> DataFrame:
     """Append bookings to a gold fact batch by batch, continuing ids; rerunnable."""
-    from hangar.operators.dimensions import add_new_dates
-    from hangar.plans.loads import incremental_fact_append as append
-    from hangar.plans.warehouse import Warehouse
-    from hangar.runtime import work_location
     wh = _wh(spark, root)
     target = Warehouse(spark, root, work_location(spark, "incremental"))
     feed = wh.bookings()
     lookups = [wh.current_passengers().select("passenger_id", "passenger_sk"), wh.dim_flight()]
-    append(target.store, "fact_ticket_sales", feed, lookups, A.TICKET_SALES)
+    loads.incremental_fact_append(target.store, "fact_ticket_sales", feed, lookups, A.TICKET_SALES)
     # Date keys of newly loaded batches extend the date dimension.
     if target.store.exists("dim_date"):
-        fresh = add_new_dates(target.store.read("dim_date"), feed, ["booking_date", "travel_date"])
+        fresh = dimensions.add_new_dates(target.store.read("dim_date"), feed, ["booking_date", "travel_date"])
         target.store.write("dim_date", fresh, mode="append")
     else:
         target.dim_date()
@@ -442,24 +414,18 @@ def incremental_fact_append(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_upsert(spark: SparkSession, root: str) -> DataFrame:
     """One row per booking: batches merged by booking id, later deliveries replacing earlier ones."""
-    from hangar.operators.facts import resolve
-    from hangar.plans.loads import upsert_latest
-    from hangar.sources.store import TableStore
-    from hangar.runtime import work_location
     wh = _wh(spark, root)
     store = TableStore(spark, work_location(spark, "upsert"))
-    latest = upsert_latest(store, "bookings_latest", wh.bookings(), "booking_id", "landed_at")
+    latest = loads.upsert_latest(store, "bookings_latest", wh.bookings(), "booking_id", "landed_at")
     lookups = [wh.current_passengers().select("passenger_id", "passenger_sk"), wh.dim_flight()]
-    resolved = resolve(latest, lookups, A.TICKET_SALES).where(F.col("reason").isNull())
+    resolved = facts.resolve(latest, lookups, A.TICKET_SALES).where(F.col("reason").isNull())
     return resolved.select("booking_id", "booking_date_key", "travel_date_key", "passenger_sk", "flight_sk",
                            "fare_amount", "tax_amount", "miles_earned", "fare_class", "booking_status", "batch_date")
 
 
 def medallion_build(spark: SparkSession, root: str) -> DataFrame:
     """Build bronze → silver → gold with checks, then report every table's row count."""
-    from hangar.plans.medallion import medallion_build as build
-    from hangar.runtime import work_location
-    return build(spark, root, work_location(spark, "medallion"))
+    return medallion.medallion_build(spark, root, work_location(spark, "medallion"))
 
 
 # ---- measures over the gold fact ---------------------------------------
@@ -495,17 +461,15 @@ def monthly_sales_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def load_factor(spark: SparkSession, root: str) -> DataFrame:
     """Confirmed bookings over seat capacity per flight."""
-    from hangar.operators.facts import latest_rows
     wh = _wh(spark, root)
-    latest = latest_rows(wh.bookings().select("booking_id", "flight_id", "booking_status", "landed_at"),
+    latest = facts.latest_rows(wh.bookings().select("booking_id", "flight_id", "booking_status", "landed_at"),
                          "booking_id", "landed_at")
     return measures.load_factor(latest, wh.landed("flights"), wh.landed("aircraft"))
 
 
 def cancellation_rates(spark: SparkSession, root: str) -> DataFrame:
     """Cancellation and no-show rates per booking month and fare class."""
-    from hangar.operators.facts import latest_rows
-    latest = latest_rows(_wh(spark, root).bookings().select("booking_id", "booking_date", "fare_class",
+    latest = facts.latest_rows(_wh(spark, root).bookings().select("booking_id", "booking_date", "fare_class",
                                                            "booking_status", "landed_at"),
                          "booking_id", "landed_at")
     return measures.cancellation_rates(latest)
@@ -543,47 +507,40 @@ def top_routes_monthly(spark: SparkSession, root: str) -> DataFrame:
 # ---- approximate answers ------------------------------------------------
 def approx_distinct_passengers(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct passengers per booking month (HyperLogLog++)."""
-    from hangar.operators.sketches import approx_distinct
     b = _wh(spark, root).bookings().select(F.trunc("booking_date", "month").alias("booking_month"), "passenger_id")
-    return approx_distinct(b, ["booking_month"], "passenger_id", 0.01).withColumnRenamed(
+    return sketches.approx_distinct(b, ["booking_month"], "passenger_id", 0.01).withColumnRenamed(
         "distinct_estimate", "distinct_passengers")
 
 
 def approx_fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Median, 90th and 99th percentile fare per class, within 0.001 rank error."""
-    from hangar.operators.sketches import approx_quantiles
     b = _wh(spark, root).bookings().where(F.col("fare_class").isNotNull())
-    q = approx_quantiles(b, ["fare_class"], "fare_amount", [0.5, 0.9, 0.99], 0.001)
+    q = sketches.approx_quantiles(b, ["fare_class"], "fare_amount", [0.5, 0.9, 0.99], 0.001)
     return q.select("fare_class", *[F.col("_q")[i].cast("decimal(18,2)").alias(n)
                                     for i, n in enumerate(["p50", "p90", "p99"])])
 
 
 def approx_route_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
     """Routes with at least 1% of the bookings, from a bounded-memory summary."""
-    from hangar.operators.joins import lookup_join
-    from hangar.operators.sketches import heavy_hitters
     wh = _wh(spark, root)
     routes = lookup_join(wh.bookings().select("flight_id"),
                          wh.landed("flights").select("flight_id", "origin_airport_code", "dest_airport_code"),
                          "flight_id", "inner")
-    return heavy_hitters(routes, ["origin_airport_code", "dest_airport_code"], 0.01, 0.0005)
+    return sketches.heavy_hitters(routes, ["origin_airport_code", "dest_airport_code"], 0.01, 0.0005)
 
 
 # ---- learned and forecast answers ---------------------------------------
 def noshow_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Probability of a no-show for every booking, from a model fitted on past outcomes."""
-    from hangar.operators.facts import latest_rows
-    from hangar.operators.learning import fit_noshow, noshow_features, score_noshow
     wh = _wh(spark, root)
-    latest = latest_rows(wh.bookings(), "booking_id", "landed_at")
-    features = noshow_features(latest, wh.landed("passengers"), wh.landed("flights")).checkpoint(eager=True)
-    return score_noshow(fit_noshow(features), features)
+    latest = facts.latest_rows(wh.bookings(), "booking_id", "landed_at")
+    features = learning.noshow_features(latest, wh.landed("passengers"), wh.landed("flights")).checkpoint(eager=True)
+    return learning.score_noshow(learning.fit_noshow(features), features)
 
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Daily bookings per route for the four weeks after the last booking date."""
-    from hangar.operators.forecast import daily_route_bookings, seasonal_forecast
     wh = _wh(spark, root)
-    daily = daily_route_bookings(wh.bookings(), wh.landed("flights")).checkpoint(eager=True)
+    daily = forecast.daily_route_bookings(wh.bookings(), wh.landed("flights")).checkpoint(eager=True)
     end = daily.agg(F.max("booking_date")).first()[0]
-    return seasonal_forecast(daily, end, 8, 28)
+    return forecast.seasonal_forecast(daily, end, 8, 28)
