@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs that have a plain-SQL statement of their result.
+"""Plain-SQL statements of the results of the jobs that have one.
 
 Each ``sql/<job>.sql`` states, over the landed tables, what the job of the same
 name returns. The tests run them in DuckDB and compare. Jobs whose result needs
@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     folder = resources.files("hangar.plans") / "sql"
     out = {}
     for f in sorted(folder.iterdir(), key=lambda p: p.name):

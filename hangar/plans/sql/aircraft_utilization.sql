@@ -1,4 +1,4 @@
--- aircraft_utilization: reference result over the landed tables.
+-- aircraft_utilization: the job's result, stated in SQL over the landed tables.
 WITH members AS (
   SELECT passenger_id FROM passengers
   UNION SELECT passenger_id FROM passenger_updates WHERE home_airport_code IS NOT NULL AND frequent_flyer_tier IS NOT NULL),

@@ -1,4 +1,4 @@
--- append_table: reference result over the landed tables.
+-- append_table: the job's result, stated in SQL over the landed tables.
 WITH v AS (
   SELECT batch_date, count(*) AS batch_rows,
          bool_and(NOT (booking_id IS NULL OR passenger_id IS NULL OR flight_id IS NULL OR booking_date IS NULL

@@ -1,4 +1,4 @@
--- booking_contract_gate: reference result over the landed tables.
+-- booking_contract_gate: the job's result, stated in SQL over the landed tables.
 WITH g AS (
   SELECT booking_id, batch_date, landed_at,
     list_sort(list_filter([

@@ -1,4 +1,4 @@
--- booking_file_ingest: reference result over the landed tables.
+-- booking_file_ingest: the job's result, stated in SQL over the landed tables.
 WITH typed AS (
   SELECT source_file, line_number,
          CASE WHEN regexp_full_match(trim(booking_id), '-?[0-9]+') THEN try_cast(trim(booking_id) AS BIGINT) END AS booking_id,

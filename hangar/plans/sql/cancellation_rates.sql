@@ -1,4 +1,4 @@
--- cancellation_rates: reference result over the landed tables.
+-- cancellation_rates: the job's result, stated in SQL over the landed tables.
 WITH latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY landed_at DESC) AS rn FROM bookings) r
   WHERE rn = 1)

@@ -1,4 +1,4 @@
--- check_foreign_keys: reference result over the landed tables.
+-- check_foreign_keys: the job's result, stated in SQL over the landed tables.
 SELECT 'bookings.passenger_id' AS relation, b.passenger_id AS child_value, count(*) AS row_count
 FROM bookings b
 WHERE b.passenger_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM passengers p WHERE p.passenger_id = b.passenger_id)

@@ -1,4 +1,4 @@
--- check_grain: reference result over the landed tables.
+-- check_grain: the job's result, stated in SQL over the landed tables.
 WITH dp AS (SELECT passenger_id, CAST(row_number() OVER (ORDER BY passenger_id) AS INTEGER) AS passenger_sk FROM passengers),
 df AS (SELECT flight_id, CAST(row_number() OVER (ORDER BY flight_id) AS INTEGER) AS flight_sk FROM flights),
 fact AS (

@@ -1,4 +1,4 @@
--- check_not_null: reference result over the landed tables.
+-- check_not_null: the job's result, stated in SQL over the landed tables.
 SELECT 'booking_id' AS column_name, count(*) FILTER (WHERE booking_id IS NULL) AS null_count FROM bookings
 UNION ALL
 SELECT 'passenger_id' AS column_name, count(*) FILTER (WHERE passenger_id IS NULL) AS null_count FROM bookings

@@ -1,4 +1,4 @@
--- check_types: reference result over the landed tables.
+-- check_types: the job's result, stated in SQL over the landed tables.
 SELECT 'booking_id' AS column_name, count(*) FILTER (WHERE booking_id IS NOT NULL AND NOT (regexp_full_match(trim(booking_id), '-?[0-9]+') AND try_cast(trim(booking_id) AS BIGINT) IS NOT NULL)) AS bad_count FROM booking_text
 UNION ALL
 SELECT 'passenger_id' AS column_name, count(*) FILTER (WHERE passenger_id IS NOT NULL AND NOT (regexp_full_match(trim(passenger_id), '-?[0-9]+') AND try_cast(trim(passenger_id) AS BIGINT) IS NOT NULL)) AS bad_count FROM booking_text

@@ -1,4 +1,4 @@
--- check_unique: reference result over the landed tables.
+-- check_unique: the job's result, stated in SQL over the landed tables.
 SELECT 'airports' AS table_name, airport_code AS key_value, count(*) AS row_count
 FROM airports GROUP BY airport_code HAVING count(*) > 1
 UNION ALL

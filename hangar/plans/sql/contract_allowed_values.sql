@@ -1,4 +1,4 @@
--- contract_allowed_values: reference result over the landed tables.
+-- contract_allowed_values: the job's result, stated in SQL over the landed tables.
 SELECT 'fare_class' AS column_name, fare_class AS value, count(*) AS row_count
 FROM bookings WHERE fare_class IS NOT NULL AND fare_class NOT IN ('Economy', 'Premium Economy', 'Business', 'First')
 GROUP BY fare_class

@@ -1,4 +1,4 @@
--- contract_freshness: reference result over the landed tables.
+-- contract_freshness: the job's result, stated in SQL over the landed tables.
 WITH last AS (SELECT batch_date, max(landed_at) AS last_landed_at FROM bookings GROUP BY batch_date),
 days AS (SELECT CAST(unnest(generate_series(CAST(min(batch_date) AS TIMESTAMP), CAST(max(batch_date) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS batch_date FROM bookings)
 SELECT d.batch_date, l.last_landed_at AT TIME ZONE 'UTC' AS last_landed_at,

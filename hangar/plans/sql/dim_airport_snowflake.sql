@@ -1,4 +1,4 @@
--- dim_airport_snowflake: reference result over the landed tables.
+-- dim_airport_snowflake: the job's result, stated in SQL over the landed tables.
 WITH country AS (SELECT CAST(row_number() OVER (ORDER BY country) AS INTEGER) AS country_sk, country AS country_name, region
             FROM (SELECT DISTINCT country, region FROM airports) c),
 city AS (SELECT CAST(row_number() OVER (ORDER BY a.city, k.country_sk) AS INTEGER) AS city_sk, a.city AS city_name,

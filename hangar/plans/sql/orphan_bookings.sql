@@ -1,4 +1,4 @@
--- orphan_bookings: reference result over the landed tables.
+-- orphan_bookings: the job's result, stated in SQL over the landed tables.
 SELECT booking_id, landed_at AT TIME ZONE 'UTC' AS landed_at, reason FROM (
   SELECT b.booking_id, b.landed_at,
          CASE WHEN p.passenger_id IS NULL THEN 'unknown_passenger'

@@ -1,4 +1,4 @@
--- scd2_apply: reference result over the landed tables.
+-- scd2_apply: the job's result, stated in SQL over the landed tables.
 WITH seed AS (
   SELECT CAST(row_number() OVER (ORDER BY passenger_id) AS INTEGER) AS passenger_sk, passenger_id, passenger_name,
          home_airport_code, frequent_flyer_tier, signup_date, TRUE AS is_current, DATE '2024-01-01' AS effective_from,

@@ -1,4 +1,4 @@
--- surrogate_keys: reference result over the landed tables.
+-- surrogate_keys: the job's result, stated in SQL over the landed tables.
 WITH first AS (SELECT DISTINCT passenger_id FROM passengers WHERE passenger_id IS NOT NULL),
 second AS (SELECT DISTINCT passenger_id FROM passenger_updates
            WHERE passenger_id IS NOT NULL AND passenger_id NOT IN (SELECT passenger_id FROM first)),

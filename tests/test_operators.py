@@ -60,6 +60,7 @@ def _airports(spark, rows):
 
 
 def test_geography_keeps_same_city_name_in_two_countries(spark):
+    # Made-up airports for the test; one row is repeated on purpose.
     a = _airports(spark, [("LHR", "Heathrow", "London", "UK", "Europe"), ("LCY", "City", "London", "UK", "Europe"),
                           ("YXU", "London Intl", "London", "Canada", "Americas"),
                           ("YXU", "London Intl", "London", "Canada", "Americas")])
@@ -82,6 +83,7 @@ SCD_SCHEMA = "passenger_id bigint, passenger_name string, home_airport_code stri
 
 @pytest.fixture(scope="module")
 def seeded(spark):
+    # Made-up passengers for the test.
     members = spark.createDataFrame(
         [(i, f"P{i}", "AAA", "Blue", D(2020, 1, 1)) for i in range(1, 6)],
         SCD_SCHEMA + ", signup_date date")
@@ -155,6 +157,7 @@ def test_contract_evolution_refuses_breaking_changes(spark):
 
 
 def test_contract_rules_on_dirty_rows(spark):
+    # Made-up bookings with planted contract breaks, for the test.
     rows = [(1, 1, 1, D(2024, 1, 1), D(2024, 1, 2), "Ultra Economy", Decimal("1"), Decimal("1"), "Pending", 1),
             (2, 1, 1, D(2024, 1, 1), D(2024, 1, 2), "E" * 51, None, Decimal("1"), "Confirmed", 1),
             (3, 1, 1, D(2024, 1, 1), D(2024, 1, 2), "Economy" + " " * 60, Decimal("1"), Decimal("1"), "NoShow", 1)]

@@ -1,12 +1,12 @@
-"""Every job with reference SQL returns exactly what the SQL returns in DuckDB."""
+"""Every job with a SQL statement of its result returns exactly what the SQL returns in DuckDB."""
 
 import pytest
 
 from hangar.plans import jobs
-from hangar.plans.reference_sql import reference_sql
+from hangar.plans.result_sql import result_sql
 from tests.compare import diff, duck
 
-NAMES = sorted(reference_sql())
+NAMES = sorted(result_sql())
 
 
 @pytest.fixture(scope="module")
@@ -16,15 +16,15 @@ def duckdbs(data_dir):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, data_dir, duckdbs, name, folder):
+def test_job_matches_its_result_sql(spark, data_dir, duckdbs, name, folder):
     root = f"{data_dir}/{folder}"
     got = getattr(jobs, name)(spark, root).collect()
-    want = duckdbs[folder].execute(reference_sql()[name]).fetchall()
+    want = duckdbs[folder].execute(result_sql()[name]).fetchall()
     extra, missing = diff(got, want)
     assert not extra and not missing, (name, extra[:3], missing[:3])
 
 
 def test_ordered_history_keeps_its_order(spark, sf001, duckdbs):
     got = [tuple(r) for r in jobs.scd2_history(spark, sf001).collect()]
-    want = duckdbs["sf0.01"].execute(reference_sql()["scd2_history"]).fetchall()
+    want = duckdbs["sf0.01"].execute(result_sql()["scd2_history"]).fetchall()
     assert [r[:2] for r in got] == [r[:2] for r in want]
