@@ -31,3 +31,18 @@ def test_no_python_in_the_plan(spark, sf001, capsys, name):
     text = plan(getattr(jobs, name)(spark, sf001), capsys)
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in text, (name, marker)
+
+
+def test_large_dimension_lookup_salts_the_hot_key(spark, capsys):
+    from pyspark.sql import functions as F
+
+    from hangar.operators.joins import lookup_join
+    # One key holds a third of the rows.
+    fact = spark.range(0, 30000).select(F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).alias("k"))
+    dim = spark.range(0, 30000).select(F.col("id").alias("k"), (F.col("id") % 7).alias("v"))
+    joined = lookup_join(fact, dim, "k", "left", broadcast_rows=100, sample_fraction=0.05)
+    text = plan(joined, capsys)
+    assert "_salt" in text and ("SortMergeJoin" in text or "ShuffledHashJoin" in text)
+    assert joined.count() == 30000
+    small = plan(lookup_join(fact, dim.limit(50), "k", "left"), capsys)
+    assert "BroadcastHashJoin" in small and "_salt" not in small
