@@ -272,3 +272,17 @@ def as_of_extract(history: DataFrame, spec: Scd2Spec, run_date) -> DataFrame:
             .withColumn(spec.valid_to, F.when(ended, F.col(spec.valid_to)))
             .withColumn(spec.current, ~ended)
             .select(*spec.columns))
+
+
+def tenure_by_value(dim: DataFrame, spec: Scd2Spec, col: str, as_of) -> DataFrame:
+    """Days each member spent with each value of ``col``, up to ``as_of`` ([from, to) intervals).
+
+    Versions starting after ``as_of`` count nothing; an open version counts up to
+    ``as_of``. The sum over a member's values equals the days from its first
+    version to ``as_of``.
+    """
+    end = F.lit(as_of).cast("date")
+    until = F.least(F.coalesce(F.col(spec.valid_to), end), end)
+    return (dim.where(F.col(spec.valid_from) <= end)
+            .groupBy(spec.key, col)
+            .agg(F.sum(F.datediff(until, F.col(spec.valid_from))).cast("long").alias("days")))

@@ -544,3 +544,12 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     daily = forecast.daily_route_bookings(wh.bookings(), wh.landed("flights")).checkpoint(eager=True)
     end = daily.agg(F.max("booking_date")).first()[0]
     return forecast.seasonal_forecast(daily, end, 8, 28)
+
+
+def passenger_tier_tenure(spark: SparkSession, root: str) -> DataFrame:
+    """Days each passenger spent in each frequent-flyer tier, up to the last extract's feed date."""
+    wh = _wh(spark, root)
+    hist = wh.passenger_history()
+    as_of = wh.landed("passenger_updates").agg(F.max("feed_date")).first()[0] or A.INITIAL_PASSENGER_RUN
+    return scd.tenure_by_value(hist, A.PASSENGER_SCD, "frequent_flyer_tier", as_of).select(
+        "passenger_id", "frequent_flyer_tier", "days")

@@ -151,3 +151,19 @@ def test_upsert_keeps_latest_row_per_booking(spark, case):
     ok = ok[ok.passenger_id.isin(cur) & ok.flight_id.isin(flights)]
     got = jobs.fact_upsert(spark, root).select("booking_id", "booking_status", "batch_date").collect()
     assert {tuple(r) for r in got} == {(int(r.booking_id), r.booking_status, r.batch_date) for r in ok.itertuples()}
+
+
+def test_tier_tenure_adds_up_per_passenger(spark, case):
+    root, history, _ = case
+    got = jobs.passenger_tier_tenure(spark, root).toPandas()
+    end = pd.read_parquet(f"{root}/passenger_updates.parquet").feed_date.max()
+    first = history.groupby("passenger_id").effective_from.min()
+    per = got.groupby("passenger_id").days.sum()
+    for pid, days in per.items():
+        assert days == (end - first[pid]).days
+    h = history[history.effective_from <= end].copy()
+    h["until"] = [min(t, end) if not pd.isna(t) else end for t in h.effective_to]
+    h["d"] = [(u - f).days for u, f in zip(h.until, h.effective_from)]
+    want = h.groupby(["passenger_id", "frequent_flyer_tier"]).d.sum().reset_index()
+    extra, missing = diff(got.itertuples(index=False), want.itertuples(index=False))
+    assert not extra and not missing
