@@ -17,7 +17,7 @@ BROADCAST_ROWS = 100_000
 def written(df: DataFrame, name: str) -> DataFrame:
     """The rows as a Parquet table in the session's shared folder: computed once, and safe when an executor is lost."""
     path = work_location(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
