@@ -54,7 +54,7 @@ def sketch_documents(docs: DataFrame, width: int, sketch: int = SKETCH) -> DataF
 
 
 def _inverted(sketches: DataFrame) -> DataFrame:
-    """Rows (key, doc_id, n_shingles, sketch): one for each run of neighbouring sketch values."""
+    """Rows (key, doc_id): one for each run of neighbouring sketch values."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,12 +68,9 @@ def _inverted(sketches: DataFrame) -> DataFrame:
                 places.append(np.full(len(found), i))
             if keys:
                 at = pa.array(np.concatenate(places).astype(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys)), *(batch[c].take(at) for c in ("doc_id", "n_shingles", "sketch"))],
-                    ["key", "doc_id", "n_shingles", "sketch"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), batch["doc_id"].take(at)], ["key", "doc_id"])
 
-    return sketches.select("doc_id", "n_shingles", "sketch").mapInArrow(
-        run, "key long, doc_id long, n_shingles long, sketch binary")
+    return sketches.select("doc_id", "n_shingles", "sketch").mapInArrow(run, "key long, doc_id long")
 
 
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
@@ -150,7 +147,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     same = ["n_shingles", "sum_one", "sum_two"]
     first = written(full.groupBy(*same).agg(F.min_by(F.struct("doc_id", "sketch"), "doc_id").alias("r"))
                     .select(*same, "r.doc_id", "r.sketch"), "distinct")
-    lists = cells(_inverted(first), "key", "doc_id", LIST_BLOCK)
+    lists = cells(_inverted(first), "key", "doc_id", LIST_BLOCK).join(first.drop("sum_one", "sum_two"), "doc_id")
     least = percent / 100 - ESTIMATE_MARGIN
     likely = components(by_cell(lists, lambda c: estimated_links(c, least), "a long, b long"))
     members = likely.union(likely.select("component", "component").distinct()).toDF("doc_id", "likely")
