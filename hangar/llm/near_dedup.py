@@ -152,7 +152,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     likely = components(by_cell(lists, lambda c: estimated_links(c, least), "a long, b long"))
     members = likely.union(likely.select("component", "component").distinct()).toDF("doc_id", "likely")
     groups = cells(written(members, "likely"), "likely", "doc_id", TEXT_BLOCK)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(groups, "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(groups.hint("merge"), "doc_id")
     links = by_cell(texts.select("cell", "block", "doc_id", "text"), lambda c: exact_links(c, width, percent),
                     "a long, b long")
     found = components(links).withColumnRenamed("id", "doc_id")
