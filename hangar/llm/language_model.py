@@ -157,7 +157,7 @@ def _first_model(model: Model, sample: list[str | None], seed: int) -> Model:
 
 def train(docs: DataFrame, counts: DataFrame, texts: int, seed: int = 11) -> Model:
     """Fits the model to all of `docs`; only the starting point comes from SAMPLE_ROWS texts."""
-    head = counts.orderBy(F.desc("count"), "hash").limit(HEAD).toArrow()
+    head = written(counts.orderBy(F.desc("count"), "hash").limit(HEAD), "head").toArrow()
     hashes, order = head["hash"].to_numpy().view(U), np.argsort(head["hash"].to_numpy().view(U))
     count, group = head["count"].to_numpy(), head["group"].to_numpy()
     sums = np.zeros((2, GROUPS))
@@ -170,6 +170,7 @@ def train(docs: DataFrame, counts: DataFrame, texts: int, seed: int = 11) -> Mod
     share[END] += texts
     model = Model(hashes[order], count[order], np.log10(sums[0] + 0.5 * (sums[1] + 1)), share / share.sum())
     sample = docs.select(F.col("text").cast("string")).orderBy(F.xxhash64("text", F.lit(seed))).limit(SAMPLE_ROWS)
+    sample = written(sample, "sample")
     model = _first_model(model, [r.text for r in sample.collect()], seed)
     for _ in range(PASSES):
         model = _pass(docs, model)

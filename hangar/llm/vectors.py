@@ -31,7 +31,8 @@ def _pivots(vectors: DataFrame, seed: int) -> np.ndarray:
     """
     n = vectors.count()
     wanted = int(min(MOST_PIVOTS, max(32, 8 * n ** 0.5)))
-    rows = vectors.orderBy(F.xxhash64("code", F.lit(seed))).limit(wanted).select("vector").toArrow()["vector"]
+    sample = written(vectors.orderBy(F.xxhash64("code", F.lit(seed))).limit(wanted).select("vector"), "pivots")
+    rows = sample.toArrow()["vector"]
     found = [np.asarray(x, float) for x in rows.to_pylist()]
     length = int(np.bincount([len(x) for x in found]).argmax()) if found else 1
     found = [x / np.abs(x).max() for x in found if len(x) == length]
