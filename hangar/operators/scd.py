@@ -59,12 +59,6 @@ class Scd2Changes:
     def new_versions(self) -> DataFrame:
         return self.inserted.where(F.col("_kind") == "changed").drop("_kind")
 
-    def quarantined(self, spec: Scd2Spec) -> DataFrame:
-        rules = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(f"{c}:required"))
-                                          for c in spec.tracked]))
-        return (self.classified.where(F.col("kind") == "quarantined")
-                .select(spec.key, *spec.carried, *spec.tracked, rules.alias("broken_rules")))
-
 
 def scd2_changes(dim: DataFrame, feed: DataFrame, spec: Scd2Spec, run_date: dt.date) -> Scd2Changes:
     """Classify one extract against ``dim`` and build the rows it closes and inserts."""
@@ -211,8 +205,16 @@ def scd2_apply_many(dim: DataFrame, feed: DataFrame, spec: Scd2Spec, date_col: s
     complete = F.lit(True)
     for c in spec.tracked:
         complete = complete & F.col(c).isNotNull()
-    before = Window.partitionBy(spec.key).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.last(F.when(complete, F.struct(*[F.col(c).alias(c) for c in spec.tracked])), ignorenulls=True) \
+    so_far = Window.partitionBy(spec.key).orderBy("_run")
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    # A null in the current row never differs: it stays until another tracked value opens a version.
+    gap, moved = F.lit(False), F.lit(False)
+    for c in spec.tracked:
+        gap = gap | F.col(f"_cur_{c}").isNull()
+        moved = moved | F.coalesce(F.col(c) != F.col(f"_cur_{c}"), F.lit(False))
+    opened = F.max(complete & moved).over(so_far)
+    joined = joined.withColumn("_holds", complete & (F.col("_cur_sk").isNull() | ~gap | opened))
+    prev = F.last(F.when(F.col("_holds"), F.struct(*[F.col(c).alias(c) for c in spec.tracked])), ignorenulls=True) \
         .over(before)
     staged = joined.withColumn("_prev", prev)
     member = F.col("_prev").isNotNull() | F.col("_cur_sk").isNotNull()
@@ -224,7 +226,7 @@ def scd2_apply_many(dim: DataFrame, feed: DataFrame, spec: Scd2Spec, date_col: s
             .when(differs, F.when(complete, F.lit("changed")).otherwise(F.lit("quarantined")))
             .otherwise(F.lit("unchanged")))
     # Feed-sized, read by several outputs: cut its lineage once.
-    classified = staged.withColumn("kind", kind).drop("_prev").checkpoint(eager=True)
+    classified = staged.withColumn("kind", kind).drop("_prev", "_holds").checkpoint(eager=True)
 
     stats = classified.groupBy("_run", "kind").count().collect()
     counts: dict = {}

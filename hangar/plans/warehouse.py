@@ -19,7 +19,7 @@ from hangar.operators.facts import asof_keys, epoch_of, load_fact
 from hangar.operators.joins import lookup_join
 from hangar.operators.partitioning import write_partitioned_fact
 from hangar.plans import airline as A
-from hangar.plans.history import build_history
+from hangar.plans.history import build_history, keep_aside, quarantined_rows
 from hangar.runtime import work_location
 from hangar.sources.bronze import bronze_scan, read_landed
 from hangar.sources.store import TableStore
@@ -108,7 +108,9 @@ class Warehouse:
 
     def scd2_after_first(self) -> DataFrame:
         def build() -> DataFrame:
-            dim, _ = scd.scd2_apply(self.scd2_initial(), self.first_extract(), A.PASSENGER_SCD, A.FIRST_EXTRACT)
+            dim, changes = scd.scd2_apply(self.scd2_initial(), self.first_extract(), A.PASSENGER_SCD, A.FIRST_EXTRACT)
+            refused = quarantined_rows(changes.classified, A.PASSENGER_SCD, F.lit(A.FIRST_EXTRACT))
+            keep_aside(self.store, "scd2_after_first_quarantine", refused, [A.FIRST_EXTRACT])
             return dim
         return self.built("scd2_after_first", build)
 

@@ -171,28 +171,34 @@ def arrivals_hourly(spark, location: str) -> DataFrame:
 
 
 # ---- ingest -------------------------------------------------------------
-def stream_ingest(source: DataFrame, location: str, checkpoint: str, contract: Contract,
-                  watermark: str = "2 days", trigger: dict | None = None):
+def stream_ingest(source: DataFrame, location: str, checkpoint: str, contract: Contract, trigger: dict | None = None):
     """Drop redelivered rows, append contract-valid rows to ``bronze``, quarantine the rest.
 
-    Redeliveries share (booking_id, landed_at); the dedupe state expires with
-    the watermark on ``landed_at``. Both outputs are written per batch id, so a
-    replayed micro-batch replaces its own rows and every row lands exactly once.
+    Redeliveries share (booking_id, landed_at). They are found among the stored rows
+    of the same landing days, however late a row comes, so a late first delivery is
+    stored. Both outputs are written per batch id, so a replayed micro-batch replaces
+    its own rows and every row lands exactly once.
     """
-    prefer_rocksdb_state(source.sparkSession)
-    deduped = (source.withWatermark("landed_at", watermark)
-               .dropDuplicatesWithinWatermark(["booking_id", "landed_at"]))
     cols = source.columns
+    key = ["booking_id", "landed_at"]
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        gated = contract_gate(df, contract).persist()
-        write_batch(gated.where(F.col("verdict") == "accepted").select(*cols), f"{location}/bronze", batch_id)
-        write_batch(gated.where(F.col("verdict") == "quarantined").select(*cols, "broken_rules")
-                    .withColumn("owner", F.lit(contract.owner)), f"{location}/quarantine", batch_id)
+        rows = df.dropDuplicates(key).withColumn("landed_day", F.to_date("landed_at")).persist()
+        days = [r[0] for r in rows.select("landed_day").distinct().collect()]
+        for side in ("bronze", "quarantine"):
+            stored = read_batches(df.sparkSession, f"{location}/{side}",
+                                  "booking_id long, landed_at timestamp, landed_day date")
+            stored = stored.where((F.col("batch_id") != batch_id) & F.col("landed_day").isin(days))
+            rows = rows.join(stored.select(*key), key, "left_anti")
+        gated = contract_gate(rows, contract).persist()
+        write_batch(gated.where(F.col("verdict") == "accepted").select(*cols, "landed_day"), f"{location}/bronze",
+                    batch_id, ("landed_day",))
+        write_batch(gated.where(F.col("verdict") == "quarantined").select(*cols, "landed_day", "broken_rules")
+                    .withColumn("owner", F.lit(contract.owner)), f"{location}/quarantine", batch_id, ("landed_day",))
         gated.unpersist()
 
     t = trigger or {"availableNow": True}
-    return (deduped.writeStream.foreachBatch(on_batch)
+    return (source.writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", f"{checkpoint}/ingest").trigger(**t).start())
 
 

@@ -1,5 +1,7 @@
 """Held-out quality of the no-show model and a backtest of the demand forecast."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from hangar.operators.facts import latest_rows
@@ -29,20 +31,19 @@ def test_noshow_scores_every_booking_once(spark, sf001):
     assert 0.0 <= stats.lo <= stats.hi <= 1.0
 
 
-def test_forecast_backtest_beats_flat_baseline_or_matches(spark, sf001):
-    wh = Warehouse.open(spark, sf001)
+def test_forecast_beats_the_recent_mean_on_held_out_weeks(spark, data_dir):
+    wh = Warehouse.open(spark, f"{data_dir}/sf0.1")
     daily = daily_route_bookings(wh.bookings(), wh.landed("flights")).checkpoint(eager=True)
     end = daily.agg(F.max("booking_date")).first()[0]
-    r = backtest(daily, end)
-    assert r["mae"] <= r["flat_mae"] * 1.05, r
-
-
-def test_forecast_conserves_the_recent_level(spark, sf001):
-    wh = Warehouse.open(spark, sf001)
-    daily = daily_route_bookings(wh.bookings(), wh.landed("flights"))
-    end = daily.agg(F.max("booking_date")).first()[0]
-    fc = seasonal_forecast(daily, end, weeks=4, horizon_days=28)
-    recent = daily.where(F.col("booking_date") > F.date_sub(F.lit(end), 28)).agg(F.sum("bookings")).first()[0]
-    total = fc.agg(F.sum("forecast_bookings")).first()[0]
-    # Four whole weeks ahead carry exactly the level of the last four weeks.
-    assert abs(total - recent) < 1e-6 * max(1, recent)
+    errors = backtest(daily, end - dt.timedelta(1))  # the feed's last day gathers late rows
+    assert errors["seasonal"] < errors["recent_mean"], errors
+    forecast = seasonal_forecast(daily, end)
+    assert forecast.count() == 28 * daily.select("origin_airport_code", "dest_airport_code").distinct().count()
+
+
+def test_an_extreme_day_does_not_move_its_weekday(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(i) for i in range(70)]
+    rows = [("AAA", r, d, 1000 if d == days[-1] and r == "BBB" else 10) for d in days for r in ("BBB", "CCC")]
+    daily = spark.createDataFrame(rows, "origin_airport_code string, dest_airport_code string, booking_date date, bookings long")
+    found = seasonal_forecast(daily, days[-1]).groupBy("forecast_date").agg(F.sum("forecast_bookings").alias("n")).collect()
+    assert len(found) == 28 and all(abs(r.n - 20) < 1e-6 for r in found)
