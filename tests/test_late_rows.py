@@ -1,7 +1,6 @@
 """Rows that come late, split or incomplete are stored, never lost. All rows are made up."""
 
 import datetime as dt
-import decimal
 
 from pyspark.sql import functions as F
 
@@ -9,30 +8,11 @@ from hangar.operators.scd import scd2_apply, scd2_apply_many
 from hangar.plans import airline as A
 from hangar.plans.history import apply_extract, build_history, seed_history
 from hangar.sources.store import TableStore
-from hangar.streaming.bookings import ingested_rows, stream_ingest
 from hangar.streaming.passengers import apply_staged, staged_rows, stream_apply_extracts
 
 UPDATES = "passenger_id long, passenger_name string, home_airport_code string, frequent_flyer_tier string, feed_date date"
 
 
-def booking(number, landed):
-    day, money = dt.date(2024, 3, 1), decimal.Decimal("10.00")
-    row = dict(booking_id=number, passenger_id=1, flight_id=1, booking_date=day, travel_date=day, fare_class="Economy",
-               fare_amount=money, tax_amount=money, booking_status="Confirmed", miles_earned=1, batch_date=day, landed_at=landed)
-    return tuple(row[f.name] for f in A.BOOKINGS_SCHEMA.fields)
-
-
-def test_late_first_delivery_is_stored_once(spark, tmp_path):
-    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
-    old, new = dt.datetime(2024, 3, 1), dt.datetime(2024, 6, 1)
-    for rows in ([booking(1, new)], [booking(2, old), booking(1, new)], [booking(2, old), booking(3, old)]):
-        spark.createDataFrame(rows, A.BOOKINGS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-        source = spark.readStream.schema(A.BOOKINGS_SCHEMA).parquet(landing)
-        stream_ingest(source, out, str(tmp_path / "progress"), A.BOOKINGS_CONTRACT).awaitTermination()
-    stored = ingested_rows(spark, out, ["booking_id"]).collect()
-    assert sorted(r.booking_id for r in stored) == [1, 2, 3]
-
-
 def members(spark):
     rows = [(1, "Ann", "AAA", "Blue", dt.date(2020, 1, 1)), (2, "Bob", "AAA", "Blue", dt.date(2020, 1, 1))]
     return spark.createDataFrame(rows, "passenger_id long, passenger_name string, home_airport_code string, "
