@@ -1,9 +1,9 @@
 """Run one named job from the command line.
 
-    python -m hangar JOB LANDED_FOLDER [--out FOLDER] [--master local[8]]
+    python -m hangar JOB LANDED_FOLDER [--out FOLDER] [--warehouse FOLDER] [--master local[8]]
 
 Without ``--out`` the first rows are shown; with it the result is written as
-Parquet. ``python -m hangar --list`` names every job.
+Parquet. Built tables are kept in ``--warehouse`` and reused by later runs. ``python -m hangar --list`` names every job.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import argparse
 import inspect
 
 from hangar.plans import jobs
-from hangar.runtime import build_session
+from hangar.runtime import WAREHOUSE, build_session
 
 
 def job_names() -> list[str]:
@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?")
     parser.add_argument("root", nargs="?", help="folder holding the landed <table>.parquet files")
     parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--warehouse", help="shared folder that keeps the built tables for later runs")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
@@ -34,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in job_names() or not args.root:
         parser.error("give a job from --list and the landed folder")
-    spark = build_session(args.master)
+    spark = build_session(args.master, extra={WAREHOUSE: args.warehouse} if args.warehouse else None)
     df = getattr(jobs, args.job)(spark, args.root)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

@@ -8,6 +8,9 @@ rules of a row are one expression, so a contract check is a single scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,6 +133,13 @@ def contract_evolution(old: DataFrame, new: DataFrame, old_version: int = 1, new
             .unionByName(new.select(*cols).withColumn("contract_version", F.lit(new_version))))
 
 
+def unannounced_values(versions: DataFrame, contracts: Sequence[Contract]) -> DataFrame:
+    """Counts of non-null values that the contract version of their row does not allow, by version, column and value."""
+    found = [contract_allowed_values(versions.where(F.col("contract_version") == c.version), c)
+             .withColumn("contract_version", F.lit(c.version)) for c in contracts]
+    return reduce(DataFrame.unionByName, found)
+
+
 def daily_scorecard(df: DataFrame, contract: Contract, batch_col: str = "batch_date") -> DataFrame:
     """Per delivery: rows, rows breaking any rule, and their share."""
     rules = broken_rules(contract, allowed=True)

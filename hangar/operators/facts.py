@@ -50,7 +50,7 @@ def resolve(feed: DataFrame, lookups: Sequence[DataFrame], spec: FactSpec) -> Da
     out = feed
     for (bk, sk, _), lk in zip(spec.lookups, lookups):
         keys = [bk] if isinstance(bk, str) else list(bk)
-        out = lookup_join(out, lk.select(*keys, sk), keys, "left")
+        out = lookup_join(out, lk.select(*keys, sk), keys, "left", feed=feed)
     reason: Column | None = None
     for _, sk, why in spec.lookups:
         cond = F.col(sk).isNull()

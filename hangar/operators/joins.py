@@ -24,28 +24,22 @@ SAMPLE_FRACTION = 0.01
 SALTS = 32
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most limit + 1 rows."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left",
                 broadcast_rows: int = BROADCAST_ROWS, hot_share: float = HOT_SHARE,
                 sample_fraction: float = SAMPLE_FRACTION, dim_rows: int | None = None,
-                salts: int = SALTS) -> DataFrame:
+                salts: int = SALTS, feed: DataFrame | None = None) -> DataFrame:
     """Join ``fact`` to ``dim`` (unique on ``on``) with ``how`` in ('left', 'inner', 'left_semi').
 
     ``dim`` must hold at most one row per key; callers check that with
     ``check_unique`` when building the dimension. ``dim_rows`` may pass a row
-    count the caller already knows, which saves the size check.
+    count the caller already knows, which saves the size check. ``feed`` may pass
+    the rows that ``fact`` was derived from; hot keys are then found there, so a
+    chain of lookups does not repeat its earlier joins to sample them.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    small = dim_rows <= broadcast_rows if dim_rows is not None else row_count_at_most(dim, broadcast_rows)
-    if small:
+    if (dim.count() if dim_rows is None else dim_rows) <= broadcast_rows:
         return fact.join(F.broadcast(dim), keys, how)
-    hot = hot_keys(fact, keys, hot_share, sample_fraction)
-    if hot is None:
-        return fact.join(dim, keys, how)
+    hot = hot_keys(fact if feed is None else feed, keys, hot_share, sample_fraction)
     return salted_join(fact, dim, keys, how, hot, salts)
 
 
@@ -68,22 +62,17 @@ def salted_join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str, hot:
 
 
 def hot_keys(fact: DataFrame, keys: Sequence[str], hot_share: float = HOT_SHARE,
-             sample_fraction: float = SAMPLE_FRACTION) -> DataFrame | None:
-    """Keys holding at least ``hot_share`` of a sample of ``fact``, or None.
+             sample_fraction: float = SAMPLE_FRACTION) -> DataFrame:
+    """Keys holding at least ``hot_share`` of a sample of ``fact``.
 
     At most 1 / hot_share keys can qualify, which bounds the broadcast.
     """
     sample = fact.select(*keys).sample(fraction=sample_fraction, seed=11)
     total = sample.count()
-    if total == 0:
-        return None
     threshold = max(2, int(total * hot_share))
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
     hot = (sample.where(present).groupBy(*keys).count()
            .where(F.col("count") >= threshold).drop("count"))
-    rows = hot.collect()
-    if not rows:
-        return None
-    return fact.sparkSession.createDataFrame(rows, hot.schema)
+    return fact.sparkSession.createDataFrame(hot.collect(), hot.schema)

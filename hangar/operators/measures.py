@@ -69,6 +69,7 @@ def additive_measures(fact: DataFrame, flights: DataFrame, passengers: DataFrame
     their surrogate keys, airports on the flight's codes with a left join, so an
     unmatched code forms a null group and the totals over all groups always
     equal the fact's totals. ``status`` keeps only rows with that exact status.
+    The fact is summed by surrogate key before it is joined.
     """
     by = list(by)
     unknown = [c for c in by if c not in _DATE_ATTRS and c not in _FACT_ATTRS and c not in _FLIGHT_ATTRS
@@ -78,8 +79,9 @@ def additive_measures(fact: DataFrame, flights: DataFrame, passengers: DataFrame
     f = fact if status is None else fact.where(F.col("booking_status") == F.lit(status))
     flight_cols = sorted({c for c in by if c in _FLIGHT_ATTRS} | {_REGION_ATTRS[c] for c in by if c in _REGION_ATTRS})
     passenger_cols = [c for c in by if c in _PASSENGER_ATTRS]
-    f = f.select("booking_date_key", "travel_date_key", "flight_sk", "passenger_sk", *[c for c in by if c in _FACT_ATTRS],
-                 "fare_amount", "tax_amount", "miles_earned")
+    own = [_DATE_ATTRS[c]().alias(c) if c in _DATE_ATTRS else F.col(c) for c in by if c in _DATE_ATTRS or c in _FACT_ATTRS]
+    links = ["flight_sk"] * bool(flight_cols) + ["passenger_sk"] * bool(passenger_cols)
+    f = f.groupBy(*own, *links).agg(*[F.sum(c).alias(c) for c in ("fare_amount", "tax_amount", "miles_earned")])
     if flight_cols:
         f = lookup_join(f, flights.select("flight_sk", *flight_cols), "flight_sk", "left")
     if passenger_cols:
@@ -88,8 +90,7 @@ def additive_measures(fact: DataFrame, flights: DataFrame, passengers: DataFrame
         if region in by:
             f = lookup_join(f, airports.select(F.col("airport_code").alias(code), F.col("region").alias(region)),
                             code, "left")
-    keys = [_DATE_ATTRS[c]().alias(c) if c in _DATE_ATTRS else F.col(c) for c in by]
-    return (f.groupBy(*keys)
+    return (f.groupBy(*by)
             .agg(money_sum("fare_amount").alias("total_fare"), money_sum("tax_amount").alias("total_tax"),
                  F.sum("miles_earned").cast("long").alias("total_miles")))
 
@@ -98,11 +99,11 @@ def fare_per_passenger(fact: DataFrame, passengers: DataFrame, by: Sequence[str]
     """Total fare over distinct passengers per group of fact columns ``by``, rounded half away from zero to cents.
 
     The ratio is not additive, so each group is computed from its own rows. The
-    distinct count is a two-step aggregation (group, passenger) then group, both
-    with map-side partial aggregation, so one busy passenger collapses early.
+    fact is summed per passenger version before the versions are looked up, then per
+    passenger, so one busy passenger collapses early.
     """
     by = list(by)
-    f = lookup_join(fact.select(*by, "passenger_sk", "fare_amount"),
+    f = lookup_join(fact.groupBy(*by, "passenger_sk").agg(F.sum("fare_amount").alias("fare_amount")),
                     passengers.select("passenger_sk", "passenger_id"), "passenger_sk", "left")
     per = f.groupBy(*by, "passenger_id").agg(F.sum("fare_amount").alias("_fare"))
     agg = per.groupBy(*by).agg(
@@ -116,27 +117,27 @@ def fare_per_passenger(fact: DataFrame, passengers: DataFrame, by: Sequence[str]
     return agg.withColumn("fare_per_passenger", ratio.cast("decimal(38,2)"))
 
 
-def with_route(fact: DataFrame, flights: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return lookup_join(fact.select("flight_sk", *cols),
-                       flights.select("flight_sk", "origin_airport_code", "dest_airport_code"), "flight_sk", "left")
+def flight_sums(fact: DataFrame, flights: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
+    """Bookings, fare and tax summed per flight (and ``by``), with the flight's route."""
+    sums = fact.groupBy("flight_sk", *by).agg(F.count(F.lit(1)).alias("bookings"), F.sum("fare_amount").alias("fare"),
+                                              F.sum("tax_amount").alias("tax"))
+    return lookup_join(sums, flights.select("flight_sk", "origin_airport_code", "dest_airport_code"), "flight_sk", "left")
 
 
 def route_revenue(fact: DataFrame, flights: DataFrame) -> DataFrame:
-    f = with_route(fact, flights, ["fare_amount", "tax_amount"])
-    return (f.groupBy("origin_airport_code", "dest_airport_code")
-            .agg(F.count(F.lit(1)).alias("bookings"), money_sum("fare_amount").alias("total_fare"),
-                 money_sum("tax_amount").alias("total_tax")))
+    return (flight_sums(fact, flights).groupBy("origin_airport_code", "dest_airport_code")
+            .agg(F.sum("bookings").alias("bookings"), money_sum("fare").alias("total_fare"),
+                 money_sum("tax").alias("total_tax")))
 
 
 def region_flows(fact: DataFrame, flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Bookings and fare between origin and destination regions.
 
-    The fact is first reduced to one row per route (partial aggregation), so the
-    airport lookups run on routes, not on bookings.
+    The fact is summed per flight, then per route, so the flight lookup runs on
+    flights and the airport lookups on routes, not on bookings.
     """
-    routes = (with_route(fact, flights, ["fare_amount"])
-              .groupBy("origin_airport_code", "dest_airport_code")
-              .agg(F.count(F.lit(1)).alias("_n"), F.sum("fare_amount").alias("_fare")))
+    routes = (flight_sums(fact, flights).groupBy("origin_airport_code", "dest_airport_code")
+              .agg(F.sum("bookings").alias("_n"), F.sum("fare").alias("_fare")))
     region = airports.select("airport_code", "region")
     r = lookup_join(routes, region.withColumnRenamed("airport_code", "origin_airport_code")
                     .withColumnRenamed("region", "origin_region"), "origin_airport_code", "left")
@@ -189,10 +190,9 @@ def passenger_value_rank(fact: DataFrame, passengers: DataFrame, top: int = 100)
     A global ``row_number`` over the aggregate would move every passenger into
     one task; a top-k (``orderBy().limit()``) keeps only ``top`` rows per task.
     """
-    f = lookup_join(fact.select("passenger_sk", "fare_amount"),
-                    passengers.select("passenger_sk", "passenger_id"), "passenger_sk", "left")
-    per = (f.groupBy("passenger_id").agg(money_sum("fare_amount").alias("total_fare"),
-                                         F.count(F.lit(1)).alias("bookings")))
+    sums = fact.groupBy("passenger_sk").agg(F.sum("fare_amount").alias("fare"), F.count(F.lit(1)).alias("bookings"))
+    f = lookup_join(sums, passengers.select("passenger_sk", "passenger_id"), "passenger_sk", "left")
+    per = f.groupBy("passenger_id").agg(money_sum("fare").alias("total_fare"), F.sum("bookings").alias("bookings"))
     best = per.orderBy(F.col("total_fare").desc(), F.col("passenger_id").asc()).limit(top)
     w = Window.orderBy(F.col("total_fare").desc(), F.col("passenger_id").asc())
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "passenger_id", "total_fare",
@@ -227,12 +227,12 @@ def aircraft_utilization(fact: DataFrame, flights: DataFrame, aircraft: DataFram
 def top_routes_monthly(fact: DataFrame, flights: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` routes by fare in each booking month.
 
-    Fare is first summed per (month, route); the ranking window then partitions
-    the much smaller route table by month.
+    Fare is summed per (month, flight) before the flights are looked up, then per
+    (month, route); the ranking window partitions the much smaller route table by month.
     """
-    f = with_route(fact, flights, ["booking_date_key", "fare_amount"])
     month = F.trunc(key_to_date("booking_date_key"), "month").alias("booking_month")
-    per = f.groupBy(month, "origin_airport_code", "dest_airport_code").agg(money_sum("fare_amount").alias("total_fare"))
+    per = (flight_sums(fact, flights, [month]).groupBy("booking_month", "origin_airport_code", "dest_airport_code")
+           .agg(money_sum("fare").alias("total_fare")))
     w = Window.partitionBy("booking_month").orderBy(F.col("total_fare").desc(), "origin_airport_code",
                                                     "dest_airport_code")
     return (per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)

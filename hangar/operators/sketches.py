@@ -3,15 +3,15 @@
 * distinct counts: HyperLogLog++ (``approx_count_distinct``);
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``), whose
   ``accuracy`` parameter bounds the rank error by 1 / accuracy;
-* heavy hitters: Misra-Gries summaries, built per task over Arrow batches and
-  merged as mergeable summaries, each holding at most ``k`` counters.
+* heavy hitters: frequent-items sketches (``approx_top_k``), whose number of
+  tracked items bounds the error of the counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,67 +29,20 @@ def approx_quantiles(df: DataFrame, by: Sequence, col: str, qs: Sequence[float],
     return df.where(F.col(col).isNotNull()).groupBy(*by).agg(est.alias("_q"))
 
 
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction to at most k counters: subtract the (k+1)-th largest count."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def misra_gries(df: DataFrame, cols: Sequence[str], k: int) -> DataFrame:
-    """Mergeable Misra-Gries summary of the value combinations of ``cols``.
-
-    Returns (cols..., est) with at most k rows. Every estimate undercounts its
-    value by at most n / (k + 1), where n is the number of input rows, and any
-    value with more than n / (k + 1) rows is present. Each task keeps at most k
-    counters between Arrow batches; the per-task summaries (at most k rows each)
-    are summed by key and reduced once more, which preserves the bound.
-    """
-    cols = list(cols)
-    key_schema = [df.schema[c] for c in cols]
-    out_schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_schema]
-                              + [T.StructField("est", T.LongType())])
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            counts = pdf.groupby(cols, dropna=False, sort=False).size()
-            summary = counts if summary.empty else summary.add(counts, fill_value=0)
-            summary = _prune(summary.astype("int64"), k)
-        if not summary.empty:
-            yield summary.rename("est").reset_index()
-
-    local = df.select(*cols).mapInPandas(summarize, out_schema)
-    merged = local.groupBy(*cols).agg(F.sum("est").alias("est"))
-    # The merged table has at most k counters per task; reduce it to k counters.
-    ranked = merged.orderBy(F.col("est").desc()).limit(k + 1).collect()
-    if len(ranked) <= k:
-        rows = [tuple(r) for r in ranked]
-    else:
-        cut = ranked[-1]["est"]
-        rows = [tuple(r[:-1]) + (r["est"] - cut,) for r in ranked[:-1] if r["est"] - cut > 0]
-    return df.sparkSession.createDataFrame(rows, out_schema)
-
-
 def heavy_hitters(df: DataFrame, cols: Sequence[str], support: float = 0.01, error: float = 0.0005) -> DataFrame:
-    """Values with at least ``support`` of the rows, from a Misra-Gries summary.
+    """Value combinations of ``cols`` with at least ``support`` of the rows, from a frequent-items sketch.
 
-    With k = ceil(1 / error) counters, estimates are at most ``error`` * n low.
-    A value is reported when its estimate reaches (support - error) * n, so every
-    value with share >= support is reported and none with share below
-    support - 2 * error is. Returns (cols..., est_rows, share).
+    The sketch tracks enough items for estimates within ``error`` * n. A value is
+    reported when its estimate reaches (support - error) * n, so every value with
+    share >= support is reported and none with share below support - 2 * error is.
+    Rows are read once. Returns (cols..., est_rows, share).
     """
-    import math
-    k = int(math.ceil(1.0 / error))
-    n = df.count()
-    if n == 0:
-        schema = T.StructType([df.schema[c] for c in cols] + [T.StructField("est_rows", T.LongType()),
-                                                              T.StructField("share", T.DoubleType())])
-        return df.sparkSession.createDataFrame([], schema)
-    summary = misra_gries(df, cols, k)
-    return (summary.where(F.col("est") >= F.lit((support - error) * n))
-            .select(*cols, F.col("est").alias("est_rows"), (F.col("est") / F.lit(n)).cast("double").alias("share")))
+    shape = T.StructType([df.schema[c] for c in cols])
+    tracked = math.ceil(3.5 / error)  # the sketch's error is 3.5 / size of its map
+    most = math.ceil(1 / (support - 2 * error))  # no more values than this can be reported
+    top = F.call_function("approx_top_k", F.to_json(F.struct(*cols)), F.lit(most), F.lit(tracked))
+    found = df.agg(F.count(F.lit(1)).alias("n"), top.alias("top"))
+    return (found.select("n", F.inline("top")).where(F.col("count") >= F.lit(support - error) * F.col("n"))
+            .select(F.from_json("item", shape).alias("v"), F.col("count").alias("est_rows"),
+                    (F.col("count") / F.col("n")).cast("double").alias("share"))
+            .select("v.*", "est_rows", "share"))

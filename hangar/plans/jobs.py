@@ -19,13 +19,13 @@ from hangar.operators.partitioning import stored_boundaries, write_partitioned_f
 from hangar.plans import airline as A
 from hangar.plans import history, loads, medallion
 from hangar.plans.warehouse import Warehouse
-from hangar.runtime import work_location
+from hangar.runtime import WAREHOUSE, work_location
 from hangar.sources import bronze, text_feed
 from hangar.sources.store import TableStore
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse.open(spark, root)
+    return Warehouse.open(spark, root, spark.conf.get(WAREHOUSE, None))
 
 
 # ---- silver -------------------------------------------------------------
@@ -338,10 +338,16 @@ def contract_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contract_evolution(spark: SparkSession, root: str) -> DataFrame:
-    """Version 1 and version 2 bookings combined after a schema compatibility check."""
+    """Version 1 and version 2 bookings combined after a schema compatibility check.
+
+    Values that a row's own version has not announced are counted in the table ``unannounced_values``.
+    """
     old = bronze.bronze_scan(spark, root, "bookings", A.BOOKINGS_SCHEMA)
     new = bronze.bronze_scan(spark, root, "bookings_v2", A.BOOKINGS_V2_SCHEMA)
-    return contracts.contract_evolution(old, new, 1, 2)
+    versions = contracts.contract_evolution(old, new, 1, 2)
+    _wh(spark, root).built("unannounced_values", lambda: contracts.unannounced_values(
+        versions, [A.BOOKINGS_CONTRACT, A.BOOKINGS_CONTRACT_V2]))
+    return versions
 
 
 def contract_daily_scorecard(spark: SparkSession, root: str) -> DataFrame:

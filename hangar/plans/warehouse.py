@@ -2,8 +2,10 @@
 
 ``Warehouse`` builds each table once into a snapshot store and reads it back
 from there, so later tables and queries start from written data instead of a
-growing lineage. Opening the same landed folder again in the same session
-reuses the built tables.
+growing lineage. Opening the same landed folder again reuses the built tables:
+in the same session, or in any later one when the warehouse has a named location.
+Tables belong to the files they were built from, so files that land later are
+noticed and the tables built anew.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from hangar.operators.partitioning import write_partitioned_fact
 from hangar.plans import airline as A
 from hangar.plans.history import build_history, keep_aside, quarantined_rows
 from hangar.runtime import work_location
-from hangar.sources.bronze import bronze_scan, read_landed
+from hangar.sources.bronze import bronze_scan, landed_state, read_landed
 from hangar.sources.store import TableStore
 
 
@@ -36,8 +38,11 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, location: str | None = None) -> "Warehouse":
-        """The warehouse of ``root`` in this session, built lazily and reused."""
-        key = (spark.sparkContext.applicationId, root.rstrip("/"), location)
+        """The warehouse of the files now in ``root``, built lazily and reused; private to the session without a location."""
+        landed = landed_state(spark, root)
+        if location:
+            location = f"{location.rstrip('/')}/landed-{landed}"
+        key = (spark.sparkContext.applicationId, root.rstrip("/"), landed, location)
         wh = cls._opened.get(key)
         if wh is None:
             wh = cls._opened[key] = cls(spark, root, location)

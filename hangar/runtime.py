@@ -12,6 +12,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Session setting that names a folder for warehouses which outlive the session.
+WAREHOUSE = "spark.hangar.warehouse"
+
 
 def build_session(master: str = "local[*]", app: str = "hangar", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
@@ -63,7 +66,3 @@ def work_location(spark: SparkSession, name: str) -> str:
     base = checkpoint_dir(spark).rstrip("/")
     # The context appends its own random child folder; keep run folders beside it.
     return f"{base}/hangar-{name}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")

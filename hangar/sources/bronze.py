@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -40,3 +41,12 @@ def conform(df: DataFrame, declared: T.StructType, what: str = "table") -> DataF
 
 def bronze_scan(spark: SparkSession, root: str, name: str, declared: T.StructType) -> DataFrame:
     return conform(read_landed(spark, root, name), declared, name)
+
+
+def landed_state(spark: SparkSession, root: str) -> str:
+    """A mark of the Parquet files in ``root`` by path, size and time; it changes whenever files land, change or go."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(root))
+    mark = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))
+    count, total = files.agg(F.count(F.lit(1)), mark).first()
+    return f"{count}-{int(total or 0) % (1 << 64):016x}"

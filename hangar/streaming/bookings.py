@@ -172,27 +172,35 @@ def arrivals_hourly(spark, location: str) -> DataFrame:
 
 # ---- ingest -------------------------------------------------------------
 def stream_ingest(source: DataFrame, location: str, checkpoint: str, contract: Contract,
-                  watermark: str = "2 days", trigger: dict | None = None):
+                  trigger: dict | None = None):
     """Drop redelivered rows, append contract-valid rows to ``bronze``, quarantine the rest.
 
-    Redeliveries share (booking_id, landed_at); the dedupe state expires with
-    the watermark on ``landed_at``. Both outputs are written per batch id, so a
+    Redeliveries share (booking_id, landed_at), however late they come. Each
+    micro-batch is compared with the deliveries stored for the landing days it
+    holds, in ``<location>/seen``. All outputs are written per batch id, so a
     replayed micro-batch replaces its own rows and every row lands exactly once.
     """
-    prefer_rocksdb_state(source.sparkSession)
-    deduped = (source.withWatermark("landed_at", watermark)
-               .dropDuplicatesWithinWatermark(["booking_id", "landed_at"]))
-    cols = source.columns
+    spark, cols, keys = source.sparkSession, source.columns, ["booking_id", "landed_at"]
+    day = F.coalesce(F.to_date("landed_at"), F.lit("1970-01-01").cast("date"))
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        gated = contract_gate(df, contract).persist()
+        rows = df.dropDuplicates(keys).withColumn("landed_day", day).persist()
+        days = [r[0] for r in rows.select("landed_day").distinct().collect()]
+        seen = read_batches(spark, f"{location}/seen", "booking_id long, landed_at timestamp, landed_day date")
+        seen = seen.where((F.col("batch_id") < batch_id) & F.col("landed_day").isin(days)).alias("s")
+        same = [F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+        fresh = rows.alias("r").join(seen, same, "left_anti").persist()
+        gated = contract_gate(fresh.select(*cols), contract)
         write_batch(gated.where(F.col("verdict") == "accepted").select(*cols), f"{location}/bronze", batch_id)
         write_batch(gated.where(F.col("verdict") == "quarantined").select(*cols, "broken_rules")
                     .withColumn("owner", F.lit(contract.owner)), f"{location}/quarantine", batch_id)
-        gated.unpersist()
+        write_batch(fresh.select(*keys, "landed_day").repartition("landed_day"), f"{location}/seen", batch_id,
+                    ["landed_day"])
+        fresh.unpersist()
+        rows.unpersist()
 
     t = trigger or {"availableNow": True}
-    return (deduped.writeStream.foreachBatch(on_batch)
+    return (source.writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", f"{checkpoint}/ingest").trigger(**t).start())
 
 

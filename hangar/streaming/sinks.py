@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``batch_id=<id>``, replacing a replayed batch's rows."""
+def write_batch(df: DataFrame, path: str, batch_id: int, within: Sequence[str] = ()) -> None:
+    """Write one micro-batch's rows under ``batch_id=<id>`` (and ``within``), replacing a replayed batch's rows."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *within).parquet(path))
 
 
 def read_batches(spark, path: str, schema_ddl: str | None = None) -> DataFrame:

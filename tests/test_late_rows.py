@@ -1,6 +1,7 @@
 """Rows that come late, split or incomplete are stored, never lost. All rows are made up."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from hangar.operators.scd import scd2_apply, scd2_apply_many
 from hangar.plans import airline as A
 from hangar.plans.history import apply_extract, build_history, seed_history
 from hangar.sources.store import TableStore
+from hangar.streaming.bookings import ingested_rows, stream_ingest
 from hangar.streaming.passengers import apply_staged, staged_rows, stream_apply_extracts
 
 UPDATES = "passenger_id long, passenger_name string, home_airport_code string, frequent_flyer_tier string, feed_date date"
@@ -59,3 +61,20 @@ def test_null_in_the_current_row_never_differs(spark, tmp_path):
         step, _ = scd2_apply(step, feed.where(F.col("feed_date") == F.lit(r[4])), A.PASSENGER_SCD, r[4])
     once = scd2_apply_many(store.read("h"), feed, A.PASSENGER_SCD, "feed_date").dim
     assert sorted(map(str, once.collect())) == sorted(map(str, step.collect())) and once.count() == 4
+
+
+def test_late_first_delivery_is_stored_and_redelivery_is_not(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+
+    def row(booking, landed):
+        day = dt.date(2024, 5, 1)
+        return (booking, 1, 1, day, day, "Economy", Decimal(10), Decimal(1), "Confirmed", 5, day, landed)
+
+    june, may = dt.datetime(2024, 6, 1), dt.datetime(2024, 5, 1)
+    for rows in ([row(1, june), row(1, june)], [row(2, may), row(1, june), row(None, may)], [row(2, may), row(None, may)]):
+        spark.createDataFrame(rows, A.BOOKINGS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        source = spark.readStream.schema(A.BOOKINGS_SCHEMA).parquet(landing)
+        stream_ingest(source, out, str(tmp_path / "progress"), A.BOOKINGS_CONTRACT).awaitTermination()
+    stored = ingested_rows(spark, out, ["booking_id", "landed_at"]).collect()
+    assert sorted(map(tuple, stored)) == [(1, june), (2, may)]
+    assert spark.read.parquet(f"{out}/quarantine").count() == 1

@@ -46,3 +46,8 @@ def test_large_dimension_lookup_salts_the_hot_key(spark, capsys):
     assert joined.count() == 30000
     small = plan(lookup_join(fact, dim.limit(50), "k", "left"), capsys)
     assert "BroadcastHashJoin" in small and "_salt" not in small
+
+
+def test_route_sales_are_summed_before_flights_are_looked_up(spark, sf001):
+    plan = jobs.route_revenue(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.index("Join"):]
