@@ -177,7 +177,7 @@ def stream_ingest(source: DataFrame, location: str, checkpoint: str, contract: C
 
     Redeliveries share (booking_id, landed_at), however late they come. Each
     micro-batch is compared with the deliveries stored for the landing days it
-    holds, in ``<location>/seen``. All outputs are written per batch id, so a
+    holds, in ``<location>/seen``, whose files are sorted by day so that others are skipped. All outputs are written per batch id, so a
     replayed micro-batch replaces its own rows and every row lands exactly once.
     """
     spark, cols, keys = source.sparkSession, source.columns, ["booking_id", "landed_at"]
@@ -194,8 +194,7 @@ def stream_ingest(source: DataFrame, location: str, checkpoint: str, contract: C
         write_batch(gated.where(F.col("verdict") == "accepted").select(*cols), f"{location}/bronze", batch_id)
         write_batch(gated.where(F.col("verdict") == "quarantined").select(*cols, "broken_rules")
                     .withColumn("owner", F.lit(contract.owner)), f"{location}/quarantine", batch_id)
-        write_batch(fresh.select(*keys, "landed_day").repartition("landed_day"), f"{location}/seen", batch_id,
-                    ["landed_day"])
+        write_batch(fresh.select(*keys, "landed_day").sort("landed_day"), f"{location}/seen", batch_id)
         fresh.unpersist()
         rows.unpersist()
 
