@@ -31,7 +31,7 @@ LOOKALIKES = dict(zip("авекмнорстухіјѕԁԛԝαβεικνορτυ
 #: Digits and signs that stand for letters inside words.
 SUBSTITUTES = dict(zip("0134578@$", "oieastbas"))
 INSIDE = re.compile(r"[0134578@$!|](?=[^\W\d_])|(?<=[^\W\d_])[0134578]")
-INVISIBLE = re.compile("[­​-‏⁠﻿]")
+INVISIBLE = re.compile("[\u00ad\u200b-\u200f\u2060\ufeff]")
 APART = re.compile(r"[\W_]+")
 FOLDED = str.maketrans(LOOKALIKES)
 
