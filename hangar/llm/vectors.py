@@ -51,10 +51,13 @@ def _pivots(vectors: DataFrame, seed: int) -> np.ndarray:
 
 
 def _lists(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Rows (key, vec_id): the vector is in the list of each two of its nearest pivots. near: those pivots, in order."""
+    """Rows (key, vec_id): the vector is in the list of each two of its nearest pivots. near: those pivots, in order.
+
+    With NEAREST pivots or fewer, all vectors would share all of them: one list then holds every vector.
+    """
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
-    count = min(NEAREST, len(pivots))
-    left, right = np.triu_indices(count, 1)
+    together = len(pivots) <= NEAREST
+    left, right = np.triu_indices(2 if together else NEAREST, 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         points = shared.value
@@ -65,9 +68,12 @@ def _lists(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
                 batch = batch.filter(right_size)
                 if not len(batch):
                     continue
-                x = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
-                near = np.argpartition(-(x / np.abs(x).max(1, keepdims=True)) @ points.T, count - 1, axis=1)[:, :count]
-                near = np.sort(near, axis=1).astype(np.int64)
+                if together:
+                    near = np.tile(np.arange(2), (len(batch), 1))
+                else:
+                    x = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+                    x = x / np.abs(x).max(1, keepdims=True)
+                    near = np.sort(np.argpartition(-x @ points.T, NEAREST - 1, axis=1)[:, :NEAREST], axis=1).astype(np.int64)
                 keys = near[:, left] * MOST_PIVOTS + near[:, right]
                 place = pa.array(np.repeat(np.arange(len(batch)), len(left)))
                 yield pa.RecordBatch.from_arrays(
@@ -116,7 +122,8 @@ def similar_vectors(table: DataFrame, least: float = 0.9, seed: int = 5) -> Data
     (smallest vec_id reachable by links, itself included), kept (vec_id = component_id).
 
     Every link returned has been computed; a link is missed if two vectors share fewer
-    than two of their NEAREST pivots. Equal vectors are compared once and counted as often
+    than two of their NEAREST pivots. Vectors that all lie close together are compared
+    in full, each with each. Equal vectors are compared once and counted as often
     as they occur, and only counts and connecting links leave a list, never all its
     pairs. Null, zero and empty vectors, and those with null or non-finite components,
     link with nothing, as do unequal vectors of another length than most. Repeated rows
