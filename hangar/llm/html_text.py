@@ -39,6 +39,11 @@ FURNITURE = re.compile(
     r"comments?|disqus|respond|replies|nav\w*|menu|breadcrumbs?|sidebar|side|aside|widget\w*|footer|header|masthead|"
     r"related|recommend\w*|share|sharing|social|newsletter|subscribe|signup|pagination|pager|toolbar|search|"
     r"complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
+#: Names that begin like this mark reader comments, which can be longer than the article.
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus|respond|replies)(?:$|[\s_-])", re.I)
+#: Elements that belong to an article even if all their text is a link.
+LINKED = set("h1 h2 h3 h4 h5 h6 li dt dd".split())
+LISTS = set("ul ol dl".split())
 #: An open element of the key is closed by the elements of the value.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
              "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"},
@@ -48,19 +53,19 @@ SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "td": {"table"}, "th":
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "skipped", "named", "size", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Node | None, skipped: bool, named: bool = False):
+        self.tag, self.parent, self.skipped, self.named = tag, parent, skipped or named, named and not skipped
         self.parts: list[Node | str] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.size = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
 def parse(page: str) -> Node:
     """The tree of a page, however broken: open elements end where browsers end them, or with their parent."""
     root = node = Node("html", None, False)
-    at = 0
+    at, named = 0, False
     while at < len(page):
         match = TOKEN.search(page, at)
         if not match:
@@ -90,18 +95,46 @@ def parse(page: str) -> Node:
                 break
             up = up.parent
         marks = " ".join(m.strip("\"'") for m in KIND.findall(attributes)) if attributes else ""
-        hidden = tag in SKIPPED or bool(marks and tag not in ("article", "main", "html", "body") and FURNITURE.search(marks)) \
-            or bool(attributes and re.search(r"(?:^|\s)hidden(?:$|[\s=])|display\s*:\s*none", attributes))
-        child = Node(tag, node, hidden)
+        furniture = bool(marks and tag not in ("article", "main", "html", "body") and FURNITURE.search(marks))
+        hidden = tag in SKIPPED or bool(attributes and re.search(r"(?:^|\s)hidden(?:$|[\s=])|display\s*:\s*none", attributes)) \
+            or bool(furniture and COMMENTS.search(marks))
+        child = Node(tag, node, hidden, furniture)
+        named |= child.named
         node.parts.append(child)
         if tag in RAW:
             end = re.compile(f"</{tag}\\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID and not attributes.endswith("/"):
             node = child
+    if named:
+        show_wrappers(root)
     return root
 
 
+def show_wrappers(root: Node) -> None:
+    """Shows elements hidden by their names that hold the bulk of a page's text, such as a wrapper named has-sidebar.
+
+    That is more than half of all text, and more than three times the text shown without them,
+    in blocks of its own: an advert beside a very short article is often just a longer line.
+    """
+    nodes = [root]
+    for node in nodes:
+        nodes += [p for p in node.parts if isinstance(p, Node) and (p.named or not p.skipped)]
+    for node in reversed(nodes):
+        node.size += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        if node.parent:
+            node.parent.size += node.size
+    shown, top = 0, root
+    while top:
+        inside = _in_order(top)
+        hidden = [p for node in inside for p in node.parts if isinstance(p, Node) and p.named]
+        shown += top.size - sum(p.size for p in hidden)
+        top = next((p for p in hidden if 2 * p.size > root.size and p.size > 3 * shown and any(
+            isinstance(x, Node) and x.size and x.tag in BLOCKS for x in p.parts)), None)
+        if top:
+            top.skipped = top.named = False
+
+
 def _in_order(root: Node) -> list[Node]:
     """All nodes that can hold text, parents first."""
     nodes = [root]
@@ -152,6 +185,7 @@ def main_text(page: str | None) -> str:
             isinstance(p, Node) and not p.skipped and p is not best and p.density >= threshold and p.chars
             for p in best.parent.parts):
         best = best.parent
+    kept = LINKED if best.tag in ("body", "html") else LINKED | LISTS
     lines: list[str] = []
     line: list[str] = []
 
@@ -170,7 +204,7 @@ def main_text(page: str | None) -> str:
             line.append(part)
         elif part.tag == "br":
             line.append(" ")
-        elif part.skipped or (part.link_chars > 0.7 * part.chars and part.density < threshold and part.tag in BLOCKS):
+        elif part.skipped or (part.link_chars > 0.7 * part.chars and part.density < threshold and part.tag in BLOCKS - kept):
             if part.tag in BLOCKS:
                 end_line()
         else:
@@ -186,7 +220,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Rows (page_id, url, text, n_chars) for every row of `pages` (page_id, url, html).
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-    comments are left out. A null or empty page, or one without text, gives an empty text.
+    comments are left out; headings and lists of links inside the article stay. A null or empty page, or one without text, gives an empty text.
     n_chars counts code points. Broken markup is read as browsers read it, as far as that matters for text.
     """
 
