@@ -23,22 +23,26 @@ PIVOTS_APART = 0.7
 BLOCK = 512
 
 
-def _pivots(vectors: DataFrame, seed: int) -> np.ndarray:
-    """Unit vectors, none close to another: a sample by lowest hash of 8 for each square root of the vectors.
+def _pivots(vectors: DataFrame, seed: int) -> dict[int, np.ndarray]:
+    """Pivots for each length of vectors; BLOCK vectors of a length or fewer need none, as one list holds them."""
+    length = F.size("vector")
+    sizes = vectors.groupBy(length.alias("length")).agg(F.count("*").alias("n")).where(F.col("n") > BLOCK).collect()
+    return {r.length: _sample(vectors.where(length == r.length), r.n, seed) for r in sizes}
+
+
+def _sample(vectors: DataFrame, n: int, seed: int) -> np.ndarray:
+    """Of `n` vectors of one length: unit vectors, none close to another: a sample by lowest hash of 8 for each square root of the vectors.
 
     The sample holds MOST_PIVOTS at most. Of a dense group of vectors one pivot stays,
     else the group's members would each be nearest to other pivots.
     """
-    n = vectors.count()
     wanted = int(min(MOST_PIVOTS, max(32, 8 * n ** 0.5)))
     sample = written(vectors.orderBy(F.xxhash64("code", F.lit(seed))).limit(wanted).select("vector"), "pivots")
     rows = sample.toArrow()["vector"]
-    found = [np.asarray(x, float) for x in rows.to_pylist()]
-    length = int(np.bincount([len(x) for x in found]).argmax()) if found else 1
-    found = [x / np.abs(x).max() for x in found if len(x) == length]
-    points = np.stack(found) if found else np.zeros((0, length))
+    points = np.stack([np.asarray(x, float) for x in rows.to_pylist()])
+    points /= np.abs(points).max(1, keepdims=True)
     points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
-    kept = np.zeros((0, length), np.float32)
+    kept = np.zeros((0, points.shape[1]), np.float32)
     for at in range(0, len(points), 512):
         block = points[at:at + 512]
         block = block[(block @ kept.T < PIVOTS_APART).all(1)]
@@ -50,36 +54,37 @@ def _pivots(vectors: DataFrame, seed: int) -> np.ndarray:
     return kept
 
 
-def _lists(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+def _lists(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
     """Rows (key, vec_id): the vector is in the list of each two of its nearest pivots. near: those pivots, in order.
 
-    With NEAREST pivots or fewer, all vectors would share all of them: one list then holds every vector.
+    Each length of vectors has lists of its own. With NEAREST pivots or fewer, its vectors
+    would share all of them: one list then holds every vector of that length.
     """
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
-    together = len(pivots) <= NEAREST
-    left, right = np.triu_indices(2 if together else NEAREST, 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        points = shared.value
         for whole in batches:
             for at in range(0, len(whole), 1024):
-                batch = whole.slice(at, 1024)
-                right_size = pa.compute.equal(pa.compute.list_value_length(batch["vector"]), points.shape[1])
-                batch = batch.filter(right_size)
-                if not len(batch):
-                    continue
-                if together:
-                    near = np.tile(np.arange(2), (len(batch), 1))
-                else:
-                    x = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
-                    x = x / np.abs(x).max(1, keepdims=True)
-                    near = np.sort(np.argpartition(-x @ points.T, NEAREST - 1, axis=1)[:, :NEAREST], axis=1).astype(np.int64)
-                keys = near[:, left] * MOST_PIVOTS + near[:, right]
-                place = pa.array(np.repeat(np.arange(len(batch)), len(left)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.ravel()), batch["vec_id"].take(place),
-                     pa.array([r.tobytes() for r in near.astype("<i4")], pa.binary()).take(place)],
-                    ["key", "vec_id", "near"])
+                some = whole.slice(at, 1024)
+                lengths = pa.compute.list_value_length(some["vector"])
+                for length in lengths.unique().to_pylist():
+                    yield listed(some.filter(pa.compute.equal(lengths, length)), length)
+
+    def listed(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
+        points = shared.value.get(length, ())
+        if len(points) <= NEAREST:
+            near = np.tile(np.arange(2), (len(batch), 1))
+        else:
+            x = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+            x = x / np.abs(x).max(1, keepdims=True)
+            near = np.sort(np.argpartition(-x @ points.T, NEAREST - 1, axis=1)[:, :NEAREST], axis=1).astype(np.int64)
+        left, right = np.triu_indices(near.shape[1], 1)
+        keys = (length * MOST_PIVOTS + near[:, left]) * MOST_PIVOTS + near[:, right]
+        place = pa.array(np.repeat(np.arange(len(batch)), len(left)))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys.ravel()), batch["vec_id"].take(place),
+             pa.array([r.tobytes() for r in near.astype("<i4")], pa.binary()).take(place)],
+            ["key", "vec_id", "near"])
 
     return vectors.select("vec_id", "vector").mapInArrow(run, "key long, vec_id long, near binary")
 
@@ -126,7 +131,7 @@ def similar_vectors(table: DataFrame, least: float = 0.9, seed: int = 5) -> Data
     in full, each with each. Equal vectors are compared once and counted as often
     as they occur, and only counts and connecting links leave a list, never all its
     pairs. Null, zero and empty vectors, and those with null or non-finite components,
-    link with nothing, as do unequal vectors of another length than most. Repeated rows
+    link with nothing; the others link only with vectors of their own length. Repeated rows
     link with each other; a null vec_id links with nothing.
     """
     vector = F.col("embedding").cast("array<double>")
