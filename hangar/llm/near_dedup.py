@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hangar.llm.spread import by_cell, cells, components, may_compare, spanning, written
+from hangar.llm.spread import by_cell, cells, components, join_checked, may_compare, spanning, written
 from hangar.llm.words import U, hash_words, mix, shingles
 
 SKETCH = 40
@@ -166,10 +166,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with one of each class of near-duplicates, and one row of each doc_id; columns as in `docs`.
+    """The documents with one of each class of near-duplicates; columns as in `docs`.
 
-    Rows with a null doc_id all stay, as nothing tells them apart.
+    Different texts under one doc_id are documents of their own; rows equal in doc_id and text
+    are one. Rows with a null doc_id all stay.
     """
-    gone = near_duplicates(docs, width, percent).where("not kept").select("doc_id").distinct()
-    left = docs.join(gone, "doc_id", "left_anti")
-    return left.where("doc_id is not null").dropDuplicates(["doc_id"]).union(left.where("doc_id is null"))
+    text = F.xxhash64("text")
+    several = written(docs.groupBy("doc_id").agg(F.min(text).alias("__first"), F.max(text).alias("__last")).where(
+        "doc_id is not null and __first <> __last").select("doc_id", "__first"), "shared-ids")
+    # The further texts of an id get ids above all others, so that others are kept before them.
+    further = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+    rows = join_checked(docs, several, ["doc_id"]).withColumn(
+        "__row", F.when(text != F.col("__first"), further).otherwise(F.col("doc_id").cast("long"))).drop("__first")
+    found = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), width, percent)
+    gone = found.where("not kept").select(F.col("doc_id").alias("__row")).distinct()
+    left = rows.join(gone, "__row", "left_anti")
+    return left.where("doc_id is not null").dropDuplicates(["__row"]).union(left.where("doc_id is null")).select(*docs.columns)

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangar.llm.spread import join_checked, written
@@ -49,18 +49,23 @@ def count_texts(texts: pa.Array) -> np.ndarray:
     return np.array(counts, np.int64).reshape(-1, len(COUNTS))
 
 
+def row_hash() -> Column:
+    """A hash of all that a document is judged by; tells rows of one doc_id apart."""
+    return F.xxhash64(*(F.col(c).cast("string") for c in ("text", "lang", "source")))
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, lang, source) with the counts named in COUNTS."""
+    """Rows (doc_id, lang, source, row_hash) with the counts named in COUNTS."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("doc_id", "lang", "source")),
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("doc_id", "lang", "source", "row_hash")),
                                               *(pa.array(c) for c in count_texts(batch["text"]).T)],
-                                             ["doc_id", "lang", "source", *COUNTS])
+                                             ["doc_id", "lang", "source", "row_hash", *COUNTS])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("source").cast("string"),
-                       F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS))
+                       F.col("text").cast("string"), row_hash().alias("row_hash")).mapInArrow(
+        run, "doc_id long, lang string, source string, row_hash long, " + ", ".join(f"{c} long" for c in COUNTS))
 
 
 def _repeated(hashes: np.ndarray) -> int:
@@ -146,7 +151,7 @@ def flag_outliers(stats: DataFrame, z: float = 6.0) -> DataFrame:
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
-    """Counts and verdict of every document: doc_id, COUNTS, distance, base_failed, kept.
+    """Counts and verdict of every document: doc_id, row_hash, COUNTS, distance, base_failed, kept.
 
     base_failed: fewer than 50 words, or more than half of the words in repeated
     three-word windows. The others are kept unless they are outliers of their
@@ -157,13 +162,14 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     stats = stats.withColumn("base_failed", failed)
     judged = flag_outliers(stats.where("not base_failed").withColumns(_features()))
-    columns = ["doc_id", "lang", "source", *COUNTS, "base_failed"]
+    columns = ["doc_id", "lang", "source", "row_hash", *COUNTS, "base_failed"]
     passed = judged.select(*columns, "distance", (~F.col("outlier")).alias("kept"))
     return stats.where("base_failed").select(*columns, F.lit(None).cast("double").alias("distance"),
                                              F.lit(False).alias("kept")).union(passed)
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` that the quality rules keep; a row with a null doc_id is dropped, as it cannot be told apart."""
-    good = quality_verdicts(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi")
+    """The rows of `docs` that the quality rules keep, each by its own verdict, also where doc_ids are null or shared."""
+    good = quality_verdicts(docs).where("kept").select(F.col("doc_id").alias("__id"), F.col("row_hash").alias("__hash")).distinct()
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("__id")) & (row_hash() == F.col("__hash"))
+    return docs.join(good, same, "left_semi")
