@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hangar.llm.outliers import count_texts
-from hangar.llm.spread import fold
+from hangar.llm.spread import distinct_sample, fold
 from hangar.llm.words import U, hash_words
 
 BUCKETS = 1024
@@ -77,8 +77,8 @@ def fit(x: np.ndarray, y: np.ndarray, seed: int = 3) -> Machine:
 
 
 def train(labelled: DataFrame, seed: int = 3) -> Machine:
-    """Fits on rows (text, n_chars, label): the TRAIN_ROWS with the lowest hash, in one task."""
-    sample = labelled.where("label is not null").orderBy(F.xxhash64("text", F.lit(seed)), "label").limit(TRAIN_ROWS)
+    """Fits on rows (text, text_hash, n_chars, label): TRAIN_ROWS different texts at most, in one task."""
+    sample = distinct_sample(labelled, TRAIN_ROWS, seed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         x, y = [np.zeros((0, BUCKETS + 9), np.float32)], [np.zeros(0)]
@@ -121,7 +121,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
     their lack of words; null labels are ignored; without any labels all scores are 0.5.
     """
     known = labels.where(fold("doc_id", 5) != held_out).select("doc_id", F.col(label).alias("label"))
-    machine = train(docs.select("doc_id", "text", "n_chars").join(known, "doc_id"))
+    machine = train(docs.select("doc_id", "text", "n_chars", F.xxhash64("text").alias("text_hash")).join(known, "doc_id"))
     scored = score_quality(docs, machine)
     return scored.select("doc_id", (fold("doc_id", 5) == held_out).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))

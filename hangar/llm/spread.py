@@ -38,6 +38,21 @@ def fold(doc_id: str, parts: int) -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % parts
 
 
+def distinct_sample(labelled: DataFrame, limit: int, seed: int) -> DataFrame:
+    """Of the labelled rows (text, text_hash, label), one for each different text and label: the `limit` with the lowest hashes.
+
+    The highest hash that belongs to the sample is found first, from hashes alone, so
+    that only the sample's texts are shuffled. For that, text_hash has to be made
+    before documents and labels are joined. Other columns have their least value.
+    """
+    known, place = labelled.where("label is not null"), F.xxhash64("text_hash", F.lit(seed))
+    lowest = known.select(place.alias("place"), "label").distinct().orderBy("place", "label").limit(limit)
+    last = lowest.agg(F.max("place")).first()[0]
+    others = [F.min(c).alias(c) for c in labelled.columns if c not in ("text", "text_hash", "label")]
+    rows = known.where(place <= F.lit(last)).groupBy("text", "text_hash", "label").agg(F.count("*").alias("copies"), *others)
+    return rows.orderBy(place, "label").limit(limit)
+
+
 def cells(rows: DataFrame, key: str, member: str, limit: int) -> DataFrame:
     """Deals the rows of each key to cells in which every two of its rows meet.
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hangar.llm.spread import fold, written
+from hangar.llm.spread import distinct_sample, fold, written
 
 TRAIN_ROWS = 20_000
 ENTRIES = 2_000
@@ -140,13 +140,13 @@ def _count_terms(sample: DataFrame, terms: Callable[[], Callable[[str], set[str]
 
 
 def learn_lexicon(labelled: DataFrame, seed: int = 3) -> Lexicon:
-    """Learns entries, exception phrases and calibration from rows (text, label), TRAIN_ROWS at most.
+    """Learns entries, exception phrases and calibration from rows (text, text_hash, label), from TRAIN_ROWS different texts at most.
 
     A term becomes an entry if LEAST_DOCS toxic documents hold it and it is at least
     20 times as frequent there as in clean ones. A phrase of a matched word and a neighbour
     that LEAST_DOCS clean documents and no toxic one hold is an exception.
     """
-    sample = labelled.where("label is not null").orderBy(F.xxhash64("text", F.lit(seed)), "label").limit(TRAIN_ROWS)
+    sample = distinct_sample(labelled, TRAIN_ROWS, seed)
     sample = written(sample.select(F.col("text").cast("string"), F.col("label").cast("int")).repartition(
         max(2, labelled.sparkSession.sparkContext.defaultParallelism)), "labelled")
     sizes = {r.toxic: r["count"] for r in sample.groupBy((F.col("label") != 0).alias("toxic")).count().collect()}
@@ -195,7 +195,7 @@ def classify_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     are ignored; without labels the lexicon is empty and nothing is toxic.
     """
     known = labels.where(fold("doc_id", 5) != held_out).select("doc_id", F.col(label).alias("label"))
-    lexicon = learn_lexicon(docs.select("doc_id", "text").join(known, "doc_id"))
+    lexicon = learn_lexicon(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(known, "doc_id"))
     return score_toxicity(docs, lexicon).select(
         "doc_id", (fold("doc_id", 5) == held_out).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
