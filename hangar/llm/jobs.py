@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangar.llm import fm, html_text, language_model, line_dedup, mixing, near_dedup, outliers, packing, toxicity, vectors
+from hangar.llm import (fm, html_text, language_model, line_dedup, merges, mixing, near_dedup, outliers, packing, periodic,
+                        toxicity, vectors, whitening)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -68,3 +69,26 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """The likelihood of every document under a hidden Markov model of the corpus, beside a word-frequency baseline."""
     return language_model.score_texts(_table(spark, root, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The embeddings along the eight leading components of their covariance, in standard deviations.
+
+    Components are first made whole numbers (1,024 to the unit, from 100,000), so that sums over any number of rows are exact.
+    """
+    x = whitening.fixed_point(F.col("embedding"), scale=1024, offset=100_000)
+    return whitening.whiten(_table(spark, root, "embeddings").select("vec_id", x.alias("x")), components=8)
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Checksums of every document's token ids and of the text that decoding them gives."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    coded = merges.encode_texts(_table(spark, root, "documents"), file)
+    return merges.decode_ids(coded, file).select(
+        "doc_id", "n_tokens", F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Runs of 24 words and three periods or more in documents, as digests."""
+    return periodic.run_digests(periodic.periodic_runs(docs, least=24, repeats=3))
