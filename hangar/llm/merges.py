@@ -22,22 +22,67 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The byte-level split rule: English contractions, letters, digits, other characters with the space before them, white space.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Every word of the rule lies within a run of white space and the run of other characters behind it.
-SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-RUNS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-HELD_STATES = 1_000_000
-HELD_RUNS = 1_000_000
-HELD_RUN_CHARACTERS = 64
+from hangar.llm.words import hash_parts, text_slices
+
+SPACE, LETTER, NUMBER, OTHER = range(4)
+CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+HELD_STATES = 400_000
 LONG_WORD = 256
-BATCH_CHARACTERS = 1 << 22
 
 
+@lru_cache(maxsize=1)
+def _classes() -> np.ndarray:
+    """Whether each Unicode character is white space, a letter, a number or something else."""
+    characters = "".join(chr(c) if not 0xD800 <= c < 0xE000 else "#" for c in range(0x110000))
+    table = np.full(len(characters), OTHER, np.uint8)
+    for kind, pattern in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        for found in regex.finditer(pattern, characters):
+            table[found.start():found.end()] = kind
+    return table
+
+
+def split_words(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where the words of UTF-8 texts start, by the split rule of byte-level tokenizers; `bounds` are the texts' bounds.
+
+    Letters, numbers and other characters in a row are words, with the space before them if there
+    is one. Of white space before a word its last character is apart from the rest. An English
+    contraction ('s, 't, 're, 've, 'm, 'll, 'd) at the start of a word is a word.
+    """
+    if not len(data):
+        return np.zeros(0, np.int64)
+    characters, at = data, None
+    if data.max() > 127:
+        characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        at = np.flatnonzero((data & 0xC0) != 0x80)
+        bounds = np.searchsorted(at, bounds)
+    n = len(characters)
+    kind = _classes()[characters]
+    first = np.zeros(n + 4, bool)
+    first[bounds[bounds <= n]] = True
+    new = first[:n].copy()
+    new[1:] |= kind[1:] != kind[:-1]
+    start = new.copy()
+    start[1:] &= first[1:n] | (kind[1:] == SPACE) | (characters[:-1] != 32)
+    start[:-1] |= (kind[:-1] == SPACE) & (kind[1:] != SPACE) & ~first[1:n]
+    quotes = np.flatnonzero(start & (characters == 39))
+    after = np.concatenate([characters, np.zeros(3, characters.dtype)])
+    for letters in CONTRACTIONS:
+        found = quotes
+        for k, letter in enumerate(letters, 1):
+            found = found[(after[found + k] == ord(letter)) & ~first[found + k]]
+        start[found + 1] = False
+        ends = found + 1 + len(letters)
+        start[ends[ends < n]] = True
+    places = np.flatnonzero(start)
+    return places if at is None else at[places]
+
+
+@lru_cache(maxsize=1)
 def _byte_symbols() -> dict[str, int]:
     """The printable character that stands for each byte in byte-level vocabularies: itself if printable, else from U+0100 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -45,13 +90,23 @@ def _byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _label(token: str) -> bytes:
+    return bytes(map(_byte_symbols().__getitem__, token))
+
+
+def _described(file: str) -> tuple[dict, dict[bytes, int]]:
+    """The model part of a tokenizer file, and the ids of the texts of its special tokens."""
+    with open(file, encoding="utf-8") as source:
+        described = json.load(source)
+    return described["model"], {t["content"].encode(): t["id"] for t in described["added_tokens"]}
+
+
 class MergeAutomaton:
     """The tokens of a byte-level vocabulary as arcs, and the states between them."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
-        symbols = _byte_symbols()
-        self.labels: dict[int, bytes] = {i: bytes(symbols[c] for c in token) for token, i in vocabulary.items()}
-        self.first = {vocabulary[c]: -1 for c in symbols if c in vocabulary}
+        self.labels = {i: _label(token) for token, i in vocabulary.items()}
+        self.first = {vocabulary[c]: -1 for c in _byte_symbols()}
         self.copied: dict[int, tuple[int, int]] = {}
         self.removed: dict[tuple[int, int], int] = {}
         for time, (a, b) in enumerate(merges):
@@ -152,13 +207,10 @@ class MergeAutomaton:
             state[:n] = np.array(following)[place]
             ended[at] = np.array([self.ends[x] for x in following], np.int32)[place]
 
-    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words of the split rule in `words`, and the number of ids of each."""
+    def encode_words(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The ids of words of the split rule, given as places in `data`: all ids, and each word's first place and number among them."""
         if len(self.progress) > HELD_STATES:
             self._forget()
-        data = np.frombuffer(b"".join(words), np.uint8)
-        sizes = np.array([len(w) for w in words], np.int64)
-        starts = np.cumsum(sizes) - sizes
         ended = np.zeros(len(data), np.int32)
         short = sizes <= LONG_WORD
         self._read(data, starts[short], sizes[short], ended)
@@ -173,73 +225,67 @@ class MergeAutomaton:
             met[at] = True
             at = at - self.lengths[ended[at - 1]]
             at, first = at[at > first], first[at > first]
-        ids = ended[met[1:]]
         before = np.concatenate([[0], np.cumsum(met[1:])])
-        return ids, before[starts + sizes] - before[starts]
+        return ended[met[1:]], before[starts], before[starts + sizes] - before[starts]
 
 
-class Tokenizer:
-    """A byte-level tokenizer file: the automaton of its merges, and special tokens, whose texts are never split."""
+class Encoder:
+    """A byte-level tokenizer: the automaton of its merges, and special tokens, whose texts are never split."""
 
     def __init__(self, file: str):
-        with open(file, encoding="utf-8") as source:
-            described = json.load(source)
-        model = described["model"]
+        model, self.special = _described(file)
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        added = {t["content"]: t["id"] for t in described["added_tokens"]}
-        vocabulary = {t: i for t, i in model["vocab"].items() if t not in added}
-        self.automaton = MergeAutomaton(vocabulary, pairs)
-        self.labels = self.automaton.labels | {i: t.encode() for t, i in added.items()}
-        longest = sorted(added, key=len, reverse=True)
-        self.special = {t: np.int32(i).tobytes() for t, i in added.items()}
-        self.held = dict(self.special)
-        self.cut = re.compile("(" + "|".join(map(re.escape, longest)) + ")") if longest else None
-
-    def _learn(self, runs: list[str]) -> dict[str, bytes]:
-        """The ids, as bytes, of runs of white space and other characters."""
-        words = [WORDS.findall(run) for run in runs]
-        ids, sizes = self.automaton.encode_words([w.encode() for found in words for w in found])
-        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([len(found) for found in words])].tolist() if runs else []
-        raw = ids.tobytes()
-        return {run: raw[4 * a:4 * b] for run, a, b in zip(runs, [0, *ends], ends)}
-
-    def _runs(self, text: str) -> list[str]:
-        if self.cut is None or not self.cut.search(text):
-            return RUNS.findall(text)
-        return [run for part in self.cut.split(text) for run in ([part] if part in self.special else RUNS.findall(part))]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text. Each different run of the texts is encoded once, and short ones are held for later texts."""
-        if len(self.held) > HELD_RUNS:
-            self.held = dict(self.special)
-        split = [self._runs(text) for text in texts]
-        known = [list(map(self.held.get, runs)) for runs in split]
-        fresh = list({run for runs, ids in zip(split, known) if None in ids for run, x in zip(runs, ids) if x is None})
-        self.held |= self._learn(fresh)
-        known = [list(map(self.held.get, runs)) if None in ids else ids for runs, ids in zip(split, known)]
-        found = [np.frombuffer(b"".join(ids), np.int32) for ids in known]
-        for run in fresh:
-            if len(run) > HELD_RUN_CHARACTERS:
-                del self.held[run]
-        return found
-
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
+        self.automaton = MergeAutomaton({t: i for t, i in model["vocab"].items() if t.encode() not in self.special}, pairs)
+        longest = sorted(self.special, key=len, reverse=True)
+        self.cut = re.compile(b"|".join(map(re.escape, longest))) if longest else None
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of UTF-8 texts with these bounds in `data`, and each text's bounds among them. Equal words are encoded once."""
+        raw, special = data.tobytes(), []
+        if self.cut and self.cut.search(raw):
+            special = [found.span() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()) for found in self.cut.finditer(raw, a, b)]
+        starts = split_words(data, np.unique(np.concatenate([bounds, np.array(special, np.int64).ravel()])))
+        for a, b in special:
+            starts = starts[(starts <= a) | (starts >= b)]
+        ends = np.append(starts[1:], len(data))[:len(starts)]
+        _, one, word = np.unique(hash_parts(data, starts, ends), return_index=True, return_inverse=True)
+        ids, begin, size = self.automaton.encode_words(data, starts[one], (ends - starts)[one])
+        for k, (a, b) in enumerate(special):
+            at = word[np.searchsorted(starts, a)]
+            begin[at], size[at] = len(ids) + k, 1
+        ids = np.concatenate([ids, np.array([self.special[raw[a:b]] for a, b in special], np.int32)])
+        return parts_of(ids, begin[word], size[word]), np.concatenate([[0], np.cumsum(size[word])])[np.searchsorted(starts, bounds)]
+
+
+def parts_of(values: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The parts values[begin:begin + size], one after the other."""
+    return values[np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum())]
+
+
+class Decoder:
+    """The labels of a tokenizer's arcs, one after the other."""
 
+    def __init__(self, file: str):
+        model, special = _described(file)
+        labels = {i: _label(t) for t, i in model["vocab"].items()} | {i: t for t, i in special.items()}
+        ids = sorted(labels)
+        self.data = np.frombuffer(b"".join(labels[i] for i in ids), np.uint8)
+        self.size = np.full(ids[-1] + 1, -1)
+        self.size[ids] = [len(labels[i]) for i in ids]
+        self.begin = np.cumsum(np.maximum(self.size, 0)) - np.maximum(self.size, 0)
 
-@lru_cache(maxsize=1)
-def _tokenizer(file: str) -> Tokenizer:
-    """One for each worker process, so that later tasks find the states and words of earlier ones."""
-    return Tokenizer(file)
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        size = self.size[ids]
+        if (size < 0).any():
+            raise ValueError("the tokenizer lacks some of the ids")
+        raw = parts_of(self.data, self.begin[ids], size).tobytes()
+        cuts = np.concatenate([[0], np.cumsum(size)])[bounds].tolist()
+        return [raw[a:b].decode("utf-8", "replace") for a, b in zip(cuts[:-1], cuts[1:])]
 
 
-def _slices(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with up to BATCH_CHARACTERS each, at least one row in each."""
-    total, first = np.concatenate([[0], np.cumsum(sizes)]), 0
-    while first < len(batch):
-        last = max(first + 1, int(np.searchsorted(total, total[first] + BATCH_CHARACTERS, "right")) - 1)
-        yield batch.slice(first, last - first)
-        first = last
+# One for each worker process, so that later tasks find the states that earlier ones made.
+_encoder = lru_cache(maxsize=1)(Encoder)
+_decoder = lru_cache(maxsize=1)(Decoder)
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -247,19 +293,17 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     `tokenizer_file` describes a byte-level vocabulary and its merges, in the order they were
     learned; every executor must find it there. A null or empty text has no ids. Texts of special
-    tokens become their ids. Each row is encoded by itself, repeated ones and those with a null
-    doc_id too; other columns are not read.
+    tokens become their ids. Each row is encoded by itself and whole, repeated ones and those with
+    a null doc_id too; other columns are not read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in _slices(whole, pa.compute.fill_null(pa.compute.utf8_length(whole["text"]), 0).to_numpy()):
-                found = _tokenizer(tokenizer_file).encode([t or "" for t in batch["text"].to_pylist()])
-                n = np.array([len(x) for x in found], np.int64)
-                bounds = np.concatenate([[0], np.cumsum(n)]).astype(np.int32)
+        for batch in batches:
+            for first, data, bounds in text_slices(batch["text"]):
+                ids, cuts = _encoder(tokenizer_file).encode(data, bounds)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], pa.array(n), pa.ListArray.from_arrays(bounds, np.concatenate(found))],
-                    ["doc_id", "n_tokens", "ids"])
+                    [batch["doc_id"].slice(first, len(cuts) - 1), pa.array(np.diff(cuts)),
+                     pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids, pa.int32()))], ["doc_id", "n_tokens", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, n_tokens long, ids array<int>")
@@ -273,9 +317,10 @@ def decode_ids(coded: DataFrame, tokenizer_file: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in _slices(whole, pa.compute.fill_null(pa.compute.list_value_length(whole["ids"]), 0).to_numpy()):
-                texts = [_tokenizer(tokenizer_file).decode(i or []) for i in batch["ids"].to_pylist()]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+        for batch in batches:
+            sizes = pa.compute.fill_null(pa.compute.list_value_length(batch["ids"]), 0).to_numpy(zero_copy_only=False)
+            bounds = np.concatenate([[0], np.cumsum(sizes)])
+            texts = _decoder(tokenizer_file).decode(batch["ids"].flatten().to_numpy(), bounds)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     return coded.select("doc_id", "n_tokens", "ids").mapInArrow(run, "doc_id long, n_tokens long, ids array<int>, text string")

@@ -72,11 +72,17 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 
 def hash_words(texts: pa.Array | pa.ChunkedArray, fold_case: bool) -> Iterator[tuple[int, Words]]:
     """Slices of about a megabyte of whole texts: (index of the first text, its words)."""
+    for first, data, bounds in text_slices(texts):
+        yield first, _words(data, bounds, fold_case)
+
+
+def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Slices of about a megabyte of whole texts: (index of the first text, their bytes, each text's bounds)."""
     data, bounds = text_bytes(texts)
     first, n = 0, len(bounds) - 1
     while first < n:
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, "right")) - 1)
-        yield first, _words(data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first], fold_case)
+        yield first, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]
         first = last
 
 
@@ -93,11 +99,16 @@ def _words(data: np.ndarray, text_bounds: np.ndarray, fold_case: bool) -> Words:
     begins[cuts] = ink[cuts]
     stops[cuts - 1] = ink[cuts - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+    hashes = hash_parts(FOLD[data] if fold_case else data, starts, ends)
+    return Words(hashes, np.searchsorted(starts, text_bounds), starts, ends, data, text_bounds)
+
+
+def hash_parts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each non-empty part data[start:end]."""
     power, inverse = _power_tables(len(data))
     prefix = np.zeros(len(data) + 1, U)
-    np.cumsum(BYTE_VALUES[FOLD[data] if fold_case else data] * power[:len(data)], out=prefix[1:])
-    hashes = mix((prefix[ends] - prefix[starts]) * inverse[starts] + (ends - starts).astype(U))
-    return Words(hashes, np.searchsorted(starts, text_bounds), starts, ends, data, text_bounds)
+    np.cumsum(BYTE_VALUES[data] * power[:len(data)], out=prefix[1:])
+    return mix((prefix[ends] - prefix[starts]) * inverse[starts] + (ends - starts).astype(U))
 
 
 def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
