@@ -283,9 +283,15 @@ class Decoder:
         return [raw[a:b].decode("utf-8", "replace") for a, b in zip(cuts[:-1], cuts[1:])]
 
 
-# One for each worker process, so that later tasks find the states that earlier ones made.
-_encoder = lru_cache(maxsize=1)(Encoder)
-_decoder = lru_cache(maxsize=1)(Decoder)
+@lru_cache(maxsize=1)
+def _encoder(file: str) -> Encoder:
+    """One for each worker process, so that later tasks find the states that earlier ones made."""
+    return Encoder(file)
+
+
+@lru_cache(maxsize=1)
+def _decoder(file: str) -> Decoder:
+    return Decoder(file)
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
