@@ -83,8 +83,7 @@ def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Checksums of every document's token ids and of the text that decoding them gives."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    coded = merges.encode_texts(_table(spark, root, "documents"), file)
-    return merges.decode_ids(coded, file).select(
+    return merges.encode_texts(_table(spark, root, "documents"), file, decoded=True).select(
         "doc_id", "n_tokens", F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,19 +27,22 @@ import pyarrow.compute
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hangar.llm.words import hash_parts, text_slices
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-HELD_STATES = 400_000
+HELD_STATES = 250_000
 LONG_WORD = 256
 
 
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
     """Whether each Unicode character is white space, a letter, a number or something else."""
-    characters = "".join(chr(c) if not 0xD800 <= c < 0xE000 else "#" for c in range(0x110000))
+    codes = np.arange(0x110000, dtype="<u4")
+    codes[0xD800:0xE000] = 0xFFFF  # halves of surrogate pairs are no characters
+    characters = codes.tobytes().decode("utf-32-le")
     table = np.full(len(characters), OTHER, np.uint8)
     for kind, pattern in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
         for found in regex.finditer(pattern, characters):
@@ -155,14 +159,14 @@ class MergeAutomaton:
     def _forget(self) -> None:
         self.table: dict[int, int] = {}
         # What may be in progress: for each token, the place in the tree of labels and the token before it, in one number.
-        self.progress: list[tuple[int, ...]] = [(0,)]
-        self.states: dict[tuple[int, ...], int] = {}
+        self.progress = [struct.pack("<q", 0)]
+        self.states: dict[bytes, int] = {}
         self.ends: list[int] = [-1]
 
     def _step(self, state: int, byte: int) -> int:
         """Makes the table's entry for this state and byte."""
         ended, going, nodes = -1, [], len(self.token)
-        for each in self.progress[state]:
+        for each, in struct.iter_unpack("<q", self.progress[state]):
             after, node = divmod(each, nodes)
             below = self.children[node].get(byte)
             if below is None:
@@ -172,7 +176,7 @@ class MergeAutomaton:
             if self.children[below]:
                 going.append(each - node + below)
         going.append((ended + 1) * nodes)
-        key = tuple(going)
+        key = struct.pack(f"<{len(going)}q", *going)
         found = self.states.setdefault(key, len(self.progress))
         if found == len(self.progress):
             self.progress.append(key)
@@ -294,32 +298,36 @@ def _decoder(file: str) -> Decoder:
     return Decoder(file)
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_file: str, decoded: bool = False) -> DataFrame:
     """Rows (doc_id, n_tokens, ids): the token ids of each text, without special tokens around it.
 
     `tokenizer_file` describes a byte-level vocabulary and its merges, in the order they were
     learned; every executor must find it there. A null or empty text has no ids. Texts of special
     tokens become their ids. Each row is encoded by itself and whole, repeated ones and those with
-    a null doc_id too; other columns are not read.
+    a null doc_id too; other columns are not read. With `decoded`, the column `text` holds what
+    `decode_ids` makes of the ids, from the same tasks.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, bounds in text_slices(batch["text"]):
                 ids, cuts = _encoder(tokenizer_file).encode(data, bounds)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(first, len(cuts) - 1), pa.array(np.diff(cuts)),
-                     pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids, pa.int32()))], ["doc_id", "n_tokens", "ids"])
+                out = {"doc_id": batch["doc_id"].slice(first, len(cuts) - 1), "n_tokens": np.diff(cuts),
+                       "ids": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids, pa.int32()))}
+                if decoded:
+                    out["text"] = pa.array(_decoder(tokenizer_file).decode(ids, cuts), pa.string())
+                yield pa.RecordBatch.from_pydict(out)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_tokens long, ids array<int>")
+        run, "doc_id long, n_tokens long, ids array<int>" + ", text string" * decoded)
 
 
 def decode_ids(coded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Adds `text`, the text that each row's `ids` stand for, to (doc_id, n_tokens, ids).
+    """Adds `text`, the text that each row's `ids` stand for; columns `ids` (array<int>) and others as in `coded`.
 
     Bytes that are no UTF-8 become U+FFFD, as when a list of ids is cut inside a character; null
-    or empty ids give an empty text. An id that the tokenizer lacks is an error.
+    or empty ids give an empty text. An id that the tokenizer lacks is an error, and so is a null
+    in a list.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -329,4 +337,5 @@ def decode_ids(coded: DataFrame, tokenizer_file: str) -> DataFrame:
             texts = _decoder(tokenizer_file).decode(batch["ids"].flatten().to_numpy(), bounds)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
-    return coded.select("doc_id", "n_tokens", "ids").mapInArrow(run, "doc_id long, n_tokens long, ids array<int>, text string")
+    rest = coded.drop("text")
+    return rest.mapInArrow(run, StructType([*rest.schema.fields, StructField("text", StringType())]))

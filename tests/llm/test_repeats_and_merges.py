@@ -94,7 +94,9 @@ def test_byte_pairs_equal_the_tokenizers_library(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     reference = Tokenizer.from_file(file)
     texts = odd_texts(reference)
-    rows = merges.decode_ids(merges.encode_texts(documents(spark, texts), file), file).collect()
+    coded = merges.encode_texts(documents(spark, texts), file)
+    rows = merges.decode_ids(coded, file).collect()
+    assert set(map(str, rows)) == set(map(str, merges.encode_texts(documents(spark, texts), file, decoded=True).collect()))
     assert len(rows) == len(texts) + 2
     for r in rows:
         text = "a b c" if r.doc_id is None else texts[r.doc_id] or ""
