@@ -71,7 +71,8 @@ def load_fact(feed: DataFrame, lookups: Sequence[DataFrame], spec: FactSpec, sta
 
     Accepted rows are numbered ``start, start + 1, ...`` in ``order_prefix`` then
     ``spec.order_by`` order; refused rows sort after them in the same keyed pass, so the joins
-    run once and one checkpoint cuts the lineage for both outputs.
+    run once and one checkpoint cuts the lineage for both outputs. Refused rows keep all columns
+    of the feed, so they can be loaded later.
     """
     resolved = resolve(feed, lookups, spec)
     order = [F.col("reason").isNotNull(), *[F.col(c) for c in (*order_prefix, *spec.order_by)]]
@@ -79,7 +80,7 @@ def load_fact(feed: DataFrame, lookups: Sequence[DataFrame], spec: FactSpec, sta
     keyed = assign_keys(resolved, order, spec.id_col, start=start, dtype="long",
                         rows=feed.count() if rows is None else rows)
     fact = keyed.where(F.col("reason").isNull()).select(*spec.columns, *extra)
-    refused = keyed.where(F.col("reason").isNotNull()).select(*spec.order_by, "reason", *extra)
+    refused = keyed.where(F.col("reason").isNotNull()).select(*feed.columns, "reason")
     return fact, refused
 
 

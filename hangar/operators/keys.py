@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hangar.operators.joins import lookup_join
 from hangar.runtime import checkpoint_dir
 
 _SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
@@ -91,3 +92,16 @@ def next_key(df: DataFrame, key: str) -> int:
     """1 + the largest key of ``df`` (1 for an empty table): one scalar to the driver."""
     top = df.agg(F.max(key)).first()[0]
     return 1 if top is None else int(top) + 1
+
+
+def keep_keys(stored: DataFrame, fresh: DataFrame, natural: Sequence[str], sk: str) -> DataFrame:
+    """``stored`` with the members of ``fresh``, both unique on ``natural``.
+
+    A known member keeps its key ``sk`` and takes the fresh attributes; new members are numbered
+    after the largest stored key, in ``natural`` order.
+    """
+    held = lookup_join(fresh.drop(sk), stored.select(*natural, sk), natural, "left")
+    known = held.where(F.col(sk).isNotNull())
+    added = assign_keys(held.where(F.col(sk).isNull()).drop(sk), natural, sk, start=next_key(stored, sk))
+    others = stored.join(fresh.select(*natural), list(natural), "left_anti")
+    return others.unionByName(known).unionByName(added).select(*stored.columns)

@@ -66,7 +66,8 @@ class NoShowModel:
     base_log_loss: float | None = None   # a constant guess at the training no-show rate
 
 
-def fit_noshow(features: DataFrame, max_iter: int = 50) -> NoShowModel:
+def fit_noshow(features: DataFrame, max_iter: int = 50) -> NoShowModel | None:
+    """A logistic regression on the rows with a known outcome; None if there are none to learn from."""
     cats = ["fare_class_n", "tier_n", "travel_dow"]
     nums = ["lead_days", "log_fare", "log_passenger_bookings", "log_flight_bookings"]
     stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"),
@@ -78,6 +79,8 @@ def fit_noshow(features: DataFrame, max_iter: int = 50) -> NoShowModel:
     labelled = features.where(F.col("label").isNotNull())
     train = labelled.where("in_training")
     test = labelled.where(~F.col("in_training"))
+    if not train.limit(1).count():
+        return None
     model = Pipeline(stages=stages).fit(train)
     n_test = test.count()
     auc = loss = base = None
@@ -96,9 +99,11 @@ def fit_noshow(features: DataFrame, max_iter: int = 50) -> NoShowModel:
     return NoShowModel(model, auc, train.count(), n_test, loss, base)
 
 
-def score_noshow(fitted: NoShowModel, features: DataFrame) -> DataFrame:
-    scored = fitted.model.transform(features)
+def score_noshow(fitted: NoShowModel | None, features: DataFrame) -> DataFrame:
+    """Every booking's no-show probability (null without a model), its outcome and its part in the fit."""
+    probability = vector_to_array("probability")[1] if fitted else F.lit(None).cast("double")
+    scored = fitted.model.transform(features) if fitted else features
     split = (F.when(F.col("label").isNull(), F.lit("unknown"))
              .when(F.col("in_training"), F.lit("train")).otherwise(F.lit("test")))
-    return scored.select("booking_id", vector_to_array("probability")[1].alias("p_noshow"),
+    return scored.select("booking_id", probability.alias("p_noshow"),
                          F.col("label").cast("int").alias("noshow"), split.alias("split"))

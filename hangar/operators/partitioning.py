@@ -40,13 +40,14 @@ def range_layout(key: str, order: Sequence[str], range_col: str = "range_id", nu
 
 
 def write_partitioned_fact(store: TableStore, name: str, fact: DataFrame, key: str, order: Sequence[str],
-                           boundaries: Sequence[int], mode: str = "replace", rows: int | None = None) -> str:
-    """Store ``fact`` one folder per range, keeping the boundary list with the table.
+                           boundaries: Sequence[int], mode: str = "replace", rows: int | None = None,
+                           meta: dict | None = None) -> str:
+    """Store ``fact`` one folder per range, keeping the boundary list (and ``meta``) with the table.
 
     ``rows`` (an upper bound is enough) sizes the write's partitions; it is counted when not given.
     """
     ranged = with_range(fact, key, boundaries)
-    meta = {"boundaries": list(boundaries), "range_key": key, "partition_by": "range_id"}
+    meta = {"boundaries": list(boundaries), "range_key": key, "partition_by": "range_id"} | (meta or {})
     return store.write(name, ranged, mode=mode, partition_by=["range_id"], meta=meta,
                        prepare=range_layout(key, order, rows=fact.count() if rows is None else rows))
 

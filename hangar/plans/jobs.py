@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from hangar.functions.dates import date_key, key_to_date
 from hangar.functions.ranges import range_id
-from hangar.operators import (checks, contracts, dimensions, facts, forecast, hierarchy, keys, learning, measures, scd,
-                              sketches)
+from hangar.operators import (checks, contracts, facts, forecast, hierarchy, keys, learning, measures, scd, sketches,
+                              snapshots)
 from hangar.operators.joins import lookup_join
 from hangar.operators.partitioning import partition_scan_report as _scan_report
 from hangar.operators.partitioning import stored_boundaries, write_partitioned_fact
@@ -28,6 +28,12 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse.open(spark, root, spark.conf.get(WAREHOUSE, None))
 
 
+def _load_store(spark: SparkSession, name: str) -> TableStore:
+    """Where a restartable load continues: below the named warehouse, or else in a private folder of this run."""
+    named = spark.conf.get(WAREHOUSE, None)
+    return TableStore(spark, f"{named.rstrip('/')}/{name}" if named else work_location(spark, name))
+
+
 # ---- silver -------------------------------------------------------------
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """Date dimension of every distinct booking and travel date, keyed yyyymmdd."""
@@ -67,7 +73,7 @@ def fact_sales_current(spark: SparkSession, root: str) -> DataFrame:
 
 def _gold_bounds(wh: Warehouse) -> list[int]:
     wh.gold_fact()
-    return stored_boundaries(wh.store, "fact_ticket_sales")
+    return stored_boundaries(wh.holder("fact_ticket_sales"), "fact_ticket_sales")
 
 
 def daily_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -107,8 +113,7 @@ def bronze_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def append_table(spark: SparkSession, root: str) -> DataFrame:
     """Daily booking batches appended to a fresh typed table; a batch with one bad row is refused whole."""
-
-    store = TableStore(spark, work_location(spark, "append"))
+    store = _load_store(spark, "append")
     bookings = _wh(spark, root).bookings()
     bad = F.size(contracts.broken_rules(A.BOOKINGS_CONTRACT, allowed=False)) > 0
     return loads.append_batches(store, "bronze_bookings", bookings, "batch_date", bad)
@@ -201,7 +206,7 @@ def scd2_change_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per extract: new members, changes, no-ops and quarantined rows."""
     wh = _wh(spark, root)
     wh.passenger_history()
-    return history.change_summary(wh.store, "dim_passenger_scd")
+    return history.change_summary(wh.holder("dim_passenger_scd"), "dim_passenger_scd")
 
 
 def check_scd2(spark: SparkSession, root: str) -> DataFrame:
@@ -358,10 +363,12 @@ def contract_daily_scorecard(spark: SparkSession, root: str) -> DataFrame:
 def booking_contract_gate(spark: SparkSession, root: str) -> DataFrame:
     """Route every delivered booking to accepted or quarantined; both sides are written."""
     gated = contracts.contract_gate(_wh(spark, root).bookings(), A.BOOKINGS_CONTRACT).checkpoint(eager=True)
-    store = TableStore(spark, work_location(spark, "gate"))
-    store.write("bronze_bookings", gated.where(F.col("verdict") == "accepted").drop("broken_rules", "verdict"))
-    store.write("bookings_quarantine", gated.where(F.col("verdict") == "quarantined").drop("verdict")
-                .withColumn("owner", F.lit(A.BOOKINGS_CONTRACT.owner)))
+    store = _load_store(spark, "gate")
+    commit = store.begin()
+    commit.write("bronze_bookings", gated.where(F.col("verdict") == "accepted").drop("broken_rules", "verdict"))
+    commit.write("bookings_quarantine", gated.where(F.col("verdict") == "quarantined").drop("verdict")
+                 .withColumn("owner", F.lit(A.BOOKINGS_CONTRACT.owner)))
+    commit.publish()
     return gated.select("booking_id", "batch_date", "landed_at", "broken_rules", "verdict")
 
 
@@ -369,9 +376,7 @@ def booking_file_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Type the agency CSV lines, skip resent files, append valid lines, quarantine the rest."""
     lines = text_feed.skip_resends(_wh(spark, root).landed("booking_text"))
     typed = text_feed.type_lines(lines, A.BOOKING_TEXT_FIELDS)
-    store = TableStore(spark, work_location(spark, "ingest"))
-    valid, _quarantined = loads.ingest_files(store, "booking_text_lines", typed)
-    return valid
+    return loads.ingest_files(_load_store(spark, "ingest"), typed)
 
 
 # ---- gold layouts and loads --------------------------------------------
@@ -405,28 +410,41 @@ def booking_latest_state(spark: SparkSession, root: str) -> DataFrame:
 def incremental_fact_append(spark: SparkSession, root: str) -> DataFrame:
     """Append bookings to a gold fact batch by batch, continuing ids; rerunnable."""
     wh = _wh(spark, root)
-    target = Warehouse(spark, root, work_location(spark, "incremental"))
-    feed = wh.bookings()
     lookups = [wh.current_passengers().select("passenger_id", "passenger_sk"), wh.dim_flight()]
-    loads.incremental_fact_append(target.store, "fact_ticket_sales", feed, lookups, A.TICKET_SALES)
-    # Date keys of newly loaded batches extend the date dimension.
-    if target.store.exists("dim_date"):
-        fresh = dimensions.add_new_dates(target.store.read("dim_date"), feed, ["booking_date", "travel_date"])
-        target.store.write("dim_date", fresh, mode="append")
-    else:
-        target.dim_date()
-    return target.store.read("fact_ticket_sales").select(*A.FACT_COLUMNS, "batch_date")
+    fact = loads.incremental_fact_append(_load_store(spark, "incremental"), "fact_ticket_sales", wh.bookings(), lookups,
+                                         A.TICKET_SALES)
+    return fact.select(*A.FACT_COLUMNS, "batch_date")
 
 
 def fact_upsert(spark: SparkSession, root: str) -> DataFrame:
     """One row per booking: batches merged by booking id, later deliveries replacing earlier ones."""
     wh = _wh(spark, root)
-    store = TableStore(spark, work_location(spark, "upsert"))
-    latest = loads.upsert_latest(store, "bookings_latest", wh.bookings(), "booking_id", "landed_at")
+    store = _load_store(spark, "upsert")
+    commit = store.begin()
+    latest = loads.upsert_latest(commit, "bookings_latest", wh.bookings(), "booking_id", "landed_at")
     lookups = [wh.current_passengers().select("passenger_id", "passenger_sk"), wh.dim_flight()]
     resolved = facts.resolve(latest, lookups, A.TICKET_SALES).where(F.col("reason").isNull())
-    return resolved.select("booking_id", "booking_date_key", "travel_date_key", "passenger_sk", "flight_sk",
-                           "fare_amount", "tax_amount", "miles_earned", "fare_class", "booking_status", "batch_date")
+    commit.write("fact_latest_sales", resolved.select(*A.FACT_COLUMNS[1:], "batch_date"))
+    commit.publish()
+    for name in ("bookings_latest", "fact_latest_sales"):
+        store.remove_replaced(name)
+    return store.read("fact_latest_sales")
+
+
+def versioned_fact_load(spark: SparkSession, root: str) -> DataFrame:
+    """One fact from both contract versions of the bookings feed, each row held to its own version's values."""
+    wh = _wh(spark, root)
+    versions = contracts.contract_evolution(wh.bookings(), bronze.bronze_scan(spark, root, "bookings_v2", A.BOOKINGS_V2_SCHEMA), 1, 2)
+    lookups = [wh.current_passengers().select("passenger_id", "passenger_sk"), wh.dim_flight()]
+    fact = loads.versioned_fact(_load_store(spark, "versions"), versions, [A.BOOKINGS_CONTRACT, A.BOOKINGS_CONTRACT_V2], lookups,
+                                A.TICKET_SALES)
+    return fact.select(*A.FACT_COLUMNS[1:], "promo_code", "contract_version")
+
+
+def flight_daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Confirmed bookings and fare of each flight at the end of every day from its first booking to departure."""
+    wh = _wh(spark, root)
+    return snapshots.flight_daily_snapshot(wh.bookings(), wh.landed("flights"))
 
 
 def medallion_build(spark: SparkSession, root: str) -> DataFrame:
@@ -549,7 +567,7 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     daily = forecast.daily_route_bookings(wh.bookings(), wh.landed("flights")).checkpoint(eager=True)
     end = daily.agg(F.max("booking_date")).first()[0]
-    return forecast.seasonal_forecast(daily, end, 8, 28)
+    return forecast.seasonal_forecast(daily, end or A.INITIAL_PASSENGER_RUN, 8, 28)
 
 
 def passenger_tier_tenure(spark: SparkSession, root: str) -> DataFrame:

@@ -1,72 +1,27 @@
 """The whole medallion build: bronze → nine silver dimensions → partitioned gold fact.
 
-Tables are written into a fresh build folder; key, reference and history checks
-run on the written tables; only when every write and check has succeeded is the
-build folder published in the location's ``_builds`` log, which is what readers
-follow. A failed build is never published and the previous one stays current.
+All tables are written and checked before one commit publishes them. Readers of the
+location see the previous build until then, and go on seeing it if a write or check fails.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from hangar.operators import checks
-from hangar.operators.scd import ensure_one_current
 from hangar.plans import airline as A
-from hangar.plans.warehouse import Warehouse
+from hangar.plans.refresh import refresh
+from hangar.sources.bronze import read_landed
 from hangar.sources.store import TableStore
 
 SILVER = ("dim_date", "dim_passenger", "dim_passenger_scd", "dim_airport", "dim_country", "dim_city",
           "dim_airport_snowflake", "dim_aircraft", "dim_flight")
 
 
-def _require_empty(df: DataFrame, what: str) -> None:
-    bad = df.limit(1).collect()
-    if bad:
-        raise checks.ConstraintViolation(f"{what}: {bad[0].asDict()}")
-
-
 def medallion_build(spark: SparkSession, root: str, location: str) -> DataFrame:
-    build_id = uuid.uuid4().hex[:12]
-    wh = Warehouse(spark, root, f"{location.rstrip('/')}/build-{build_id}")
-    tables = {
-        "dim_date": wh.dim_date, "dim_passenger": wh.dim_passenger, "dim_passenger_scd": wh.passenger_history,
-        "dim_airport": wh.dim_airport, "dim_country": wh.dim_country, "dim_city": wh.dim_city,
-        "dim_airport_snowflake": wh.dim_airport_snowflake, "dim_aircraft": wh.dim_aircraft,
-        "dim_flight": wh.dim_flight,
-    }
-    silver = {name: build() for name, build in tables.items()}
-    gold = wh.gold_fact()  # also writes the refused bookings with their reasons
-
-    # Checks on the written tables, before publishing.
-    for name, key in (("dim_date", ["date_key"]), ("dim_passenger", ["passenger_sk"]),
-                      ("dim_airport", ["airport_sk"]), ("dim_aircraft", ["aircraft_sk"]),
-                      ("dim_flight", ["flight_sk"]), ("dim_country", ["country_sk"]), ("dim_city", ["city_sk"]),
-                      ("dim_airport_snowflake", ["airport_sk"]), ("dim_passenger_scd", ["passenger_sk"])):
-        checks.require_unique(silver[name], key, name)
-    _require_empty(checks.check_foreign_keys(silver["dim_city"], "country_sk", silver["dim_country"],
-                                             "country_sk", "dim_city.country_sk"), "city without country")
-    _require_empty(checks.check_foreign_keys(silver["dim_airport_snowflake"], "city_sk", silver["dim_city"],
-                                             "city_sk", "dim_airport_snowflake.city_sk"), "airport without city")
-    for col, parent, pcol in (("passenger_sk", silver["dim_passenger_scd"], "passenger_sk"),
-                              ("flight_sk", silver["dim_flight"], "flight_sk"),
-                              ("booking_date_key", silver["dim_date"], "date_key"),
-                              ("travel_date_key", silver["dim_date"], "date_key")):
-        _require_empty(checks.check_foreign_keys(gold, col, parent, pcol, f"fact.{col}"), f"fact.{col}")
-    ensure_one_current(silver["dim_passenger_scd"], A.PASSENGER_SCD)
-    _require_empty(checks.check_scd2(silver["dim_passenger_scd"], "passenger_id", "passenger_sk"), "history rule")
-
-    rows = []
-    for name in A.BRONZE_TABLES:
-        rows.append(("bronze", name, wh.landed(name).count()))
-    for name in SILVER:
-        rows.append(("silver", name, silver[name].count()))
-    rows.append(("gold", "fact_ticket_sales", gold.count()))
-
-    # Publish: the build folder becomes the location's current warehouse.
-    TableStore(spark, location).write("_builds", spark.createDataFrame([(build_id, wh.store.location)],
-                                                                       "build_id string, path string"),
-                                      mode="append", meta={"build_id": build_id, "path": wh.store.location})
+    """Builds and publishes the warehouse of ``root`` at ``location``; returns each layer's tables with their row counts."""
+    store = TableStore(spark, location)
+    refresh(store, root, anew=True)
+    rows = [("bronze", name, read_landed(spark, root, name).count()) for name in A.BRONZE_TABLES]
+    rows += [("silver", name, store.read(name).count()) for name in SILVER]
+    rows.append(("gold", "fact_ticket_sales", store.read("fact_ticket_sales").count()))
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")

@@ -2,10 +2,12 @@
 
 ``Warehouse`` builds each table once into a snapshot store and reads it back
 from there, so later tables and queries start from written data instead of a
-growing lineage. Opening the same landed folder again reuses the built tables:
-in the same session, or in any later one when the warehouse has a named location.
-Tables belong to the files they were built from, so files that land later are
-noticed and the tables built anew.
+growing lineage. Opening the same landed folder again in a session reuses the built tables.
+
+A warehouse with a named location outlives its session. Opening it loads what has landed
+since into the dimensions, the passenger history and the gold fact, which keep their keys
+(see ``refresh``); tables derived from them for single jobs belong to the files they were
+built from and are built anew.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from hangar.operators.joins import lookup_join
 from hangar.operators.partitioning import write_partitioned_fact
 from hangar.plans import airline as A
 from hangar.plans.history import build_history, keep_aside, quarantined_rows
+from hangar.plans.refresh import refresh
 from hangar.runtime import work_location
 from hangar.sources.bronze import bronze_scan, landed_state, read_landed
 from hangar.sources.store import TableStore
@@ -34,20 +37,27 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.store = TableStore(spark, location or work_location(spark, "warehouse"))
+        self.kept: TableStore | None = None
         self._first_changes = None
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, location: str | None = None) -> "Warehouse":
         """The warehouse of the files now in ``root``, built lazily and reused; private to the session without a location."""
         landed = landed_state(spark, root)
-        if location:
-            location = f"{location.rstrip('/')}/landed-{landed}"
         key = (spark.sparkContext.applicationId, root.rstrip("/"), landed, location)
         wh = cls._opened.get(key)
-        if wh is None:
-            wh = cls._opened[key] = cls(spark, root, location)
+        if wh is None and location:
+            kept = TableStore(spark, location)
+            refresh(kept, root)
+            wh = cls(spark, root, f"{kept.location}/landed-{landed}")
+            wh.kept = kept
+        wh = cls._opened[key] = wh or cls(spark, root)
         return wh
 
+    def holder(self, name: str) -> TableStore:
+        """The store that holds a table: the lasting one for tables that are kept up to date."""
+        return self.kept if self.kept and self.kept.exists(name) else self.store
+
     # ---- bronze ---------------------------------------------------------
     def landed(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.root, name)
@@ -57,9 +67,10 @@ class Warehouse:
 
     # ---- build helper ---------------------------------------------------
     def built(self, name: str, build: Callable[[], DataFrame], **write_kw) -> DataFrame:
-        if not self.store.exists(name):
-            self.store.write(name, build(), **write_kw)
-        return self.store.read(name)
+        store = self.holder(name)
+        if not store.exists(name):
+            store.write(name, build(), **write_kw)
+        return store.read(name)
 
     # ---- silver ---------------------------------------------------------
     def dim_date(self) -> DataFrame:
@@ -89,6 +100,8 @@ class Warehouse:
 
     def passenger_history(self) -> DataFrame:
         """The Type 2 passenger history after every extract (table ``dim_passenger_scd``)."""
+        if self.holder("dim_passenger_scd") is self.kept:
+            return self.kept.read("dim_passenger_scd")
         return build_history(self.store, "dim_passenger_scd", self.landed("passengers"),
                              self.landed("passenger_updates"), A.PASSENGER_SCD, A.INITIAL_PASSENGER_RUN)
 
@@ -122,18 +135,20 @@ class Warehouse:
     # ---- gold -----------------------------------------------------------
     def _fact(self, name: str, passenger_lookup: DataFrame, spec=A.TICKET_SALES, feed: DataFrame | None = None,
               partitioned: bool = False) -> DataFrame:
-        if not self.store.exists(name):
+        store = self.holder(name)
+        if not store.exists(name):
             source = feed if feed is not None else self.bookings()
             rows = source.count()  # sizes the keyed and the range-partitioned passes
             fact, refused = load_fact(source, [passenger_lookup, self.dim_flight()], spec, rows=rows)
-            # The refused rows are published first: a published fact always has its quarantine.
-            self.store.write(f"{name}_refused", refused)
+            commit = store.begin()
+            commit.write(f"{name}_refused", refused)
             if partitioned:
-                write_partitioned_fact(self.store, name, fact, "booking_date_key", ["fact_ticket_sales_id"],
+                write_partitioned_fact(commit, name, fact, "booking_date_key", ["fact_ticket_sales_id"],
                                        A.FACT_BOUNDARIES, rows=rows)
             else:
-                self.store.write(name, fact)
-        return self.store.read(name)
+                commit.write(name, fact)
+            commit.publish()
+        return store.read(name)
 
     def fact_sales(self) -> DataFrame:
         """First form: bookings bound to the flat passenger dimension."""
@@ -148,14 +163,18 @@ class Warehouse:
         return self._fact("fact_ticket_sales", self.current_passengers(), partitioned=True)
 
     def rebuild_gold(self) -> DataFrame:
-        """Reload the gold fact and publish it as a new snapshot replacing the previous one."""
-        rows = self.bookings().count()
+        """Reloads the gold fact; the new copy replaces the previous one, which is removed if this process wrote it."""
+        store, rows = self.holder("fact_ticket_sales"), self.bookings().count()
         fact, refused = load_fact(self.bookings(), [self.current_passengers(), self.dim_flight()], A.TICKET_SALES,
                                   rows=rows)
-        self.store.write("fact_ticket_sales_refused", refused)
-        write_partitioned_fact(self.store, "fact_ticket_sales", fact, "booking_date_key", ["fact_ticket_sales_id"],
-                               A.FACT_BOUNDARIES, mode="replace", rows=rows)
-        return self.store.read("fact_ticket_sales")
+        commit = store.begin()
+        commit.write("fact_ticket_sales_refused", refused)
+        write_partitioned_fact(commit, "fact_ticket_sales", fact, "booking_date_key", ["fact_ticket_sales_id"],
+                               A.FACT_BOUNDARIES, rows=rows, meta={"last_id": fact.count()})
+        commit.publish()
+        for name in ("fact_ticket_sales", "fact_ticket_sales_refused"):
+            store.remove_replaced(name)
+        return store.read("fact_ticket_sales")
 
     def fact_sales_current(self) -> DataFrame:
         return self.gold_fact().select(*A.FACT_COLUMNS)

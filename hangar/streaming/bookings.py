@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from hangar.operators.contracts import contract_gate, delivery_status
 from hangar.specs import Contract
@@ -203,5 +204,7 @@ def stream_ingest(source: DataFrame, location: str, checkpoint: str, contract: C
             .option("checkpointLocation", f"{checkpoint}/ingest").trigger(**t).start())
 
 
-def ingested_rows(spark, location: str, columns) -> DataFrame:
-    return spark.read.parquet(f"{location}/bronze").select(*columns)
+def ingested_rows(spark, location: str, schema: StructType) -> DataFrame:
+    """The accepted rows so far, with the columns of ``schema``; none before the first micro-batch."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+    return read_batches(spark, f"{location}/bronze", columns).select(*schema.fieldNames())

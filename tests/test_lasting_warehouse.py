@@ -10,7 +10,7 @@ from hangar.sources import store
 
 
 def land(spark, source, folder):
-    for name in ("passengers", "flights", "bookings"):
+    for name in A.BRONZE_TABLES:
         spark.read.parquet(f"{source}/{name}.parquet").limit(400).write.parquet(f"{folder}/{name}.parquet")
 
 
@@ -22,8 +22,8 @@ def test_later_session_reuses_built_tables(spark, sf001, tmp_path, monkeypatch):
     monkeypatch.setattr(Warehouse, "_opened", {})  # what a new process starts with
     monkeypatch.setattr(store, "_LOG_CACHE", {})
     second = Warehouse.open(spark, landed, str(tmp_path / "warehouse"))
-    assert second is not first and second.store.exists("dim_flight")
-    assert second.dim_flight().count() == rows and len(second.store.log("dim_flight")) == 1
+    assert second is not first and second.kept.exists("dim_flight")
+    assert second.dim_flight().count() == rows and len(second.kept.log("dim_flight")) == 1
 
 
 def test_rows_that_land_later_are_loaded(spark, sf001, tmp_path):

@@ -75,6 +75,6 @@ def test_late_first_delivery_is_stored_and_redelivery_is_not(spark, tmp_path):
         spark.createDataFrame(rows, A.BOOKINGS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
         source = spark.readStream.schema(A.BOOKINGS_SCHEMA).parquet(landing)
         stream_ingest(source, out, str(tmp_path / "progress"), A.BOOKINGS_CONTRACT).awaitTermination()
-    stored = ingested_rows(spark, out, ["booking_id", "landed_at"]).collect()
+    stored = ingested_rows(spark, out, A.BOOKINGS_SCHEMA).select("booking_id", "landed_at").collect()
     assert sorted(map(tuple, stored)) == [(1, june), (2, may)]
     assert spark.read.parquet(f"{out}/quarantine").count() == 1

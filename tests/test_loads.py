@@ -2,15 +2,17 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from hangar.operators.contracts import broken_rules
 from hangar.plans import airline as A
+from hangar.plans import jobs
 from hangar.plans.history import build_history, seed_history, apply_extract, extract_dates
 from hangar.plans.loads import append_batches, incremental_fact_append, ingest_files, upsert_latest
 from hangar.plans.warehouse import Warehouse
-from hangar.runtime import work_location
-from hangar.sources.store import TableStore
+from hangar.runtime import WAREHOUSE, work_location
+from hangar.sources.store import Commit, TableStore
 from hangar.sources.text_feed import skip_resends, type_lines
 from tests.compare import diff
 
@@ -45,15 +47,76 @@ def test_ingest_rerun_appends_nothing(spark, sf001):
     wh = Warehouse.open(spark, sf001)
     typed = type_lines(skip_resends(wh.landed("booking_text")), A.BOOKING_TEXT_FIELDS)
     store = TableStore(spark, work_location(spark, "ingest-test"))
-    some = typed.where(F.col("source_file") < F.lit("landing/agency-feed/2024-06"))
-    ingest_files(store, "lines", some)
-    valid, quarantined = ingest_files(store, "lines", typed)
-    valid2, quarantined2 = ingest_files(store, "lines", typed)
-    n = typed.count()
-    assert valid.count() + quarantined.count() == n == valid2.count() + quarantined2.count()
+    ingest_files(store, typed.where(F.col("source_file") < F.lit("landing/agency-feed/2024-06")))
+    counts = []
+    for _ in range(2):
+        valid, quarantined = ingest_files(store, typed), store.read("bookings_quarantine")
+        counts.append((valid.count(), quarantined.count()))
+    assert counts[0] == counts[1] and sum(counts[0]) == typed.count()
     assert quarantined.where(F.size("failed_fields") == 0).count() == 0
 
 
+def test_stop_before_publishing_loses_and_repeats_nothing(spark, sf001, monkeypatch):
+    wh = Warehouse.open(spark, sf001)
+    feed = wh.bookings().where("batch_date >= '2024-06-01' and batch_date < '2024-06-05'")
+    lookups = [wh.current_passengers().select("passenger_id", "passenger_sk"), wh.dim_flight()]
+    tables = ("f", "f_refused", "dim_date")
+
+    def stop(commit):
+        raise KeyboardInterrupt
+
+    store, whole = (TableStore(spark, work_location(spark, name)) for name in ("stopped", "whole"))
+    incremental_fact_append(store, "f", feed, lookups, A.TICKET_SALES, until=dt.date(2024, 6, 2))
+    held = [store.read(t).count() for t in tables]
+    with monkeypatch.context() as patch:
+        patch.setattr(Commit, "publish", stop)
+        with pytest.raises(KeyboardInterrupt):  # all three tables are written, none is published
+            incremental_fact_append(store, "f", feed, lookups, A.TICKET_SALES)
+    assert held == [store.read(t).count() for t in tables]
+    incremental_fact_append(store, "f", feed, lookups, A.TICKET_SALES)
+    incremental_fact_append(whole, "f", feed, lookups, A.TICKET_SALES)
+    for t in tables:
+        extra, missing = diff(store.read(t).collect(), whole.read(t).collect())
+        assert not extra and not missing, t
+    assert store.read("f").count() + store.read("f_refused").count() == feed.count()
+
+
+def test_loads_go_on_in_a_named_warehouse(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    spark.conf.set(WAREHOUSE, str(tmp_path / "named"))
+    try:
+        for job in (jobs.incremental_fact_append, jobs.booking_file_ingest, jobs.fact_upsert):
+            first, second = job(spark, root).collect(), job(spark, root).collect()
+            assert first and not any(diff(first, second)), job.__name__
+        held = TableStore(spark, str(tmp_path / "named" / "incremental"))
+        assert len(held.log("fact_ticket_sales")) == len(held.log("fact_ticket_sales_refused")) == 1
+        assert len(TableStore(spark, str(tmp_path / "named" / "ingest")).log("bronze_bookings")) == 1
+        assert jobs.fact_sales_current(spark, root).count() == len(jobs.incremental_fact_append(spark, root).collect())
+    finally:
+        spark.conf.unset(WAREHOUSE)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_versioned_fact_equals_a_plain_selection(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    wh = Warehouse.open(spark, root)
+    passengers = {r.passenger_id: r.passenger_sk for r in wh.current_passengers().collect()}
+    flights = {r.flight_id: r.flight_sk for r in wh.dim_flight().collect()}
+    best = {}
+    for version, table, classes in ((1, "bookings", A.FARE_CLASSES), (2, "bookings_v2", A.FARE_CLASSES_V2)):
+        for r in spark.read.parquet(f"{root}/{table}.parquet").collect():
+            sound = all(r[c] is not None for c in A.BOOKING_COLUMNS) and r.fare_class in classes
+            if sound and r.booking_status in A.BOOKING_STATUSES and r.passenger_id in passengers and r.flight_id in flights:
+                held = best.get(r.booking_id)
+                if held is None or (r.landed_at, version) > held[:2]:
+                    best[r.booking_id] = (r.landed_at, version, r)
+    want = [(r.booking_id, int(f"{r.booking_date:%Y%m%d}"), int(f"{r.travel_date:%Y%m%d}"), passengers[r.passenger_id],
+             flights[r.flight_id], r.fare_amount, r.tax_amount, r.miles_earned, r.fare_class, r.booking_status,
+             r.promo_code if version == 2 else None, version) for _, version, r in best.values()]
+    extra, missing = diff(jobs.versioned_fact_load(spark, root).collect(), want)
+    assert not extra and not missing, (extra[:2], missing[:2])
+
+
 def test_append_refused_batch_leaves_table_unchanged(spark, sf001):
     wh = Warehouse.open(spark, sf001)
     bad = F.size(broken_rules(A.BOOKINGS_CONTRACT, allowed=False)) > 0
