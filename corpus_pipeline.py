@@ -31,8 +31,8 @@ def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return near_dedup.drop_near_duplicates(docs)
+    """One document of each group of near-duplicates, by the shingles of two words that `near_duplicate_documents` uses."""
+    return near_dedup.drop_near_duplicates(docs, width=2)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
