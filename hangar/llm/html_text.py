@@ -11,14 +11,18 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
-KIND = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+# Within a tag, quotes count after an equals sign only, and what is not closed reaches to the end of the page, as in browsers.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)
+    |<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+"[^"]*+(?:"|\Z)|=\s*+'[^']*+(?:'|\Z)|=)*+)(?:>|\Z)""", re.S | re.X)
+KIND = re.compile(r"""\b(class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+HIDDEN = re.compile(r"(?:^|\s)hidden(?:$|[\s=])|display\s*:\s*none")
 SPACES = re.compile(r"\s+")
 
 #: Elements without content.
@@ -41,31 +45,63 @@ FURNITURE = re.compile(
     r"complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
 #: Names that begin like this mark reader comments, which can be longer than the article.
 COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus|respond|replies)(?:$|[\s_-])", re.I)
-#: Elements that belong to an article even if all their text is a link.
-LINKED = set("h1 h2 h3 h4 h5 h6 li dt dd".split())
-LISTS = set("ul ol dl".split())
+#: Names of ids that mark adverts; other names of furniture can be ids of an article's headings and sections.
+ADVERTS = re.compile(r"(?:^|\s)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr)(?:$|[\s_-])", re.I)
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Elements of an article right below the body that stay even if all their text is a link.
+LINKED = HEADINGS | set("li dt dd".split())
+#: Elements that may be a menu inside the element that holds the article, if most of their text is links.
+GROUPS = set("div section".split())
 #: An open element of the key is closed by the elements of the value.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
              "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"},
              "option": {"option"}, "p": BLOCKS - {"td", "th", "tr", "tbody", "body", "html"}}
 #: Ends of these don't reach beyond the containers named.
 SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "td": {"table"}, "th": {"table"}, "tr": {"table"}}
+#: Elements that others close, or that keep others from being closed.
+BORDERS = BLOCKS | CLOSED_BY.keys()
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "skipped", "named", "size", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "border", "parts", "skipped", "named", "size", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Node | None, skipped: bool, named: bool = False):
+        # The innermost element around or at this one that matters for which elements a new one closes.
+        self.border: Node = self if parent is None or tag in BORDERS else parent.border
         self.tag, self.parent, self.skipped, self.named = tag, parent, skipped or named, named and not skipped
         self.parts: list[Node | str] = []
         self.size = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
+def _furniture(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element's names mark page furniture, and whether they mark reader comments.
+
+    Headings and sections of an article often have their title as id, so theirs only count for adverts and comments.
+    """
+    marks = [(name.lower(), value.strip("\"'")) for name, value in KIND.findall(attributes)]
+    if not marks or tag in ("article", "main", "html", "body"):
+        return False, False
+    titled = tag in HEADINGS or tag == "section" or any(name == "class" and "section" in value.split() for name, value in marks)
+    ids = " ".join(value for name, value in marks if name == "id")
+    others = " ".join(value for name, value in marks if name != "id")
+    comments = bool(COMMENTS.search(others) or COMMENTS.search(ids) and tag not in HEADINGS)
+    return comments or bool(FURNITURE.search(others) or (ADVERTS if titled else FURNITURE).search(ids)), comments
+
+
 def parse(page: str) -> Node:
     """The tree of a page, however broken: open elements end where browsers end them, or with their parent."""
     root = node = Node("html", None, False)
     at, named = 0, False
+    opened: Counter[str] = Counter()
+
+    def close(until: Node | None) -> Node | None:
+        up = node
+        while up is not until:
+            opened[up.tag] -= 1
+            up = up.parent
+        return up
+
     while at < len(page):
         match = TOKEN.search(page, at)
         if not match:
@@ -78,26 +114,24 @@ def parse(page: str) -> Node:
         if not tag:
             continue
         if closing:
-            up = node
-            while up.parent and up.tag != tag:
-                up = up.parent
-            if up.parent:
-                node = up.parent
+            if opened[tag]:
+                up = node
+                while up.tag != tag:
+                    up = up.parent
+                node = close(up.parent)
             continue
         if tag in ("html", "body") and node.parent is None:
             continue
-        up, scope = node, SCOPES.get(tag, ())
-        while up.parent and up.tag not in scope and up.tag not in SKIPPED:
+        up, scope = node.border, SCOPES.get(tag, ())
+        while tag in BORDERS and up.parent and up.tag not in scope and up.tag not in SKIPPED:
             if tag in CLOSED_BY.get(up.tag, ()):
-                node = up.parent
+                node = close(up.parent)
                 break
             if up.tag in BLOCKS and up.tag not in CLOSED_BY:
                 break
-            up = up.parent
-        marks = " ".join(m.strip("\"'") for m in KIND.findall(attributes)) if attributes else ""
-        furniture = bool(marks and tag not in ("article", "main", "html", "body") and FURNITURE.search(marks))
-        hidden = tag in SKIPPED or bool(attributes and re.search(r"(?:^|\s)hidden(?:$|[\s=])|display\s*:\s*none", attributes)) \
-            or bool(furniture and COMMENTS.search(marks))
+            up = up.parent.border
+        furniture, comments = _furniture(tag, attributes) if attributes else (False, False)
+        hidden = tag in SKIPPED or comments or bool(attributes and HIDDEN.search(attributes))
         child = Node(tag, node, hidden, furniture)
         named |= child.named
         node.parts.append(child)
@@ -106,6 +140,7 @@ def parse(page: str) -> Node:
             at = end.end() if end else len(page)
         elif tag not in VOID and not attributes.endswith("/"):
             node = child
+            opened[tag] += 1
     if named:
         show_wrappers(root)
     return root
@@ -185,7 +220,8 @@ def main_text(page: str | None) -> str:
             isinstance(p, Node) and not p.skipped and p is not best and p.density >= threshold and p.chars
             for p in best.parent.parts):
         best = best.parent
-    kept = LINKED if best.tag in ("body", "html") else LINKED | LISTS
+    # Inside an article, links are text. Elsewhere, what is mostly links and as thin as a menu is taken for one.
+    menus = BLOCKS - LINKED if best.tag in ("body", "html") else GROUPS if best.tag not in ("article", "main") else set()
     lines: list[str] = []
     line: list[str] = []
 
@@ -204,7 +240,7 @@ def main_text(page: str | None) -> str:
             line.append(part)
         elif part.tag == "br":
             line.append(" ")
-        elif part.skipped or (part.link_chars > 0.7 * part.chars and part.density < threshold and part.tag in BLOCKS - kept):
+        elif part.skipped or (part.link_chars > 0.7 * part.chars and part.density < threshold and part.tag in menus):
             if part.tag in BLOCKS:
                 end_line()
         else:
@@ -220,8 +256,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Rows (page_id, url, text, n_chars) for every row of `pages` (page_id, url, html).
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-    comments are left out; headings and lists of links inside the article stay. A null or empty page, or one without text, gives an empty text.
-    n_chars counts code points. Broken markup is read as browsers read it, as far as that matters for text.
+    comments are left out; headings, paragraphs, lists and tables of links inside the article stay. A null
+    or empty page, or one without text, gives an empty text. n_chars counts code points. Broken markup is
+    read as browsers read it, as far as that matters for text, in time proportional to its length. Every
+    row is read by itself, repeated ones and those with null ids too; other columns are not read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
