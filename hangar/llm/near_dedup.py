@@ -92,8 +92,8 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def estimated_links(cell: dict[str, np.ndarray], least: float, sketch: int = SKETCH) -> dict | None:
-    """Links that connect the documents of a list whose union sketches suggest a similarity of `least` or more."""
+def estimated_links(cell: dict[str, np.ndarray], similarity: float, sketch: int = SKETCH) -> dict | None:
+    """Links that connect the documents of a list whose union sketches suggest that `similarity` may be reached."""
     ids, first = np.unique(cell["doc_id"], return_index=True)
     if len(ids) < 2:
         return None
@@ -104,7 +104,8 @@ def estimated_links(cell: dict[str, np.ndarray], least: float, sketch: int = SKE
     below = np.stack([np.searchsorted(s, last, "right") for s in sets])  # values of i up to the last one of j
     sizes = np.array([len(s) for s in sets])
     union = np.where(last[:, None] <= last[None, :], sizes[:, None] + below.T, sizes[None, :] + below) - shared
-    near = (shared >= least * union) & (np.minimum(n[:, None], n[None, :]) >= 0.8 * np.maximum(n[:, None], n[None, :]))
+    likely = shared >= (similarity - ESTIMATE_MARGIN) * union
+    near = likely & (np.minimum(n[:, None], n[None, :]) >= similarity * np.maximum(n[:, None], n[None, :]))
     i, j = np.nonzero(near & may_compare(cell["block"][first]))
     a, b = spanning(ids, i, j)
     return {"a": a, "b": b} if len(a) else None
@@ -148,8 +149,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     first = written(full.groupBy(*same).agg(F.min_by(F.struct("doc_id", "sketch"), "doc_id").alias("r"))
                     .select(*same, "r.doc_id", "r.sketch"), "distinct")
     lists = cells(_inverted(first), "key", "doc_id", LIST_BLOCK).join(first.drop("sum_one", "sum_two"), "doc_id")
-    least = percent / 100 - ESTIMATE_MARGIN
-    likely = components(by_cell(lists, lambda c: estimated_links(c, least), "a long, b long"))
+    likely = components(by_cell(lists, lambda c: estimated_links(c, percent / 100), "a long, b long"))
     members = likely.union(likely.select("component", "component").distinct()).toDF("doc_id", "likely")
     groups = cells(written(members, "likely"), "likely", "doc_id", TEXT_BLOCK)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(groups.hint("merge"), "doc_id")

@@ -25,11 +25,13 @@ UPPER = np.zeros(256, bool)
 UPPER[65:91] = True
 STOPS = np.zeros(256, bool)
 STOPS[list(b".,;:!?")] = True
+GROUP = ["lang", "source"]
 FEATURES = ["x0", "x1", "x2", "x3", "x4", "x5"]
 #: Least standard deviation of each feature: groups in which a statistic is constant don't reject a slight change.
 FLOOR = [0.12, 0.04, 0.04, 0.05, 0.04, 0.06]
 STEPS = 4
-LEAST_GROUP = 100
+#: How many documents the estimate of its language adds to a source's own.
+LANGUAGE_WEIGHT = 100
 
 
 def count_texts(texts: pa.Array) -> np.ndarray:
@@ -103,11 +105,21 @@ def _distance(center: str = "center", inverse: str = "inverse"):
                 for i in range(d) for j in range(i, d)), F.lit(0.0))
 
 
-def _moments(rows: DataFrame, group: list[str]) -> DataFrame:
-    """Center and inverse covariance of each group from sums that are added up before the shuffle."""
+def _towards_language(groups: DataFrame, column: str, size: int) -> DataFrame:
+    """Averages an array of each source (n documents) with that of its language, which counts as LANGUAGE_WEIGHT documents."""
+    total = [F.sum(F.col("n") * F.col(column)[i]) / F.sum("n") for i in range(size)]
+    both = join_checked(groups, groups.groupBy("lang").agg(F.array(*total).alias("whole")), ["lang"])
+    weight = F.col("n") + LANGUAGE_WEIGHT
+    blended = F.zip_with(column, "whole", lambda own, whole: (own * F.col("n") + whole * LANGUAGE_WEIGHT) / weight)
+    return both.withColumn(column, blended).drop("whole", "n")
+
+
+def _moments(rows: DataFrame) -> DataFrame:
+    """Center and inverse covariance for each source from sums that are added up before the shuffle."""
     d = len(FEATURES)
     sums = [F.avg(x) for x in FEATURES] + [F.avg(F.col(FEATURES[i]) * F.col(FEATURES[j])) for i in range(d) for j in range(d)]
-    table = rows.groupBy(*group).agg(F.array(*sums).alias("m"))
+    table = rows.groupBy(*GROUP).agg(F.count("*").alias("n"), F.array(*sums).alias("m"))
+    table = _towards_language(written(table, "sums"), "m", len(sums))
     least = np.diag(np.square(FLOOR))
 
     def invert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -118,8 +130,7 @@ def _moments(rows: DataFrame, group: list[str]) -> DataFrame:
             inverse = np.linalg.inv(spread * 1.5 + least)
             yield batch.assign(center=list(center), inverse=list(inverse.reshape(-1, d * d)))
 
-    kinds = ", ".join(f"{g} string" for g in group)
-    return written(table.mapInPandas(invert, f"{kinds}, center array<double>, inverse array<double>"), "moments")
+    return written(table.mapInPandas(invert, "lang string, source string, center array<double>, inverse array<double>"), "moments")
 
 
 def flag_outliers(stats: DataFrame, z: float = 6.0) -> DataFrame:
@@ -128,26 +139,23 @@ def flag_outliers(stats: DataFrame, z: float = 6.0) -> DataFrame:
     The estimate starts from each group's medians and repeats concentration steps:
     take the half of the group nearest to the last center, and estimate anew from
     it. Every step reads all rows; groups are only ever seen as sums and quantile
-    summaries, so a group of any size is fine. Languages and sources with fewer than
-    LEAST_GROUP documents share one estimate per language, as too few rows cannot
-    tell outliers from spread. FLOOR keeps constant statistics from making the
-    covariance singular, and widens what is tolerated.
+    summaries, so a group of any size is fine. Too few rows cannot tell outliers from
+    spread, so a source's center and covariance are averaged with its language's, which
+    counts as LANGUAGE_WEIGHT documents: the more a source holds, the more it is judged by
+    its own. FLOOR keeps constant statistics from making the covariance singular, and
+    widens what is tolerated.
     """
-    sizes = stats.groupBy("lang", "source").agg(F.count("*").alias("__n"))
-    keys = written(sizes.select("lang", "source", F.when(F.col("__n") >= LEAST_GROUP, F.concat(
-        F.lit("="), F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))).alias("pool")), "pools")
-    rows = written(join_checked(stats, keys, ["lang", "source"]), "statistics")
-    group = ["lang", "pool"]
-    d = len(FEATURES)
-    middle = rows.groupBy(*group).agg(F.array(*[F.percentile_approx(x, 0.5, 1000) for x in FEATURES]).alias("center"))
+    rows, d = written(stats, "statistics"), len(FEATURES)
+    middle = rows.groupBy(*GROUP).agg(F.count("*").alias("n"), F.array(*[F.percentile_approx(x, 0.5, 1000) for x in FEATURES]).alias("center"))
+    middle = _towards_language(written(middle, "medians"), "center", d)
     even = [1 / f ** 2 if i == j else 0.0 for i, f in enumerate(FLOOR) for j in range(d)]
     model = written(middle.withColumn("inverse", F.array(*[F.lit(x) for x in even])), "moments")
     for _ in range(STEPS):
-        near = join_checked(rows, model, group).withColumn("distance", _distance())
-        half = written(near.groupBy(*group).agg(F.percentile_approx("distance", 0.5, 1000).alias("half")), "halves")
-        model = _moments(join_checked(near, half, group).where("distance <= half"), group)
-    out = join_checked(rows, model, group).withColumn("distance", _distance())
-    return out.withColumn("outlier", F.col("distance") > _chi_square(d, z)).drop("center", "inverse", "pool")
+        near = join_checked(rows, model, GROUP).withColumn("distance", _distance())
+        half = written(near.groupBy(*GROUP).agg(F.percentile_approx("distance", 0.5, 1000).alias("half")), "halves")
+        model = _moments(join_checked(near, half, GROUP).where("distance <= half"))
+    out = join_checked(rows, model, GROUP).withColumn("distance", _distance())
+    return out.withColumn("outlier", F.col("distance") > _chi_square(d, z)).drop("center", "inverse")
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
