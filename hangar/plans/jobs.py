@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from hangar.functions.dates import date_key, key_to_date
 from hangar.functions.ranges import range_id
-from hangar.operators import (checks, contracts, facts, forecast, hierarchy, keys, learning, measures, scd, sketches,
-                              snapshots)
+from hangar.operators import (checks, contracts, facts, forecast, hierarchy, keys, learning, measures, restatement, scd,
+                              sketches, snapshots)
 from hangar.operators.joins import lookup_join
 from hangar.operators.partitioning import partition_scan_report as _scan_report
 from hangar.operators.partitioning import stored_boundaries, write_partitioned_fact
 from hangar.plans import airline as A
-from hangar.plans import history, loads, medallion
+from hangar.plans import history, loads, medallion, silver
 from hangar.plans.warehouse import Warehouse
 from hangar.runtime import WAREHOUSE, work_location
 from hangar.sources import bronze, text_feed
@@ -447,6 +447,22 @@ def flight_daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.flight_daily_snapshot(wh.bookings(), wh.landed("flights"))
 
 
+def sales_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """How each month's confirmed fare changed after the month was closed: late deliveries and amendments."""
+    return restatement.sales_restatement(_wh(spark, root).bookings())
+
+
+def silver_bookings_conform(spark: SparkSession, root: str) -> DataFrame:
+    """Every booking with its labels, and its flight's codes, in their reference spelling.
+
+    Stored values without a reference spelling are counted in the table ``values_without_spelling``.
+    """
+    wh = _wh(spark, root)
+    if wh.store.exists(silver.CONFORMED):
+        return wh.store.read(silver.CONFORMED)
+    return silver.conform_bookings(wh.store, wh.bookings(), *[wh.landed(t) for t in ("flights", "airports", "aircraft")])
+
+
 def medallion_build(spark: SparkSession, root: str) -> DataFrame:
     """Build bronze → silver → gold with checks, then report every table's row count."""
     return medallion.medallion_build(spark, root, work_location(spark, "medallion"))
