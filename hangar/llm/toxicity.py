@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from hangar.llm.spread import distinct_sample, fold, written
 
 TRAIN_ROWS = 20_000
-ENTRIES = 2_000
-EXCEPTIONS = 2_000
 LEAST_DOCS = 4
 STEM = 5
 
@@ -79,7 +77,15 @@ class Lexicon:
                 found[start] = (end, weight)
             else:
                 spared.append((start, end))
-        return [(a, b, w) for a, (b, w) in found.items() if not any(x <= a and b <= y for x, y in spared)]
+        # One sweep: a match lies in a phrase if one that starts no later reaches as far.
+        spared.sort()
+        left, reach, at = [], -1, 0
+        for start in sorted(found):
+            while at < len(spared) and spared[at][0] <= start:
+                reach, at = max(reach, spared[at][1]), at + 1
+            if found[start][0] > reach:
+                left.append((start, *found[start]))
+        return left
 
     def inputs(self, text: str) -> list[float]:
         """The sum of matched weights, and the same for each hundred words."""
@@ -93,13 +99,13 @@ class Lexicon:
 
 def _entries(counts: Iterable, toxic: int, clean: int) -> dict[str, float]:
     """Entries by log odds of occurring in toxic and clean documents; a longer one only if it says more than its beginning."""
-    odds = {c.term: (np.log((c.toxic + 0.5) / (toxic + 1)) - np.log((c.clean + 0.5) / (clean + 1)), c.toxic) for c in counts}
+    odds = {c.term: np.log((c.toxic + 0.5) / (toxic + 1)) - np.log((c.clean + 0.5) / (clean + 1)) for c in counts}
     kept: dict[str, float] = {}
     for term in sorted(odds, key=lambda t: (len(t), t)):
-        weight, _ = odds[term]
-        if not any(kept.get(term[:n], -1) >= weight - 1 for n in range(STEM + 1, len(term))):
-            kept[term] = float(weight)
-    return dict(sorted(kept.items(), key=lambda e: -odds[e[0]][1] * e[1])[:ENTRIES])
+        beginnings = range(STEM + 1, min(len(term), STEM + 4))
+        if not any(kept.get(term[:n], -1) >= odds[term] - 1 for n in beginnings):
+            kept[term] = float(odds[term])
+    return kept
 
 
 def _calibrate(x: np.ndarray, y: np.ndarray) -> list[float]:
@@ -144,7 +150,8 @@ def learn_lexicon(labelled: DataFrame, seed: int = 3) -> Lexicon:
 
     A term becomes an entry if LEAST_DOCS toxic documents hold it and it is at least
     20 times as frequent there as in clean ones. A phrase of a matched word and a neighbour
-    that LEAST_DOCS clean documents and no toxic one hold is an exception.
+    that LEAST_DOCS clean documents and no toxic one hold is an exception. None is left out:
+    only the sample bounds the lexicon.
     """
     sample = distinct_sample(labelled, TRAIN_ROWS, seed)
     sample = written(sample.select(F.col("text").cast("string"), F.col("label").cast("int")).repartition(
@@ -153,13 +160,13 @@ def learn_lexicon(labelled: DataFrame, seed: int = 3) -> Lexicon:
     toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
     ratio = (F.col("toxic") + 0.5) / (toxic + 1) / ((F.col("clean") + 0.5) / (clean + 1))
     terms = _count_terms(sample, lambda: _candidates).where((F.col("toxic") >= LEAST_DOCS) & (ratio >= 20))
-    entries = _entries(terms.orderBy(F.desc(F.col("toxic") * F.log(ratio)), "term").limit(20 * ENTRIES).collect(), toxic, clean)
+    entries = _entries(terms.collect(), toxic, clean)
 
     def neighbours() -> Callable[[str], set[str]]:
         return partial(_phrases, Lexicon(entries))
 
     spared = _count_terms(sample, neighbours).where((F.col("clean") >= LEAST_DOCS) & (F.col("toxic") == 0))
-    exceptions = [r.term for r in spared.orderBy(F.desc("clean"), "term").limit(EXCEPTIONS).collect()]
+    exceptions = [r.term for r in spared.select("term").collect()]
 
     def inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(entries, exceptions)
@@ -192,7 +199,8 @@ def classify_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     Returns per row: doc_id, held_out, score, predicted (1 if score >= 0.5). Documents whose
     crc32(doc_id as text) modulo 5 is `held_out` teach nothing; ids and other columns are
     never inputs. A null or empty text has no match and so the lowest score. Null labels
-    are ignored; without labels the lexicon is empty and nothing is toxic.
+    are ignored; without labels the lexicon is empty and nothing is toxic. Repeated rows are
+    scored each, and alike. The time for a text grows with its length, however many matches it holds.
     """
     known = labels.where(fold("doc_id", 5) != held_out).select("doc_id", F.col(label).alias("label"))
     lexicon = learn_lexicon(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(known, "doc_id"))
