@@ -32,8 +32,9 @@ def _norm(c: str):
 def noshow_features(latest: DataFrame, passengers: DataFrame, flights: DataFrame) -> DataFrame:
     """One row per booking: outcome label (null when unknown) and model features."""
     feed_end = latest.agg(F.max("batch_date")).first()[0]  # one date: the end of the feed
-    per_passenger = latest.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("passenger_bookings"))
-    per_flight = latest.groupBy("flight_id").agg(F.count(F.lit(1)).alias("flight_bookings"))
+    # Kept, as a lookup first counts these rows and then joins them.
+    per_passenger = latest.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("passenger_bookings")).checkpoint(eager=True)
+    per_flight = latest.groupBy("flight_id").agg(F.count(F.lit(1)).alias("flight_bookings")).checkpoint(eager=True)
     b = latest.withColumn("_end", F.lit(feed_end).cast("date"))
     b = lookup_join(b, per_passenger, "passenger_id", "left")
     b = lookup_join(b, per_flight, "flight_id", "left")

@@ -216,7 +216,7 @@ def airport_traffic(fact: DataFrame, flights: DataFrame) -> DataFrame:
 def aircraft_utilization(fact: DataFrame, flights: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Flights, seats offered and bookings per (manufacturer, model); unknown codes form a null group."""
     per_flight = fact.groupBy("flight_sk").agg(F.count(F.lit(1)).alias("_bookings"))
-    fl = lookup_join(flights.select("flight_sk", "aircraft_code"), per_flight, "flight_sk", "left")
+    fl = flights.select("flight_sk", "aircraft_code").join(per_flight, "flight_sk", "left")  # one row per flight on both sides
     fl = lookup_join(fl, aircraft.select("aircraft_code", "manufacturer", "model", "seat_capacity"),
                      "aircraft_code", "left")
     return (fl.groupBy("manufacturer", "model")
@@ -243,7 +243,7 @@ def load_factor(latest: DataFrame, flights: DataFrame, aircraft: DataFrame) -> D
     """Confirmed bookings (latest state) over seat capacity, per flight."""
     confirmed = (latest.where(F.col("booking_status") == F.lit("Confirmed")).groupBy("flight_id")
                  .agg(F.count(F.lit(1)).alias("confirmed")))
-    fl = lookup_join(flights.select("flight_id", "aircraft_code"), confirmed, "flight_id", "left")
+    fl = flights.select("flight_id", "aircraft_code").join(confirmed, "flight_id", "left")  # one row per flight on both sides
     fl = lookup_join(fl, aircraft.select("aircraft_code", "seat_capacity"), "aircraft_code", "left")
     conf = F.coalesce("confirmed", F.lit(0)).cast("long")
     return fl.select("flight_id", conf.alias("confirmed"), "seat_capacity",

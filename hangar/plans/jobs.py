@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from hangar.functions.dates import date_key, key_to_date
 from hangar.functions.ranges import range_id
-from hangar.operators import (checks, contracts, facts, forecast, hierarchy, keys, learning, measures, restatement, scd,
-                              sketches, snapshots)
+from hangar.operators import (checks, contracts, facts, forecast, hierarchy, keys, learning, lifecycle, measures,
+                              restatement, scd, sketches, snapshots)
 from hangar.operators.joins import lookup_join
 from hangar.operators.partitioning import partition_scan_report as _scan_report
 from hangar.operators.partitioning import stored_boundaries, write_partitioned_fact
@@ -447,6 +447,12 @@ def flight_daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.flight_daily_snapshot(wh.bookings(), wh.landed("flights"))
 
 
+def booking_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """One row per booking with its first and current status and when they arrived, kept up to date batch by batch."""
+    return loads.refresh_touched(_load_store(spark, "lifecycle"), "booking_lifecycle", _wh(spark, root).bookings(), "booking_id",
+                                 lifecycle.booking_lifecycle)
+
+
 def sales_restatement(spark: SparkSession, root: str) -> DataFrame:
     """How each month's confirmed fare changed after the month was closed: late deliveries and amendments."""
     return restatement.sales_restatement(_wh(spark, root).bookings())

@@ -9,7 +9,7 @@ deciding refusals per batch, instead of one job per day.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -137,6 +137,31 @@ def upsert_latest(store: TableStore, name: str, feed: DataFrame, key: str, order
     return store.read(name)
 
 
+def refresh_touched(store: TableStore, name: str, feed: DataFrame, key: str, summarize: Callable[[DataFrame], DataFrame],
+                    batch_col: str = "batch_date", until: dt.date | None = None) -> DataFrame:
+    """Brings a one-row-per-key summary up to date with the pending batches (up to ``until``) of ``feed``.
+
+    Only keys that a pending batch names are summarized again, from all their rows in batches taken
+    so far; ``feed`` must therefore hold the earlier batches, too. So batches may bring rows
+    older than those taken before, and taking them one by one equals taking all at once.
+    """
+    done = recorded(store, name, "batches")
+    landed = [r[0] for r in feed.select(batch_col).distinct().collect()]  # one date for each delivery day
+    pending = sorted(d for d in landed if d.isoformat() not in done and (until is None or d <= until))
+    if not pending and store.exists(name):
+        return store.read(name)
+    taken = feed.where(F.col(batch_col).isin([d for d in landed if d in pending or d.isoformat() in done]))
+    if store.exists(name):
+        touched = feed.where(F.col(batch_col).isin(pending)).select(key).distinct().checkpoint(eager=True)
+        fresh = summarize(taken.join(touched, key, "left_semi"))
+        fresh = store.read(name).join(touched, key, "left_anti").unionByName(fresh)
+    else:
+        fresh = summarize(taken)
+    store.write(name, fresh, meta={"batches": sorted(done | {d.isoformat() for d in pending})})
+    store.remove_replaced(name)
+    return store.read(name)
+
+
 def rebuild_table(store: TableStore, name: str, df: DataFrame, **write_kw) -> str:
     """Drop-and-recreate for a reload: a new snapshot replaces the old one once written.
 
