@@ -1,8 +1,9 @@
 """Near-duplicate vectors by a pivot-permutation index.
 
 Reference points (pivots) are drawn from the vectors. Each vector is described by
-its nearest pivots. Inverted lists by pairs of pivots bring together the vectors
-that share at least two of them; within a list, cosines are computed in full.
+its nearest pivots in order of nearness. Inverted lists by pairs of pivots bring together
+the vectors that share two of them, at least one of which is among the first few of each;
+within a list, cosines are computed in full.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from hangar.llm.spread import by_cell, cells, components, spanning, written
 
 NEAREST = 8
+LEADING = 4
 MOST_PIVOTS = 16_384
 PIVOTS_APART = 0.7
 BLOCK = 512
@@ -55,7 +57,10 @@ def _sample(vectors: DataFrame, n: int, seed: int) -> np.ndarray:
 
 
 def _lists(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
-    """Rows (key, vec_id): the vector is in the list of each two of its nearest pivots. near: those pivots, in order.
+    """Rows (key, vec_id): the vector is in the list of each two of its nearest pivots, unless both come after the LEADING ones.
+
+    near: those pivots, the nearest first. A pivot far down in the order says little about where a vector
+    lies: two such pivots together would bring many vectors into a list that are not alike.
 
     Each length of vectors has lists of its own. With NEAREST pivots or fewer, its vectors
     would share all of them: one list then holds every vector of that length.
@@ -77,9 +82,11 @@ def _lists(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
         else:
             x = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
             x = x / np.abs(x).max(1, keepdims=True)
-            near = np.sort(np.argpartition(-x @ points.T, NEAREST - 1, axis=1)[:, :NEAREST], axis=1).astype(np.int64)
-        left, right = np.triu_indices(near.shape[1], 1)
-        keys = (length * MOST_PIVOTS + near[:, left]) * MOST_PIVOTS + near[:, right]
+            far = -x @ points.T
+            near = np.argpartition(far, NEAREST - 1, axis=1)[:, :NEAREST]
+            near = np.take_along_axis(near, np.argsort(np.take_along_axis(far, near, 1), axis=1), 1).astype(np.int64)
+        left, right = _leading_pairs(near.shape[1])
+        keys = length * MOST_PIVOTS ** 2 + _pair(near[:, left], near[:, right])
         place = pa.array(np.repeat(np.arange(len(batch)), len(left)))
         return pa.RecordBatch.from_arrays(
             [pa.array(keys.ravel()), batch["vec_id"].take(place),
@@ -89,8 +96,28 @@ def _lists(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
     return vectors.select("vec_id", "vector").mapInArrow(run, "key long, vec_id long, near binary")
 
 
+def _leading_pairs(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of each two of n pivots in order of nearness, the first of them among the LEADING ones."""
+    left, right = np.triu_indices(n, 1)
+    return left[left < LEADING], right[left < LEADING]
+
+
+def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A number for two pivots, whichever comes first."""
+    return np.minimum(a, b) * MOST_PIVOTS + np.maximum(a, b)
+
+
+def _first_list(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For vectors with the nearest pivots a and b, row by row: the least number of a list that holds both."""
+    same = a[:, :, None] == b[:, None, :]
+    held, leads = same.any(2), same[:, :, :LEADING].any(2)
+    left, right = _leading_pairs(a.shape[1])
+    both = held[:, left] & held[:, right] & (leads[:, left] | leads[:, right])
+    return np.where(both, _pair(a[:, left], a[:, right]), MOST_PIVOTS ** 2).min(1)
+
+
 def _compare(cell: dict[str, np.ndarray], least: float) -> dict | None:
-    """Counts and connecting links of the pairs whose first two shared pivots name this list."""
+    """Counts and connecting links of the pairs for which this is the first list that holds both."""
     ids = cell["vec_id"]
     if len(ids) < 2:
         return None
@@ -103,13 +130,9 @@ def _compare(cell: dict[str, np.ndarray], least: float) -> dict | None:
     i, j = i[keep], j[keep]
     if not len(i):
         return None
-    near = np.stack([np.frombuffer(r, "<i4") for r in cell["near"]])
-    second = int(cell["key"][0] % MOST_PIVOTS)
-    own = []
-    for at in range(0, len(i), 1 << 16):
-        a, b = near[i[at:at + (1 << 16)]], near[j[at:at + (1 << 16)]]
-        shared = (a[:, :, None] == b[:, None, :]).any(2) & (a < second)
-        own.append(shared.sum(1) == 1)
+    near = np.stack([np.frombuffer(r, "<i4") for r in cell["near"]]).astype(np.int64)
+    here = cell["key"][0] % MOST_PIVOTS ** 2
+    own = [_first_list(near[i[at:at + (1 << 15)]], near[j[at:at + (1 << 15)]]) == here for at in range(0, len(i), 1 << 15)]
     own = np.concatenate(own)
     i, j = i[own], j[own]
     copies = cell["copies"].astype(np.int64)
@@ -127,7 +150,7 @@ def similar_vectors(table: DataFrame, least: float = 0.9, seed: int = 5) -> Data
     (smallest vec_id reachable by links, itself included), kept (vec_id = component_id).
 
     Every link returned has been computed; a link is missed if two vectors share fewer
-    than two of their NEAREST pivots. Vectors that all lie close together are compared
+    than two of their NEAREST pivots, or none of those shared is among the LEADING ones of each. Vectors that all lie close together are compared
     in full, each with each. Equal vectors are compared once and counted as often
     as they occur, and only counts and connecting links leave a list, never all its
     pairs. Null, zero and empty vectors, and those with null or non-finite components,
