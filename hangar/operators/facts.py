@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hangar.functions.dates import date_key
 from hangar.operators.joins import lookup_join
 from hangar.operators.keys import assign_keys
+from hangar.runtime import dealt_by
 
 REFUSAL_REASONS = ("unknown_passenger", "unknown_flight", "missing_value")
 
@@ -76,6 +77,9 @@ def load_fact(feed: DataFrame, lookups: Sequence[DataFrame], spec: FactSpec, sta
     """
     resolved = resolve(feed, lookups, spec)
     order = [F.col("reason").isNotNull(), *[F.col(c) for c in (*order_prefix, *spec.order_by)]]
+    # Accepted rows no longer need the landed columns that only refused rows keep: empty ones take no room in the shuffle.
+    unused = [c for c in feed.columns if c not in {*spec.columns, *extra, *order_prefix, *spec.order_by}]
+    resolved = resolved.withColumns({c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in unused})
     # The lookups are many-to-one left joins: the feed's row count sizes the partitions.
     keyed = assign_keys(resolved, order, spec.id_col, start=start, dtype="long",
                         rows=feed.count() if rows is None else rows)
@@ -84,12 +88,14 @@ def load_fact(feed: DataFrame, lookups: Sequence[DataFrame], spec: FactSpec, sta
     return fact, refused
 
 
-def latest_rows(df: DataFrame, key: str, order: str) -> DataFrame:
+def latest_rows(df: DataFrame, key: str, order: str, rows: int | None = None) -> DataFrame:
     """The row with the greatest ``order`` per ``key`` (ties must be identical rows).
 
     ``max_by`` over a struct is a hash aggregate with a map-side partial step, so
-    a key repeated many times collapses inside each task before the shuffle.
+    a key repeated many times collapses inside each task before the shuffle. ``rows``, when the
+    caller knows it, adds partitions to a large feed, whose rows are then sorted once, after the shuffle.
     """
+    df = df if rows is None else dealt_by(df, [key], rows)
     cols = [c for c in df.columns if c != key]
     packed = F.struct(*[F.col(c) for c in cols])
     return (df.groupBy(key).agg(F.max_by(packed, F.col(order)).alias("_row"))

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hangar.runtime import partitions_for
+
 # A dimension up to this many rows is broadcast (a few tens of bytes per row).
 BROADCAST_ROWS = 2_000_000
 # A key with at least this share of the sampled fact rows is treated as hot.
@@ -39,13 +41,16 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: s
     keys = [on] if isinstance(on, str) else list(on)
     if (dim.count() if dim_rows is None else dim_rows) <= broadcast_rows:
         return fact.join(F.broadcast(dim), keys, how)
-    hot = hot_keys(fact if feed is None else feed, keys, hot_share, sample_fraction)
-    return salted_join(fact, dim, keys, how, hot, salts)
+    feed = fact if feed is None else feed
+    return salted_join(fact, dim, keys, how, hot_keys(feed, keys, hot_share, sample_fraction), salts, feed.count())
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str, hot: DataFrame,
-                salts: int) -> DataFrame:
-    """One shuffle join where ``hot`` keys (a short list) and null keys are spread over ``salts`` buckets."""
+                salts: int, rows: int | None = None) -> DataFrame:
+    """One shuffle join where ``hot`` keys (a short list) and null keys are spread over ``salts`` buckets.
+
+    ``rows``, when the caller knows the fact's, adds partitions if the shuffle setting has too few for them.
+    """
     flag = F.broadcast(hot.withColumn("_hot", F.lit(True)))  # at most 1 / hot_share rows
     missing = F.lit(False)
     for k in keys:
@@ -58,6 +63,9 @@ def salted_join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str, hot:
     dim_s = (dim.join(flag, keys, "left")
              .withColumn("_salt", F.explode(copies))
              .drop("_hot"))
+    n = partitions_for(fact.sparkSession, rows)
+    if n > partitions_for(fact.sparkSession, None):
+        fact_s, dim_s = (side.repartition(n, *keys, "_salt") for side in (fact_s, dim_s))
     return fact_s.join(dim_s, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -22,26 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hangar.operators.joins import lookup_join
-from hangar.runtime import checkpoint_dir
+from hangar.runtime import checkpoint_dir, partitions_for
 
 _SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
-MIN_ROWS_PER_PARTITION = 50_000
-MAX_ROWS_PER_PARTITION = 10_000_000
-
-
-def partitions_for(spark, rows: int | None) -> int:
-    """Partitions for ``rows`` rows.
-
-    Small inputs get one partition per 50,000 rows up to the shuffle setting
-    (a single partition needs no range sampling); large inputs get at least one
-    partition per 10 million rows even beyond the shuffle setting, so no task
-    sorts more than that.
-    """
-    setting = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if rows is None:
-        return setting
-    spread = min(setting, -(-rows // MIN_ROWS_PER_PARTITION))
-    return max(1, spread, -(-rows // MAX_ROWS_PER_PARTITION))
+TIES = 4096  # shares over which equal rows are spread
 
 
 def _col(c) -> Column:
@@ -54,7 +38,7 @@ def ordered_checkpoint(df: DataFrame, order_by: Sequence, num_partitions: int |
     checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [_col(c) for c in order_by]
-    tie = F.rand(7).alias("_tie")
+    tie = (F.rand(7) * TIES).cast("int")  # few values: they take little room in the shuffle
     staged = (df.withColumn("_tie", tie)
               .repartitionByRange(n, *cols, F.col("_tie"))
               .sortWithinPartitions(*cols, F.col("_tie")))

@@ -9,12 +9,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session setting that names a folder for warehouses which outlive the session.
 WAREHOUSE = "spark.hangar.warehouse"
 
+MIN_ROWS_PER_PARTITION = 50_000
+# A task sorts this many rows of a feed in memory (about 200 bytes each); more would be spilled to disk.
+MAX_ROWS_PER_PARTITION = 1_000_000
+
 
 def build_session(master: str = "local[*]", app: str = "hangar", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
@@ -66,3 +71,27 @@ def work_location(spark: SparkSession, name: str) -> str:
     base = checkpoint_dir(spark).rstrip("/")
     # The context appends its own random child folder; keep run folders beside it.
     return f"{base}/hangar-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def partitions_for(spark: SparkSession, rows: int | None) -> int:
+    """Partitions for ``rows`` rows.
+
+    Small inputs get one partition per 50,000 rows up to the shuffle setting
+    (a single partition needs no range sampling); large inputs get at least one
+    partition per million rows even beyond the shuffle setting, so a task's
+    memory does not grow with the input and nothing is spilled.
+    """
+    setting = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if rows is None:
+        return setting
+    spread = min(setting, -(-rows // MIN_ROWS_PER_PARTITION))
+    return max(1, spread, -(-rows // MAX_ROWS_PER_PARTITION))
+
+
+def dealt_by(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """``df`` dealt out by ``keys`` if its ``rows`` need more partitions than Spark's shuffle setting gives, else as it is.
+
+    A join, aggregate or window over the same keys that follows uses these partitions without another shuffle.
+    """
+    n = partitions_for(df.sparkSession, rows)
+    return df.repartition(n, *keys) if n > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df

@@ -263,5 +263,5 @@ def test_partition_sizing_follows_the_row_count(spark):
     assert keys.partitions_for(spark, 0) == 1
     assert keys.partitions_for(spark, 50_000) == 1
     assert keys.partitions_for(spark, 120_000) == min(setting, 3)
-    assert keys.partitions_for(spark, 10**9) == max(setting, 100)
-    assert keys.partitions_for(spark, 4 * 10**12) == 400_000
+    assert keys.partitions_for(spark, 10**9) == max(setting, 1000)
+    assert keys.partitions_for(spark, 4 * 10**12) == 4_000_000
