@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hangar.functions.dates import month_start, seconds_into_day
+from hangar.runtime import partitions_for
 
 
 def sales_restatement(bookings: DataFrame, status: str = "Confirmed", close_after_days: int = 1) -> DataFrame:
@@ -24,7 +25,8 @@ def sales_restatement(bookings: DataFrame, status: str = "Confirmed", close_afte
     states = bookings.select("booking_id", "landed_at", month_start("booking_date").alias("booking_month"),
                              F.coalesce(sold, F.lit(0)).cast("decimal(18,2)").alias("fare"))
     # The window needs the rows of a booking together; copies are dropped there without another shuffle.
-    states = states.where("booking_month is not null").repartition("booking_id").distinct()
+    parts = partitions_for(bookings.sparkSession, bookings.count())
+    states = states.where("booking_month is not null").repartition(parts, "booking_id").distinct()
     of_booking = Window.partitionBy("booking_id").orderBy("landed_at")
     states = states.withColumns({"next_at": F.lead("landed_at").over(of_booking),
                                  "first_at": F.first("landed_at").over(of_booking)})

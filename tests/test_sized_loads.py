@@ -1,5 +1,8 @@
 """Large feeds get partitions by their rows, whatever the shuffle setting says."""
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from hangar import runtime
 from hangar.operators import partitioning
 from hangar.operators.facts import latest_rows
 from hangar.operators.joins import lookup_join
+from hangar.operators.restatement import sales_restatement
 
 
 @pytest.fixture
@@ -28,6 +32,15 @@ def test_latest_rows_are_dealt_to_partitions_of_bounded_size(spark, few_rows_fil
     assert {(r.k, r.id) for r in latest.collect()} == {(i % 400, i) for i in range(600, 1000)}
 
 
+def test_restatement_is_dealt_to_partitions_of_bounded_size(spark, few_rows_fill_a_task):
+    rows = [(i, dt.datetime(2024, 3, 2), dt.date(2024, 3, 1), "Confirmed", Decimal("1.00")) for i in range(1000)]
+    bookings = spark.createDataFrame(rows, "booking_id long, landed_at timestamp, booking_date date, booking_status string, "
+                                           "fare_amount decimal(18,2)")
+    sums = sales_restatement(bookings)
+    assert ", 20)" in sums._jdf.queryExecution().executedPlan().toString()
+    assert [r.current_fare for r in sums.collect()] == [Decimal("1000.00")]
+
+
 def test_fact_ranges_are_written_without_a_shuffle(spark):
     fact = spark.range(1000).select("id", (F.col("id") % 7).alias("day"), (F.col("id") % 2).alias("range_id"))
     laid = partitioning.range_layout("day", ["id"], rows=1000)(fact)
