@@ -190,7 +190,7 @@ def versioned_fact(store: TableStore, versions: DataFrame, contracts: Sequence[C
         *spec.columns[1:], *[c for c in versions.columns if c not in spec.columns],
         F.struct(order, "contract_version").alias("_order"))
     commit = store.begin()
-    commit.write("versioned_fact", latest_rows(loadable, spec.degenerate, "_order").drop("_order"))
+    commit.write("versioned_fact", latest_rows(loadable, spec.degenerate, "_order", rows=versions.count()).drop("_order"))
     commit.write("versioned_quarantine", judged.where(F.size("broken_rules") > 0))
     commit.write("versioned_refused", resolved.where(F.col("reason").isNotNull()).select(*versions.columns, "reason"))
     extend_dates(commit, versions, [c for c, _ in spec.date_keys])
