@@ -25,6 +25,11 @@ from pyspark.sql import functions as F
 from hangar.operators.joins import lookup_join
 
 
+# What the features take from a booking.
+BOOKING_COLUMNS = ("booking_id", "passenger_id", "flight_id", "booking_date", "travel_date", "fare_class", "fare_amount",
+                   "booking_status", "batch_date", "landed_at")
+
+
 def _norm(c: str):
     return F.upper(F.regexp_replace(F.col(c), r"\s+", ""))
 
@@ -36,10 +41,10 @@ def noshow_features(latest: DataFrame, passengers: DataFrame, flights: DataFrame
     per_passenger = latest.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("passenger_bookings")).checkpoint(eager=True)
     per_flight = latest.groupBy("flight_id").agg(F.count(F.lit(1)).alias("flight_bookings")).checkpoint(eager=True)
     b = latest.withColumn("_end", F.lit(feed_end).cast("date"))
-    b = lookup_join(b, per_passenger, "passenger_id", "left")
-    b = lookup_join(b, per_flight, "flight_id", "left")
-    b = lookup_join(b, passengers.select("passenger_id", "frequent_flyer_tier"), "passenger_id", "left")
-    b = lookup_join(b, flights.select("flight_id", "origin_airport_code"), "flight_id", "left")
+    b = lookup_join(b, per_passenger, "passenger_id", "left", feed=latest)
+    b = lookup_join(b, per_flight, "flight_id", "left", feed=latest)
+    b = lookup_join(b, passengers.select("passenger_id", "frequent_flyer_tier"), "passenger_id", "left", feed=latest)
+    b = lookup_join(b, flights.select("flight_id", "origin_airport_code"), "flight_id", "left", feed=latest)
     status = _norm("booking_status")
     label = (F.when(F.col("travel_date") > F.col("_end"), None)
              .when(status == "NOSHOW", 1.0).when(status == "CONFIRMED", 0.0))
@@ -80,15 +85,18 @@ def fit_noshow(features: DataFrame, max_iter: int = 50) -> NoShowModel | None:
     labelled = features.where(F.col("label").isNotNull())
     train = labelled.where("in_training")
     test = labelled.where(~F.col("in_training"))
-    if not train.limit(1).count():
+    # One pass for the sizes of both parts, their outcomes and the no-show rate.
+    parts = {r.in_training: r for r in labelled.groupBy("in_training").agg(
+        F.count("label").alias("n"), F.min("label").alias("lo"), F.max("label").alias("hi"), F.avg("label").alias("rate")).collect()}
+    if True not in parts:
         return None
     model = Pipeline(stages=stages).fit(train)
-    n_test = test.count()
+    n_test = parts[False].n if False in parts else 0
     auc = loss = base = None
-    if n_test and test.select(F.countDistinct("label")).first()[0] == 2:
+    if n_test and parts[False].lo < parts[False].hi:
         scored = model.transform(test).withColumn("_p", vector_to_array("probability")[1])
         auc = BinaryClassificationEvaluator(labelCol="label").evaluate(scored)
-        rate = train.agg(F.avg("label")).first()[0]
+        rate = parts[True].rate
         eps = 1e-12
 
         def log_loss(p):
@@ -97,7 +105,7 @@ def fit_noshow(features: DataFrame, max_iter: int = 50) -> NoShowModel | None:
 
         r = scored.agg(F.avg(log_loss(F.col("_p"))).alias("m"), F.avg(log_loss(F.lit(rate))).alias("b")).first()
         loss, base = r["m"], r["b"]
-    return NoShowModel(model, auc, train.count(), n_test, loss, base)
+    return NoShowModel(model, auc, parts[True].n, n_test, loss, base)
 
 
 def score_noshow(fitted: NoShowModel | None, features: DataFrame) -> DataFrame:

@@ -579,7 +579,9 @@ def approx_route_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
 def noshow_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Probability of a no-show for every booking, from a model fitted on past outcomes."""
     wh = _wh(spark, root)
-    latest = facts.latest_rows(wh.bookings(), "booking_id", "landed_at")
+    feed = wh.bookings().select(*learning.BOOKING_COLUMNS)
+    # Kept, as its counts, the end of the feed and the features all start from it.
+    latest = facts.latest_rows(feed, "booking_id", "landed_at", rows=feed.count()).checkpoint(eager=True)
     features = learning.noshow_features(latest, wh.landed("passengers"), wh.landed("flights")).checkpoint(eager=True)
     return learning.score_noshow(learning.fit_noshow(features), features)
 
