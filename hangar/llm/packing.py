@@ -1,6 +1,6 @@
 """Packing tokenized documents into training sequences with an even mixture of sources.
 
-Deficit round-robin over source queues: in every turn (a window of sequences)
+Deficit round-robin over source queues: in every turn (one sequence)
 each source earns tokens in proportion to its target share, and spends them on
 the next documents of its queue, the last of which may go on in a later turn. What it has not spent is carried on, also
 from one part of the corpus to the next: the parts are dealt at random, their token
@@ -22,7 +22,6 @@ from hangar.llm.spread import written
 from hangar.llm.words import Words, hash_words
 
 PART_TOKENS = 1 << 22
-TURN_TOKENS = 1 << 16
 LEAST_SLICE = 512
 HELD_WORDS = 3_000_000
 
@@ -138,7 +137,7 @@ def _balances(tokens: DataFrame, length: int, weights: Mapping[str | None, float
         "share": F.sum("due").over(own) / total,
         "own_before": F.coalesce(F.sum("n").over(own.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))})
     balance = F.col("share") * F.col("all_before") - F.col("own_before")
-    earned = F.col("due") / F.col("part_n") * TURN_TOKENS
+    earned = F.col("due") / F.col("part_n") * length
     return sums.join(parts, "part").select("part", "source", earned.alias("earned"), "first_sequence",
                                            F.greatest(-earned, F.least(earned, balance)).alias("balance"))
 

@@ -9,9 +9,8 @@ import pytest
 from hangar.llm import packing, toxicity
 
 
-def packed_shares(spark, sizes, monkeypatch, **options):
+def packed_shares(spark, sizes, **options):
     """Each full sequence's tokens by source, from made-up texts of `sizes` documents by source, in order."""
-    monkeypatch.setattr(packing, "TURN_TOKENS", 4096)
     rows = [(i, " ".join(["word"] * (50 + i % 300)), s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -23,16 +22,16 @@ def packed_shares(spark, sizes, monkeypatch, **options):
     return [held[i] for i in sorted(held) if sum(held[i].values()) == 4096], whole
 
 
-def test_each_sequence_holds_the_sources_shares(spark, monkeypatch):
-    sequences, whole = packed_shares(spark, {"a": 600, "b": 300, None: 300}, monkeypatch)
+def test_each_sequence_holds_the_sources_shares(spark):
+    sequences, whole = packed_shares(spark, {"a": 600, "b": 300, None: 300})
     total = sum(whole.values())
     assert len(sequences) > 50
     for held in sequences:
         assert all(abs(held[s] / 4096 - n / total) < 0.15 for s, n in whole.items()), held
 
 
-def test_given_weights_hold_until_a_source_ends(spark, monkeypatch):
-    sequences, whole = packed_shares(spark, {"a": 600, "b": 300, None: 300}, monkeypatch, weights={"a": 1, "b": 2, None: 1})
+def test_given_weights_hold_until_a_source_ends(spark):
+    sequences, whole = packed_shares(spark, {"a": 600, "b": 300, None: 300}, weights={"a": 1, "b": 2, None: 1})
     left = Counter(whole)
     checked = 0
     for held in sequences:
