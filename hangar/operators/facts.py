@@ -76,15 +76,17 @@ def load_fact(feed: DataFrame, lookups: Sequence[DataFrame], spec: FactSpec, sta
     of the feed, so they can be loaded later.
     """
     resolved = resolve(feed, lookups, spec)
-    order = [F.col("reason").isNotNull(), *[F.col(c) for c in (*order_prefix, *spec.order_by)]]
-    # Accepted rows no longer need the landed columns that only refused rows keep: empty ones take no room in the shuffle.
-    unused = [c for c in feed.columns if c not in {*spec.columns, *extra, *order_prefix, *spec.order_by}]
-    resolved = resolved.withColumns({c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in unused})
+    # Only refused rows keep their reason and the landed columns a fact row lacks: accepted rows carry one null for them.
+    aside = [c for c in feed.columns if c not in {*spec.columns, *extra, *order_prefix, *spec.order_by}]
+    refusal = F.when(F.col("reason").isNotNull(), F.struct("reason", *aside))
+    resolved = resolved.withColumn("_refusal", refusal).drop("reason", *aside)
+    order = [F.col("_refusal").isNotNull(), *[F.col(c) for c in (*order_prefix, *spec.order_by)]]
     # The lookups are many-to-one left joins: the feed's row count sizes the partitions.
     keyed = assign_keys(resolved, order, spec.id_col, start=start, dtype="long",
                         rows=feed.count() if rows is None else rows)
-    fact = keyed.where(F.col("reason").isNull()).select(*spec.columns, *extra)
-    refused = keyed.where(F.col("reason").isNotNull()).select(*feed.columns, "reason")
+    fact = keyed.where(F.col("_refusal").isNull()).select(*spec.columns, *extra)
+    refused = keyed.where(F.col("_refusal").isNotNull()).select(
+        *[F.col(f"_refusal.{c}" if c in aside else c) for c in feed.columns], "_refusal.reason")
     return fact, refused
 
 

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hangar import runtime
-from hangar.operators import partitioning
+from hangar.operators import facts, partitioning
 from hangar.operators.facts import latest_rows
 from hangar.operators.joins import lookup_join
 from hangar.operators.restatement import sales_restatement
+from hangar.plans import airline as A
 
 
 @pytest.fixture
@@ -46,3 +47,24 @@ def test_fact_ranges_are_written_without_a_shuffle(spark):
     laid = partitioning.range_layout("day", ["id"], rows=1000)(fact)
     assert "Exchange" not in laid._jdf.queryExecution().executedPlan().toString()
     assert laid.rdd.getNumPartitions() == 1
+
+
+def test_accepted_bookings_are_numbered_without_the_columns_only_refused_ones_keep(spark, monkeypatch):
+    numbered = []
+
+    def spy(df, *args, **kw):
+        numbered.append(df)
+        return assign_keys(df, *args, **kw)
+
+    assign_keys = facts.assign_keys
+    monkeypatch.setattr(facts, "assign_keys", spy)
+    day, price = dt.date(2024, 3, 1), Decimal("1.00")
+    landed = [(i, i, 7, day, day, "First", price, price, "Confirmed", 5, day, dt.datetime(2024, 3, 2)) for i in (3, 1, 2)]
+    feed = spark.createDataFrame(landed, A.BOOKINGS_SCHEMA)
+    passengers = spark.createDataFrame([(1, 11), (3, 13)], "passenger_id long, passenger_sk int")
+    flights = spark.createDataFrame([(7, 70)], "flight_id long, flight_sk int")
+    fact, refused = facts.load_fact(feed, [passengers, flights], A.TICKET_SALES)
+    assert not {"passenger_id", "flight_id", "booking_date", "travel_date", "batch_date", "reason"} & set(numbered[0].columns)
+    assert [(r.fact_ticket_sales_id, r.booking_id, r.passenger_sk) for r in fact.orderBy("booking_id").collect()] == [
+        (1, 1, 11), (2, 3, 13)]
+    assert [tuple(r) for r in refused.collect()] == [(*landed[2], "unknown_passenger")]
