@@ -69,7 +69,8 @@ def additive_measures(fact: DataFrame, flights: DataFrame, passengers: DataFrame
     their surrogate keys, airports on the flight's codes with a left join, so an
     unmatched code forms a null group and the totals over all groups always
     equal the fact's totals. ``status`` keeps only rows with that exact status.
-    The fact is summed by surrogate key before it is joined.
+    The fact is summed by surrogate key before it is joined; with attributes of both, flights
+    are looked up first and the sums by their attributes are joined to passengers.
     """
     by = list(by)
     unknown = [c for c in by if c not in _DATE_ATTRS and c not in _FACT_ATTRS and c not in _FLIGHT_ATTRS
@@ -80,16 +81,24 @@ def additive_measures(fact: DataFrame, flights: DataFrame, passengers: DataFrame
     flight_cols = sorted({c for c in by if c in _FLIGHT_ATTRS} | {_REGION_ATTRS[c] for c in by if c in _REGION_ATTRS})
     passenger_cols = [c for c in by if c in _PASSENGER_ATTRS]
     own = [_DATE_ATTRS[c]().alias(c) if c in _DATE_ATTRS else F.col(c) for c in by if c in _DATE_ATTRS or c in _FACT_ATTRS]
-    links = ["flight_sk"] * bool(flight_cols) + ["passenger_sk"] * bool(passenger_cols)
-    f = f.groupBy(*own, *links).agg(*[F.sum(c).alias(c) for c in ("fare_amount", "tax_amount", "miles_earned")])
+    amounts = ["fare_amount", "tax_amount", "miles_earned"]
+
+    def summed(rows: DataFrame, *keys) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in amounts])
+
+    f = f.select(*own, *["flight_sk"] * bool(flight_cols), *["passenger_sk"] * bool(passenger_cols), *amounts)
     if flight_cols:
-        f = lookup_join(f, flights.select("flight_sk", *flight_cols), "flight_sk", "left")
-    if passenger_cols:
-        f = lookup_join(f, passengers.select("passenger_sk", *passenger_cols), "passenger_sk", "left")
+        if not passenger_cols:
+            f = summed(f, *[c for c in f.columns if c not in amounts])
+        f = lookup_join(f, flights.select("flight_sk", *flight_cols), "flight_sk", "left", feed=fact).drop("flight_sk")
     for region, code in _REGION_ATTRS.items():
         if region in by:
             f = lookup_join(f, airports.select(F.col("airport_code").alias(code), F.col("region").alias(region)),
                             code, "left")
+    if passenger_cols:
+        # Pairs of passenger and flight hardly repeat, those of passenger and flight attribute do.
+        f = summed(f, *[c for c in by if c not in passenger_cols], "passenger_sk")
+        f = lookup_join(f, passengers.select("passenger_sk", *passenger_cols), "passenger_sk", "left", feed=fact)
     return (f.groupBy(*by)
             .agg(money_sum("fare_amount").alias("total_fare"), money_sum("tax_amount").alias("total_tax"),
                  F.sum("miles_earned").cast("long").alias("total_miles")))
@@ -104,7 +113,7 @@ def fare_per_passenger(fact: DataFrame, passengers: DataFrame, by: Sequence[str]
     """
     by = list(by)
     f = lookup_join(fact.groupBy(*by, "passenger_sk").agg(F.sum("fare_amount").alias("fare_amount")),
-                    passengers.select("passenger_sk", "passenger_id"), "passenger_sk", "left")
+                    passengers.select("passenger_sk", "passenger_id"), "passenger_sk", "left", feed=fact)
     per = f.groupBy(*by, "passenger_id").agg(F.sum("fare_amount").alias("_fare"))
     agg = per.groupBy(*by).agg(
         F.sum("_fare").cast("decimal(38,2)").alias("total_fare"),
@@ -191,7 +200,7 @@ def passenger_value_rank(fact: DataFrame, passengers: DataFrame, top: int = 100)
     one task; a top-k (``orderBy().limit()``) keeps only ``top`` rows per task.
     """
     sums = fact.groupBy("passenger_sk").agg(F.sum("fare_amount").alias("fare"), F.count(F.lit(1)).alias("bookings"))
-    f = lookup_join(sums, passengers.select("passenger_sk", "passenger_id"), "passenger_sk", "left")
+    f = lookup_join(sums, passengers.select("passenger_sk", "passenger_id"), "passenger_sk", "left", feed=fact)
     per = f.groupBy("passenger_id").agg(money_sum("fare").alias("total_fare"), F.sum("bookings").alias("bookings"))
     best = per.orderBy(F.col("total_fare").desc(), F.col("passenger_id").asc()).limit(top)
     w = Window.orderBy(F.col("total_fare").desc(), F.col("passenger_id").asc())

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hangar import runtime
-from hangar.operators import facts, partitioning
+from hangar.operators import facts, measures, partitioning
 from hangar.operators.facts import latest_rows
 from hangar.operators.joins import lookup_join
 from hangar.operators.restatement import sales_restatement
@@ -68,3 +68,21 @@ def test_accepted_bookings_are_numbered_without_the_columns_only_refused_ones_ke
     assert [(r.fact_ticket_sales_id, r.booking_id, r.passenger_sk) for r in fact.orderBy("booking_id").collect()] == [
         (1, 1, 11), (2, 3, 13)]
     assert [tuple(r) for r in refused.collect()] == [(*landed[2], "unknown_passenger")]
+
+
+def test_passengers_are_looked_up_for_sums_by_flight_attribute(spark, monkeypatch):
+    looked_up = {}
+
+    def spy(rows, dim, on, *args, **kw):
+        looked_up[on] = rows.count()
+        return lookup_join(rows, dim, on, *args, **kw)
+
+    monkeypatch.setattr(measures, "lookup_join", spy)
+    fact = spark.range(100).selectExpr("20240301 as booking_date_key", "cast(id as int) as flight_sk", "1 as passenger_sk",
+                                       "1.00 as fare_amount", "0.50 as tax_amount", "2 as miles_earned")
+    flights = spark.range(100).selectExpr("cast(id as int) as flight_sk", "'AAA' as origin_airport_code")
+    passengers = spark.createDataFrame([(1, "Gold")], "passenger_sk int, frequent_flyer_tier string")
+    airports = spark.createDataFrame([("AAA", "North")], "airport_code string, region string")
+    sums = measures.additive_measures(fact, flights, passengers, airports).collect()
+    assert [tuple(r) for r in sums] == [(2024, "North", "Gold", Decimal("100.00"), Decimal("50.00"), 200)]
+    assert looked_up["passenger_sk"] == 1
