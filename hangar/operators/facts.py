@@ -41,17 +41,17 @@ class FactSpec:
         return [self.id_col, self.degenerate, *keys, *self.carried]
 
 
-def resolve(feed: DataFrame, lookups: Sequence[DataFrame], spec: FactSpec) -> DataFrame:
+def resolve(feed: DataFrame, lookups: Sequence[DataFrame], spec: FactSpec, rows: int | None = None) -> DataFrame:
     """Every feed row with its surrogate keys and ``reason`` (null when accepted).
 
     ``lookups[i]`` holds (business key, surrogate key) for ``spec.lookups[i]``.
     The reason is the first that applies, in the order of ``spec.lookups`` and
-    then the missing-measure rule.
+    then the missing-measure rule. ``rows`` may pass the feed's row count.
     """
     out = feed
     for (bk, sk, _), lk in zip(spec.lookups, lookups):
         keys = [bk] if isinstance(bk, str) else list(bk)
-        out = lookup_join(out, lk.select(*keys, sk), keys, "left", feed=feed)
+        out = lookup_join(out, lk.select(*keys, sk), keys, "left", feed=feed, rows=rows)
     reason: Column | None = None
     for _, sk, why in spec.lookups:
         cond = F.col(sk).isNull()
@@ -75,15 +75,15 @@ def load_fact(feed: DataFrame, lookups: Sequence[DataFrame], spec: FactSpec, sta
     run once and one checkpoint cuts the lineage for both outputs. Refused rows keep all columns
     of the feed, so they can be loaded later.
     """
-    resolved = resolve(feed, lookups, spec)
+    rows = feed.count() if rows is None else rows
+    resolved = resolve(feed, lookups, spec, rows)
     # Only refused rows keep their reason and the landed columns a fact row lacks: accepted rows carry one null for them.
     aside = [c for c in feed.columns if c not in {*spec.columns, *extra, *order_prefix, *spec.order_by}]
     refusal = F.when(F.col("reason").isNotNull(), F.struct("reason", *aside))
     resolved = resolved.withColumn("_refusal", refusal).drop("reason", *aside)
     order = [F.col("_refusal").isNotNull(), *[F.col(c) for c in (*order_prefix, *spec.order_by)]]
     # The lookups are many-to-one left joins: the feed's row count sizes the partitions.
-    keyed = assign_keys(resolved, order, spec.id_col, start=start, dtype="long",
-                        rows=feed.count() if rows is None else rows)
+    keyed = assign_keys(resolved, order, spec.id_col, start=start, dtype="long", rows=rows)
     fact = keyed.where(F.col("_refusal").isNull()).select(*spec.columns, *extra)
     refused = keyed.where(F.col("_refusal").isNotNull()).select(
         *[F.col(f"_refusal.{c}" if c in aside else c) for c in feed.columns], "_refusal.reason")

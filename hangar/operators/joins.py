@@ -6,7 +6,8 @@ carries a large share of the fact's rows (a group-booking account, a hub
 flight): such keys, found from a sample, are spread over ``salts`` buckets on the
 fact side while their few dimension rows are copied to every bucket. Rows with
 a null key, which cannot match, are spread the same way instead of all hashing
-to one task. The fact is read once by the join; the result is exact.
+to one task. The fact is read once by the join; the result is exact. Each task keeps
+its share of the dimension in memory, so the many fact rows are not sorted.
 """
 
 from __future__ import annotations
@@ -24,32 +25,38 @@ BROADCAST_ROWS = 2_000_000
 HOT_SHARE = 0.01
 SAMPLE_FRACTION = 0.01
 SALTS = 32
+# A task keeps up to this many dimension rows in memory; with larger shares both sides are sorted and merged.
+HASHED_ROWS = 250_000
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left",
                 broadcast_rows: int = BROADCAST_ROWS, hot_share: float = HOT_SHARE,
                 sample_fraction: float = SAMPLE_FRACTION, dim_rows: int | None = None,
-                salts: int = SALTS, feed: DataFrame | None = None) -> DataFrame:
+                salts: int = SALTS, feed: DataFrame | None = None, rows: int | None = None) -> DataFrame:
     """Join ``fact`` to ``dim`` (unique on ``on``) with ``how`` in ('left', 'inner', 'left_semi').
 
     ``dim`` must hold at most one row per key; callers check that with
     ``check_unique`` when building the dimension. ``dim_rows`` may pass a row
     count the caller already knows, which saves the size check. ``feed`` may pass
     the rows that ``fact`` was derived from; hot keys are then found there, so a
-    chain of lookups does not repeat its earlier joins to sample them.
+    chain of lookups does not repeat its earlier joins to sample them. ``rows`` may
+    pass the row count of the feed, which saves counting it.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if (dim.count() if dim_rows is None else dim_rows) <= broadcast_rows:
+    members = dim.count() if dim_rows is None else dim_rows
+    if members <= broadcast_rows:
         return fact.join(F.broadcast(dim), keys, how)
     feed = fact if feed is None else feed
-    return salted_join(fact, dim, keys, how, hot_keys(feed, keys, hot_share, sample_fraction), salts, feed.count())
+    return salted_join(fact, dim, keys, how, hot_keys(feed, keys, hot_share, sample_fraction), salts,
+                       feed.count() if rows is None else rows, members)
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str, hot: DataFrame,
-                salts: int, rows: int | None = None) -> DataFrame:
+                salts: int, rows: int | None = None, dim_rows: int | None = None) -> DataFrame:
     """One shuffle join where ``hot`` keys (a short list) and null keys are spread over ``salts`` buckets.
 
     ``rows``, when the caller knows the fact's, adds partitions if the shuffle setting has too few for them.
+    ``dim_rows``, when known, tells whether a task can hold its share of ``dim`` in memory.
     """
     flag = F.broadcast(hot.withColumn("_hot", F.lit(True)))  # at most 1 / hot_share rows
     missing = F.lit(False)
@@ -64,8 +71,11 @@ def salted_join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str, hot:
              .withColumn("_salt", F.explode(copies))
              .drop("_hot"))
     n = partitions_for(fact.sparkSession, rows)
-    if n > partitions_for(fact.sparkSession, None):
+    setting = partitions_for(fact.sparkSession, None)
+    if n > setting:
         fact_s, dim_s = (side.repartition(n, *keys, "_salt") for side in (fact_s, dim_s))
+    if dim_rows is not None and dim_rows <= HASHED_ROWS * max(n, setting):
+        dim_s = dim_s.hint("shuffle_hash")
     return fact_s.join(dim_s, [*keys, "_salt"], how).drop("_salt")
 
 

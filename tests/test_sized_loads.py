@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hangar import runtime
-from hangar.operators import facts, measures, partitioning
+from hangar.operators import facts, joins, measures, partitioning
 from hangar.operators.facts import latest_rows
 from hangar.operators.joins import lookup_join
 from hangar.operators.restatement import sales_restatement
@@ -26,6 +26,25 @@ def test_large_lookups_are_dealt_to_partitions_of_bounded_size(spark, few_rows_f
     assert joined.where("v = k").count() == 1000
 
 
+def test_large_lookups_sort_no_rows_while_a_task_can_hold_its_share_of_the_dimension(spark, monkeypatch):
+    fact = spark.range(1000).select("id", F.when(F.col("id") % 10 > 0, F.col("id") % 400).alias("k"))
+    dim = spark.range(300).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    expected = {(i, i % 400 * 2 if i % 10 and i % 400 < 300 else None) for i in range(1000)}
+    for held, sorts in ((joins.HASHED_ROWS, False), (10, True)):
+        monkeypatch.setattr(joins, "HASHED_ROWS", held)
+        joined = lookup_join(fact, dim, "k", broadcast_rows=10)
+        assert ("SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()) == sorts
+        assert {(r.id, r.v) for r in joined.collect()} == expected
+
+
+def test_a_feed_of_known_size_is_not_counted_for_its_lookups(spark, monkeypatch):
+    feed = spark.range(100).withColumn("k", F.col("id") % 30)
+    monkeypatch.setattr(joins, "hot_keys", lambda *args: spark.createDataFrame([], "k long"))
+    monkeypatch.setattr(type(feed), "count", lambda self: pytest.fail("counted"))
+    joined = lookup_join(feed, spark.range(30).select(F.col("id").alias("k"), F.col("id").alias("v")), "k", broadcast_rows=10, dim_rows=30, rows=100)
+    assert len(joined.collect()) == 100
+
+
 def test_latest_rows_are_dealt_to_partitions_of_bounded_size(spark, few_rows_fill_a_task):
     states = spark.range(1000).select((F.col("id") % 400).alias("k"), "id", F.col("id").cast("string").alias("text"))
     latest = latest_rows(states, "k", "id", rows=1000)
