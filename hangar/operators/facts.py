@@ -71,7 +71,7 @@ def load_fact(feed: DataFrame, lookups: Sequence[DataFrame], spec: FactSpec, sta
     """(fact rows, refused rows) from one resolution pass.
 
     Accepted rows are numbered ``start, start + 1, ...`` in ``order_prefix`` then
-    ``spec.order_by`` order; refused rows sort after them in the same keyed pass, so the joins
+    ``spec.order_by`` order; refused rows sort before them in the same keyed pass, so the joins
     run once and one checkpoint cuts the lineage for both outputs. Refused rows keep all columns
     of the feed, so they can be loaded later.
     """
@@ -81,11 +81,14 @@ def load_fact(feed: DataFrame, lookups: Sequence[DataFrame], spec: FactSpec, sta
     aside = [c for c in feed.columns if c not in {*spec.columns, *extra, *order_prefix, *spec.order_by}]
     refusal = F.when(F.col("reason").isNotNull(), F.struct("reason", *aside))
     resolved = resolved.withColumn("_refusal", refusal).drop("reason", *aside)
-    order = [F.col("_refusal").isNotNull(), *[F.col(c) for c in (*order_prefix, *spec.order_by)]]
+    is_refused = F.col("_refusal").isNotNull()
+    # A sort compares its first column fastest, so that one tells accepted rows apart and is null for refused ones.
+    first, *others = (*order_prefix, *spec.order_by)
+    order = [F.when(~is_refused, F.col(first)), ~is_refused, *[F.col(c) for c in others]]
     # The lookups are many-to-one left joins: the feed's row count sizes the partitions.
-    keyed = assign_keys(resolved, order, spec.id_col, start=start, dtype="long", rows=rows)
-    fact = keyed.where(F.col("_refusal").isNull()).select(*spec.columns, *extra)
-    refused = keyed.where(F.col("_refusal").isNotNull()).select(
+    keyed = assign_keys(resolved, order, spec.id_col, start=start, dtype="long", rows=rows, aside=is_refused)
+    fact = keyed.where(~is_refused).select(*spec.columns, *extra)
+    refused = keyed.where(is_refused).select(
         *[F.col(f"_refusal.{c}" if c in aside else c) for c in feed.columns], "_refusal.reason")
     return fact, refused
 

@@ -8,7 +8,7 @@ must not be recomputed), counted per partition, and numbered as
 ``start + rows in earlier partitions + position within the partition``.
 Only one count per partition reaches the driver.
 
-Rows that tie on the ordering columns are spread over partitions by a random
+Rows that tie on the ordering columns are spread over partitions by a scattered
 tiebreak, so one hot key cannot pile up in a single task; ties only occur
 between rows the caller treats as interchangeable.
 """
@@ -26,6 +26,7 @@ from hangar.runtime import checkpoint_dir, partitions_for
 
 _SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 TIES = 4096  # shares over which equal rows are spread
+_RUN = 12  # 2 ** 12 rows that follow each other in a task fall to one share: such a column takes next to no room in the shuffle
 
 
 def _col(c) -> Column:
@@ -38,7 +39,7 @@ def ordered_checkpoint(df: DataFrame, order_by: Sequence, num_partitions: int |
     checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [_col(c) for c in order_by]
-    tie = (F.rand(7) * TIES).cast("int")  # few values: they take little room in the shuffle
+    tie = F.pmod(F.hash(F.shiftright(F.monotonically_increasing_id(), _RUN)), F.lit(TIES))
     staged = (df.withColumn("_tie", tie)
               .repartitionByRange(n, *cols, F.col("_tie"))
               .sortWithinPartitions(*cols, F.col("_tie")))
@@ -46,18 +47,20 @@ def ordered_checkpoint(df: DataFrame, order_by: Sequence, num_partitions: int |
 
 
 def assign_keys(df: DataFrame, order_by: Sequence, name: str, start: int = 1, dtype: str = "int",
-                num_partitions: int | None = None, rows: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, rows: int | None = None, aside: Column | None = None) -> DataFrame:
     """Add column ``name`` numbering the rows ``start, start + 1, ...`` in ``order_by`` order.
 
     The result does not depend on how the input is split or ordered, except among
     rows equal on every ordering column. ``rows``, when the caller knows it,
-    sizes the partitions (a single partition needs no range sampling).
+    sizes the partitions (a single partition needs no range sampling). Rows for which
+    ``aside`` holds must come first in the order; their numbers end before ``start``.
     """
     spark = df.sparkSession
     ordered = ordered_checkpoint(df, order_by, num_partitions or partitions_for(spark, rows))
-    counts = (ordered.groupBy(F.spark_partition_id().alias("_pid")).count()
+    counts = (ordered.groupBy(F.spark_partition_id().alias("_pid"))
+              .agg(F.count("*").alias("count"), F.count_if(F.lit(False) if aside is None else aside).alias("aside"))
               .orderBy("_pid").collect())
-    offsets, running = [], 0
+    offsets, running = [], -sum(int(r["aside"]) for r in counts)
     for r in counts:
         offsets.append((int(r["_pid"]), running))
         running += int(r["count"])

@@ -33,6 +33,12 @@ def test_keys_continue_and_split_a_hot_key(spark):
     assert max(r["count"] for r in parts) < 2000
 
 
+def test_ties_change_only_after_long_runs_of_rows(spark):
+    # Neighbouring rows share their tiebreak, so that it takes little room in the shuffle; far ones do not.
+    ordered = keys.ordered_checkpoint(spark.range(0, 40000, numPartitions=2).withColumn("k", F.lit(1)), ["k"], 2)
+    assert 2 < ordered.select("_tie").distinct().count() <= 10
+
+
 def test_range_ids_follow_month_end_boundaries(spark):
     keys_ = [20231231, 20240130, 20240131, 20240229, 20240430, 20240530, 20240531, 20241230, 20241231]
     df = spark.createDataFrame([(k,) for k in keys_], "k int")

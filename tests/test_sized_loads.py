@@ -89,6 +89,29 @@ def test_accepted_bookings_are_numbered_without_the_columns_only_refused_ones_ke
     assert [tuple(r) for r in refused.collect()] == [(*landed[2], "unknown_passenger")]
 
 
+def test_bookings_are_sorted_by_a_column_that_tells_them_apart_first(spark, monkeypatch):
+    orders = []
+
+    def spy(df, order_by, *args, **kw):
+        orders.append((df, order_by))
+        return assign_keys(df, order_by, *args, **kw)
+
+    assign_keys = facts.assign_keys
+    monkeypatch.setattr(facts, "assign_keys", spy)
+    day, price = dt.date(2024, 3, 1), Decimal("1.00")
+    landed = [(i or None, i % 3, 7, day, day, "First", price, price, "Confirmed", 5, day, dt.datetime(2024, 3, 2)) for i in range(9)]
+    feed = spark.createDataFrame(landed, "booking_id long, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in A.BOOKINGS_SCHEMA.fields[1:]))
+    passengers = spark.createDataFrame([(0, 10), (1, 11)], "passenger_id long, passenger_sk int")
+    flights = spark.createDataFrame([(7, 70)], "flight_id long, flight_sk int")
+    fact, refused = facts.load_fact(feed, [passengers, flights], A.TICKET_SALES, start=5)
+    df, order_by = orders[0]
+    assert df.select(order_by[0].alias("first")).distinct().count() == 6
+    assert [(r.fact_ticket_sales_id, r.booking_id) for r in fact.orderBy("fact_ticket_sales_id").collect()] == [
+        (5, None), (6, 1), (7, 3), (8, 4), (9, 6), (10, 7)]
+    assert sorted(r.booking_id for r in refused.collect()) == [2, 5, 8]
+
+
 def test_passengers_are_looked_up_for_sums_by_flight_attribute(spark, monkeypatch):
     looked_up = {}
 
