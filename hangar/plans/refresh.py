@@ -128,10 +128,10 @@ def _load_fact(commit: Commit, new: dict[str, DataFrame], before: DataFrame | No
     n = rows.count()
     start = 1 + max((entry.meta.get("last_id", 0) for entry in commit.log(FACT)), default=0)
     fact, refused = load_fact(rows, [current, commit.read("dim_flight")], A.TICKET_SALES, start=start, rows=n)
-    commit.write(REFUSED, refused, mode="append")
+    loaded = n - commit.rows_written(commit.write(REFUSED, refused, mode="append"), refused.schema)
     batches = [] if feed is None else [r[0].isoformat() for r in feed.select("batch_date").distinct().collect()]
     write_partitioned_fact(commit, FACT, fact, "booking_date_key", ["fact_ticket_sales_id"], A.FACT_BOUNDARIES,
-                           mode="append", rows=n, meta={"last_id": start - 1 + fact.count(), "batches": batches})
+                           mode="append", rows=n, meta={"last_id": start - 1 + loaded, "batches": batches})
 
 
 def _new_batches(commit: Commit, bookings: DataFrame) -> DataFrame:

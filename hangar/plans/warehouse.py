@@ -168,9 +168,9 @@ class Warehouse:
         fact, refused = load_fact(self.bookings(), [self.current_passengers(), self.dim_flight()], A.TICKET_SALES,
                                   rows=rows)
         commit = store.begin()
-        commit.write("fact_ticket_sales_refused", refused)
+        loaded = rows - commit.rows_written(commit.write("fact_ticket_sales_refused", refused), refused.schema)
         write_partitioned_fact(commit, "fact_ticket_sales", fact, "booking_date_key", ["fact_ticket_sales_id"],
-                               A.FACT_BOUNDARIES, rows=rows, meta={"last_id": fact.count()})
+                               A.FACT_BOUNDARIES, rows=rows, meta={"last_id": loaded})
         commit.publish()
         for name in ("fact_ticket_sales", "fact_ticket_sales_refused"):
             store.remove_replaced(name)

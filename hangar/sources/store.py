@@ -149,6 +149,10 @@ class TableStore:
         self._publish(name, LogEntry(version, path, mode, meta or {}, schema))
         return path
 
+    def rows_written(self, path: str, schema: T.StructType) -> int:
+        """The rows of a folder that ``write`` returned, counted from its files' footers."""
+        return self.spark.read.schema(schema).parquet(path).count()
+
     def _publish(self, name: str, entry: LogEntry) -> None:
         self._append_log(f"{self._table_dir(name)}/_log", _LOG_SCHEMA, [(name, entry)])
 

@@ -214,6 +214,12 @@ def test_store_keeps_previous_snapshot_when_a_write_fails(spark):
     assert store.read("t").count() == 5
 
 
+def test_rows_of_one_write_are_counted(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for rows in (spark.range(7), spark.range(5), spark.range(3).where("id > 5")):
+        assert store.rows_written(store.write("t", rows, mode="append"), rows.schema) == rows.count()
+
+
 def test_heavy_hitters_within_bounds(spark):
     n = 40000
     df = spark.range(0, n).select(
